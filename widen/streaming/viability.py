@@ -25,10 +25,6 @@ CALL_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
-# Calls may be recorded up to 400 days before calls that arrived earlier. Months are
-# the grouping key, and a month starts up to 31 days before any of its calls, so the
-# watermark on the month column allows 400 + 31 days.
-LATENESS = "431 days"
 
 
 def read_calls(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -58,14 +54,16 @@ def start_monthly_counts(spark: SparkSession, landing_dir: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Calls per calendar month (UTC) of recording and normalised category.
 
-    The watermark lets state for old months be dropped once no call can still arrive
-    for them, while any call at most 400 days late is still counted. Months are UTC
-    calendar months, so the session time zone is pinned to UTC."""
+    No call is ever dropped as late, however far behind the calls seen before it: the
+    state holds one count per (month, category), so it is bounded by the time span
+    and the number of categories, not by the number of calls, and needs no
+    watermark to stay small. (In arrival order some calls trail the newest one seen
+    by years, so an event-time watermark would drop calls and break the totals.)
+    Months are UTC calendar months, so the session time zone is pinned to UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     calls = read_calls(spark, landing_dir)
     month = F.date_trunc("month", F.col("updated_at"))
-    rows = calls.select(month.alias("month"), norm_text("category").alias("category")) \
-        .withWatermark("month", LATENESS)
+    rows = calls.select(month.alias("month"), norm_text("category").alias("category"))
     agg = rows.groupBy("month", "category").agg(F.count(F.lit(1)).alias("calls"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(epoch_writer(sink_dir)))
