@@ -54,7 +54,8 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
 
     Left and anti joins let adaptive execution split a hot key's partition, which a
     full outer join cannot; ``salted`` maps a side's position to an explicit salt
-    for a side whose key is known to be hot on the root side.
+    for a side whose key is known to be hot on the root side. Hot keys are counted
+    on the root table itself (the cheap, narrow input), not on the joined rows.
     """
     linked = root
     for i, s in enumerate(sides):
@@ -62,7 +63,8 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
         if spec is None:
             linked = left_join(linked, s.df, s.root_col, s.side_col)
         else:
-            linked = salted_left_join(linked, s.df, s.root_col, s.side_col, spec)
+            hot = hot_keys(root, s.root_col, spec)
+            linked = salted_left_join(linked, s.df, s.root_col, s.side_col, spec, hot)
     parts = [linked]
     for s in sides:
         keys = root.select(F.col(s.root_col).alias("__k")).where(F.col("__k").isNotNull())
@@ -98,15 +100,18 @@ def hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame:
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                     spec: SaltSpec) -> DataFrame:
+                     spec: SaltSpec, hot: DataFrame | None = None) -> DataFrame:
     """Left join that spreads each hot key over ``spec.buckets`` tasks.
 
     Left rows of a hot key get a salt from a hash of the whole row (deterministic, so
     a retried task sends every row to the same place); right rows of a hot key are
     copied once per salt value. Cold keys keep salt 0. The result equals
-    ``left_join(left, right, left_col, right_col)``.
+    ``left_join(left, right, left_col, right_col)``. ``hot`` (a one-column ``__hot``
+    frame from :func:`hot_keys`) may be computed from a narrower table with the same
+    key distribution; by default it is counted on ``left``.
     """
-    hot = F.broadcast(hot_keys(left, left_col, spec).withColumn("__is_hot", F.lit(True)))
+    hot = hot_keys(left, left_col, spec) if hot is None else hot
+    hot = F.broadcast(hot.withColumn("__is_hot", F.lit(True)))
     n = spec.buckets
     lcols = left.columns
     l2 = (left.join(hot, left[left_col] == hot["__hot"], "left")
