@@ -203,40 +203,48 @@ def dangling_bridge_rows(src: Sources) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _report(table: str, check: str, column: str, value) -> "F.Column":
+    return F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                    F.lit(column).alias("column_name"), F.coalesce(value, F.lit(0)).cast("bigint").alias("bad_rows"))
+
+
 def validate_source_tables(src: Sources) -> DataFrame:
     """One row per (table, check, column): NULL foreign keys, dangling foreign keys,
     rows whose id repeats, and repeated whole rows. Zero counts are reported too.
 
-    Each check is one aggregate (a global count after a partial aggregation or an
-    anti join), so every table is scanned a bounded number of times and nothing is
-    collected to the driver."""
-    spark = src.spark
+    Per table, one pass counts the NULL keys (a global partial aggregate over the key
+    columns only), and one grouping of whole rows yields both the repeated-row count
+    and, grouped again by id, the rows whose id repeats. Each reference is one anti
+    join of the key column against the target's keys. Nothing is collected."""
     parts = []
+    by_table: dict[str, list] = {}
     for ref in REFERENCES:
-        t = src.raw(ref.table)
-        parts.append(t.agg(F.count(F.when(F.col(ref.column).isNull(), 1)).cast("bigint").alias("bad_rows"))
-                     .select(F.lit(ref.table).alias("table_name"), F.lit("null_key").alias("check_name"),
-                             F.lit(ref.column).alias("column_name"), "bad_rows"))
-        target = src.raw(ref.target).select(F.col(ref.target_column).alias("__t")).where(F.col("__t").isNotNull())
-        dangling = t.where(F.col(ref.column).isNotNull()).join(target, F.col(ref.column) == target["__t"], "left_anti")
-        parts.append(dangling.agg(F.count(F.lit(1)).cast("bigint").alias("bad_rows"))
-                     .select(F.lit(ref.table).alias("table_name"), F.lit("dangling_key").alias("check_name"),
-                             F.lit(ref.column).alias("column_name"), "bad_rows"))
-    for table in ID_TABLES:
-        ids = src.raw(table).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(ids.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("bad_rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit("duplicate_id").alias("check_name"),
-                             F.lit("id").alias("column_name"), "bad_rows"))
+        by_table.setdefault(ref.table, []).append(ref)
     for table in TABLE_PREFIXES:
         t = src.raw(table)
-        extra = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        parts.append(extra.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("bad_rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit("repeated_row").alias("check_name"),
-                             F.lit("*").alias("column_name"), "bad_rows"))
+        refs = by_table.get(table, [])
+        if refs:
+            nulls = t.agg(*[F.count(F.when(F.col(r.column).isNull(), 1)).alias(r.column) for r in refs])
+            parts.append(nulls.select(F.explode(F.array(*[_report(table, "null_key", r.column, F.col(r.column))
+                                                          for r in refs])).alias("r")))
+        rows = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("__n"))
+        repeated = rows.agg(F.sum(F.col("__n") - 1).alias("v"))
+        parts.append(repeated.select(_report(table, "repeated_row", "*", F.col("v")).alias("r")))
+        if table in ID_TABLES:
+            ids = rows.groupBy("id").agg(F.sum("__n").alias("__m")).where(F.col("__m") > 1)
+            parts.append(ids.agg(F.sum("__m").alias("v")).select(_report(table, "duplicate_id", "id", F.col("v")).alias("r")))
+        for ref in refs:
+            target = src.raw(ref.target).select(F.col(ref.target_column).alias("__t")).where(F.col("__t").isNotNull())
+            if ref.target_column != "id":
+                target = target.distinct()
+            keys = t.select(F.col(ref.column).alias("__k")).where(F.col("__k").isNotNull())
+            dangling = keys.join(target, keys["__k"] == target["__t"], "left_anti")
+            parts.append(dangling.agg(F.count(F.lit(1)).alias("v"))
+                         .select(_report(table, "dangling_key", ref.column, F.col("v")).alias("r")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.select("r.*")
 
 
 # -- (spark, root) queries ---------------------------------------------------------------
