@@ -12,7 +12,7 @@ from tests.conftest import as_bag
 from widen.operators.columns import DuplicateColumnError
 from widen.operators.joins import SaltSpec, left_join, salted_left_join
 from widen.operators.topk import top_k_per_group
-from widen.plans import analytics, classifier, links, spec
+from widen.plans import analytics, classifier, links, reports, spec
 from widen.sources.tables import Sources
 
 
@@ -160,3 +160,10 @@ def test_classifier_shape_and_quality(spark, data_dir):
     if len(test) >= 200:
         wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
         assert wins / (len(pos) * len(neg)) >= 0.70
+
+
+def test_fanout_counts_sum_to_linked_wide_rows(spark, data_dir):
+    src = Sources(spark, f"{data_dir}/odd")
+    total = reports.wide_gene_links_fanout(src).agg(F.sum("wide_rows")).collect()[0][0]
+    linked = links.wide_gene_links(src).where("o_id IS NOT NULL").count()
+    assert total == linked

@@ -10,7 +10,7 @@ from widen.functions.sets import empty_if_null, list_items, norm_term, norm_text
 from widen.operators.joins import left_join
 from widen.operators.rollup import attach_set
 from widen.operators.topk import top_k_per_group
-from widen.plans.profiles import mouse_synonym_sets
+from widen.plans.profiles import human_synonym_sets, mouse_synonym_sets
 from widen.sources.tables import Sources
 
 
@@ -156,7 +156,7 @@ def _species_terms(src: Sources, species: str, gene_t: str, acc_col: str, bridge
                .join(ids, bridge[gene_fk] == ids["__gid"], "left_semi")
                .select(F.col(gene_fk).alias("gene_id"), norm_term("synonym").alias("term"),
                        F.lit("synonym").alias("kind")))
-    terms = direct.unionByName(bridged).where(F.col("term").isNotNull()).distinct()
+    terms = direct.unionByName(bridged).where(F.col("term").isNotNull())
     return terms.groupBy(F.lit(species).alias("species"), "term").agg(
         F.array_sort(F.collect_set("gene_id")).alias("gene_ids"),
         F.array_sort(F.collect_set("kind")).alias("match_kinds"))
@@ -172,6 +172,50 @@ def resolve_gene_terms(src: Sources) -> DataFrame:
     return mouse.unionByName(human)
 
 
+def human_gene_search_documents(src: Sources) -> DataFrame:
+    """One search document per human gene: identifiers, name, bridged synonyms and the
+    symbols of existing mouse genes linked to it, all sets sorted."""
+    hg = src.raw("human_gene").select(F.col("id").alias("hg_id"), F.col("hgnc_acc_id").alias("accession"),
+                                      "symbol", "name")
+    syn = human_synonym_sets(src)
+    pairs = src.raw("ortholog").where(F.col("human_gene_id").isNotNull() & F.col("mouse_gene_id").isNotNull()) \
+        .select("mouse_gene_id", "human_gene_id").distinct()
+    mg = src.raw("mouse_gene").select(F.col("id").alias("__m"), F.col("symbol").alias("__ms"))
+    mouse = (pairs.join(mg, pairs["mouse_gene_id"] == mg["__m"]).groupBy(F.col("human_gene_id").alias("__g"))
+             .agg(sorted_set("__ms").alias("mouse_symbols")))
+    out = hg.join(syn, "hg_id", "left")
+    out = attach_set(out, mouse, ["hg_id"], ["__g"], "mouse_symbols")
+    return out.select("hg_id", "accession", "symbol", "name", empty_if_null("hgs_synonyms").alias("synonyms"),
+                      "mouse_symbols")
+
+
+def wide_gene_links_fanout(src: Sources) -> DataFrame:
+    """Rows each link contributes to the wide dataset, from counts alone: annotation
+    rows x mouse profile rows x human profile rows (each at least 1; a missing gene
+    counts 0 profile rows but still one padded row). Lets a build find fan-out hot
+    spots without producing the wide rows; the wide rows sum to the linked rows of
+    the wide dataset."""
+    o = src.raw("ortholog").select(F.col("id").alias("o_id"), "mouse_gene_id", "human_gene_id")
+    fusil = src.raw("fusil").where(F.col("ortholog_id").isNotNull()).groupBy(F.col("ortholog_id").alias("__o")) \
+        .agg(F.count(F.lit(1)).alias("fusil_rows"))
+    alleles = (src.raw("combined_adult_viability").select("mouse_gene_id", "allele_accession_id", "allele_symbol")
+               .distinct().groupBy(F.col("mouse_gene_id").alias("__a")).agg(F.count(F.lit(1)).alias("__n")))
+    mouse = left_join(src.raw("mouse_gene").select(F.col("id").alias("__m")), alleles, "__m", "__a") \
+        .select("__m", F.coalesce("__n", F.lit(1)).alias("mouse_profile_rows"))
+    transcripts = src.raw("gnomad_plof").groupBy(F.col("human_gene_id").alias("__t")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    human = left_join(src.raw("human_gene").select(F.col("id").alias("__h")), transcripts, "__h", "__t") \
+        .select("__h", F.coalesce("__n", F.lit(1)).alias("human_profile_rows"))
+    out = left_join(left_join(left_join(o, fusil, "o_id", "__o"), mouse, "mouse_gene_id", "__m"),
+                    human, "human_gene_id", "__h")
+    f, m, h = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in
+               ("fusil_rows", "mouse_profile_rows", "human_profile_rows"))
+    one = F.lit(1).cast("bigint")
+    return out.select("o_id", "mouse_gene_id", "human_gene_id", f.alias("fusil_rows"),
+                      m.alias("mouse_profile_rows"), h.alias("human_profile_rows"),
+                      (F.greatest(f, one) * F.greatest(m, one) * F.greatest(h, one)).alias("wide_rows"))
+
+
 # -- (spark, root) queries ---------------------------------------------------------------
 
 def one_to_one_orthologs_query(spark: SparkSession, root: str) -> DataFrame:
@@ -212,3 +256,11 @@ def gene_search_documents_query(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_gene_terms_query(spark: SparkSession, root: str) -> DataFrame:
     return resolve_gene_terms(Sources(spark, root))
+
+
+def human_gene_search_documents_query(spark: SparkSession, root: str) -> DataFrame:
+    return human_gene_search_documents(Sources(spark, root))
+
+
+def wide_gene_links_fanout_query(spark: SparkSession, root: str) -> DataFrame:
+    return wide_gene_links_fanout(Sources(spark, root))
