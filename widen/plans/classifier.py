@@ -37,11 +37,26 @@ def _share(col: str, value: str) -> F.Column:
     return F.avg((F.col(col) == value).cast("double"))
 
 
+BEST_PARTNER = ["h_max_pli", "h_avg_pli", "h_min_oe_lof", "h_avg_oe_lof", "h_min_oe_lof_upper", "h_avg_oe_mis"]
+
+
 def gene_features(src: Sources) -> DataFrame:
-    """Per mouse gene linked to a human gene with constraint rows: feature columns."""
+    """Per mouse gene linked to a human gene with constraint rows: feature columns.
+
+    Besides averages over all partners, the scores of the best partner (flagged best
+    for the mouse gene, then highest support, then one-to-one) carry most of the
+    signal; ``max_by`` picks it within the same partial aggregation."""
     o = src.raw("ortholog").where(F.col("mouse_gene_id").isNotNull())
     links = o.join(human_constraint(src), o["human_gene_id"] == F.col("__h"))
+    rank = F.struct((F.col("is_max_mouse_to_human") == "max").alias("a"), F.col("support_count").alias("b"),
+                    (F.col("category") == "one-to-one").alias("c"), F.col("human_gene_id").alias("d"))
+    best = F.max_by(F.struct(*[F.col(c) for c in BEST_PARTNER]), rank)
+    flagged = F.col("is_max_mouse_to_human") == "max"
     return links.groupBy("mouse_gene_id").agg(
+        best.alias("__best"),
+        F.max(F.when(flagged, F.col("h_max_pli"))).alias("flagged_max_pli"),
+        F.max(F.when(F.col("category") == "one-to-one", F.col("h_max_pli"))).alias("one_to_one_max_pli"),
+        (F.sum(F.col("h_max_pli") * F.col("support_count")) / F.sum("support_count")).alias("support_weighted_pli"),
         F.count(F.lit(1)).alias("links"), F.countDistinct("human_gene_id").alias("partners"),
         F.max("support_count").alias("max_support"), F.avg("support_count").alias("avg_support"),
         _share("category", "one-to-one").alias("share_one_to_one"),
@@ -51,12 +66,14 @@ def gene_features(src: Sources) -> DataFrame:
         F.min("h_min_oe_lof").alias("min_oe_lof"), F.avg("h_avg_oe_lof").alias("avg_oe_lof"),
         F.min("h_min_oe_lof_upper").alias("min_oe_lof_upper"), F.min("h_min_oe_mis").alias("min_oe_mis"),
         F.avg("h_avg_oe_mis").alias("avg_oe_mis"), F.avg("h_avg_oe_syn").alias("avg_oe_syn"),
-        F.max("h_transcripts").alias("max_transcripts"))
+        F.max("h_transcripts").alias("max_transcripts")
+    ).select("*", *[F.col(f"__best.{c}").alias(f"best_{c[2:]}") for c in BEST_PARTNER]).drop("__best")
 
 
 FEATURES = ["links", "partners", "max_support", "avg_support", "share_one_to_one", "share_max_m2h",
             "share_max_h2m", "max_pli", "avg_pli", "min_oe_lof", "avg_oe_lof", "min_oe_lof_upper", "min_oe_mis",
-            "avg_oe_mis", "avg_oe_syn", "max_transcripts"]
+            "avg_oe_mis", "avg_oe_syn", "max_transcripts", "flagged_max_pli", "one_to_one_max_pli",
+            "support_weighted_pli"] + [f"best_{c[2:]}" for c in BEST_PARTNER]
 
 
 def labels(src: Sources) -> DataFrame:
