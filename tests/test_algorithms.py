@@ -119,13 +119,13 @@ def test_salted_join_equals_plain_join(spark):
                                  "lid long, k long")
     right = spark.createDataFrame([(17, "x"), (17, "y"), (5, "z"), (None, "n")], "rk long, v string")
     plain = left_join(left, right, "k", "rk").collect()
-    salted = salted_left_join(left, right, "k", "rk", SaltSpec(min_rows=100, buckets=7)).collect()
+    salted = salted_left_join(left, right, "k", "rk", SaltSpec(rows_per_bucket=100, max_buckets=7)).collect()
     assert as_bag(salted) == as_bag(plain)
 
 
 def test_wide_links_with_forced_salt_equals_default(spark, data_dir):
     src = Sources(spark, f"{data_dir}/sf0.001")
-    forced = links.wide_gene_links(src, SaltSpec(min_rows=5, buckets=4)).collect()
+    forced = links.wide_gene_links(src, SaltSpec(rows_per_bucket=5, max_buckets=4)).collect()
     default = links.wide_gene_links(src).collect()
     assert as_bag(forced) == as_bag(default)
 

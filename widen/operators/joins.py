@@ -79,50 +79,55 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
 class SaltSpec:
     """How to find and spread hot keys of a left join.
 
-    ``min_rows``: a key is hot when the left side holds more rows than this for it.
-    ``max_hot_keys``: at most this many of the heaviest keys are salted, which bounds
-    the broadcast list of hot keys; lighter keys are left to adaptive skew handling.
-    ``buckets``: how many tasks a hot key is spread over.
+    A key is hot when the left side holds more than ``rows_per_bucket`` rows for it;
+    it is then spread over ``ceil(rows / rows_per_bucket)`` tasks, at most
+    ``max_buckets``, so the split grows with the key. At most ``max_hot_keys`` of the
+    heaviest keys are salted, which bounds the broadcast list of hot keys; lighter
+    keys are left to adaptive skew handling.
     """
 
-    min_rows: int = 100_000
+    rows_per_bucket: int = 200_000
+    max_buckets: int = 4096
     max_hot_keys: int = 1000
-    buckets: int = 32
 
 
 def hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame:
-    """The heaviest keys of ``df[key]`` with more than ``spec.min_rows`` rows, at most
-    ``spec.max_hot_keys`` of them. Counting is a partial aggregate; the top-k is a
+    """``__hot, __buckets``: the heaviest keys of ``df[key]`` with more than
+    ``spec.rows_per_bucket`` rows (at most ``spec.max_hot_keys``) and the number of
+    tasks each is spread over. Counting is a partial aggregate; the top-k is a
     bounded ``TakeOrderedAndProject``, so the result is safe to broadcast."""
     counts = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hot"))
-              .count().where(F.col("count") > spec.min_rows))
-    return counts.orderBy(F.col("count").desc(), F.col("__hot")).limit(spec.max_hot_keys).select("__hot")
+              .count().where(F.col("count") > spec.rows_per_bucket))
+    top = counts.orderBy(F.col("count").desc(), F.col("__hot")).limit(spec.max_hot_keys)
+    buckets = F.least(F.lit(spec.max_buckets), F.ceil(F.col("count") / F.lit(spec.rows_per_bucket))).cast("int")
+    return top.select("__hot", buckets.alias("__buckets"))
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
                      spec: SaltSpec, hot: DataFrame | None = None) -> DataFrame:
-    """Left join that spreads each hot key over ``spec.buckets`` tasks.
-
-    Left rows of a hot key get a salt from a hash of the whole row (deterministic, so
-    a retried task sends every row to the same place); right rows of a hot key are
-    copied once per salt value. Cold keys keep salt 0. The result equals
-    ``left_join(left, right, left_col, right_col)``. ``hot`` (a one-column ``__hot``
-    frame from :func:`hot_keys`) may be computed from a narrower table with the same
-    key distribution; by default it is counted on ``left``.
+    """Left join that spreads each hot key over several tasks.
+
+    Left rows of a hot key get a salt in ``[0, buckets)`` from a hash of the whole row
+    (deterministic, so a retried task sends every row to the same place); right rows
+    of a hot key are copied once per salt value. Cold keys keep salt 0. The result
+    equals ``left_join(left, right, left_col, right_col)``. ``hot`` (from
+    :func:`hot_keys`) may be computed from a narrower table with the same key
+    distribution; by default it is counted on ``left``.
     """
     hot = hot_keys(left, left_col, spec) if hot is None else hot
-    hot = F.broadcast(hot.withColumn("__is_hot", F.lit(True)))
-    n = spec.buckets
+    hot = F.broadcast(hot)
     lcols = left.columns
     l2 = (left.join(hot, left[left_col] == hot["__hot"], "left")
-          .withColumn("__salt", F.when(F.col("__is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(n)))
+          .withColumn("__salt", F.when(F.col("__buckets").isNotNull(),
+                                       F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.col("__buckets")))
                       .otherwise(F.lit(0)))
-          .drop("__hot", "__is_hot"))
-    hot_r = hot.withColumnRenamed("__hot", "__hot_r").withColumnRenamed("__is_hot", "__is_hot_r")
+          .drop("__hot", "__buckets"))
+    hot_r = hot.withColumnRenamed("__hot", "__hot_r").withColumnRenamed("__buckets", "__buckets_r")
     r2 = (right.join(hot_r, right[right_col] == hot_r["__hot_r"], "left")
-          .withColumn("__salt_r", F.explode(F.when(F.col("__is_hot_r"), F.sequence(F.lit(0), F.lit(n - 1)))
+          .withColumn("__salt_r", F.explode(F.when(F.col("__buckets_r").isNotNull(),
+                                                   F.sequence(F.lit(0), F.col("__buckets_r") - 1))
                                             .otherwise(F.array(F.lit(0)))))
-          .drop("__hot_r", "__is_hot_r"))
+          .drop("__hot_r", "__buckets_r"))
     joined = l2.join(r2, (l2[left_col] == r2[right_col]) & (l2["__salt"] == r2["__salt_r"]), "left")
     return joined.drop("__salt", "__salt_r")
 

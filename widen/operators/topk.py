@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", salt_buckets: int = 16) -> DataFrame:
+                    rank_col: str = "rank", salt_buckets: int = 256) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order), as ``rank_col``.
 
     Two phases: rows are first ranked inside (group, salt) slices, where the salt is

@@ -98,6 +98,11 @@ def lethality_classifier(src: Sources, seed: int = 7) -> DataFrame:
     data = filled.join(labels(src), filled["mouse_gene_id"] == F.col("__g"), "left").drop("__g") \
         .withColumn("in_test", in_test())
     train = data.where(~F.col("in_test") & F.col("label").isNotNull())
+    if train.select("label").distinct().limit(2).count() < 2:
+        # nothing to separate: every training gene has the same label (or there are none)
+        prior = train.agg(F.avg("label")).collect()[0][0]
+        return data.select("mouse_gene_id", F.lit(float(prior if prior is not None else 0.0)).alias("score"),
+                           "in_test")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed),
