@@ -113,6 +113,8 @@ def test_jdbc_ranged_scan_keeps_every_row(spark):
     assert as_bag(ranged.collect()) == as_bag(rows)
     discovered = read_jdbc(spark, conn, "sample", column="key", num_partitions=3)
     assert as_bag(discovered.collect()) == as_bag(rows)
+    single = read_jdbc(spark, conn, "sample", column=None)
+    assert single.rdd.getNumPartitions() == 1 and as_bag(single.collect()) == as_bag(rows)
     assert "password" not in repr(Connection("jdbc:x", {"password": "made-up-for-test"}))
 
 
