@@ -38,7 +38,6 @@ def test_capped_build(spark, data_dir, tmp_path, cap):
     root = f"{data_dir}/sf0.001"
     out = str(tmp_path / "capped")
     counts = {r.dataset: r.row_count for r in build.build_gene_link_datasets(spark, root, out, limit=cap).collect()}
-    full = {"wide_gene_links": 1, "ortholog_mapping": 1}
     src = Sources(spark, root)
     full = {"wide_gene_links": links.wide_gene_links(src).count(), "ortholog_mapping": links.ortholog_mapping(src).count()}
     assert counts == {k: (v if cap < 0 else min(cap, v)) for k, v in full.items()}

@@ -16,6 +16,7 @@ from widen.operators.columns import display
 from widen.operators.joins import (SaltSpec, Side, bridge_expand, fanout_left_join, left_join, outer_link_chain,
                                    salted_left_join)
 from widen.plans.profiles import human_gene_profile, mouse_gene_profile
+from widen.session import checkpoint_dir
 from widen.sources.tables import Sources
 
 HUMAN_SALT = SaltSpec()
@@ -81,15 +82,24 @@ def ortholog_mapping_by_gene_key(src: Sources) -> DataFrame:
     return out.select(*o.columns, *human.columns, *mouse.columns)
 
 
-def wide_gene_links(src: Sources, salt: SaltSpec = HUMAN_SALT) -> DataFrame:
+def wide_gene_links(src: Sources, salt: SaltSpec = HUMAN_SALT, materialize: bool = False) -> DataFrame:
     """The wide link dataset: links, link annotations (fusil), mouse profiles and human
     profiles in a full outer chain around the link table, keeping orphans of every
     input. Built as left joins plus one anti join per side (see
-    :func:`~widen.operators.joins.outer_link_chain`)."""
+    :func:`~widen.operators.joins.outer_link_chain`).
+
+    Each profile feeds two branches (matched rows and orphans); adaptive execution
+    reuses their shuffle outputs (the gene, call-aggregate and synonym-set exchanges
+    appear once and are read by both branches). ``materialize`` instead checkpoints
+    the finished profiles to the session's checkpoint folder, for plans where the
+    post-shuffle work of a profile is itself expensive."""
     o = src.pre("ortholog")
     f = src.pre("fusil")
     mp = mouse_gene_profile(src)
     hp = human_gene_profile(src)
+    if materialize:
+        checkpoint_dir(src.spark)
+        mp, hp = mp.checkpoint(), hp.checkpoint()
     cols = o.columns + f.columns + mp.columns + hp.columns
     return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id"),
                                 Side(mp, "o_mouse_gene_id", "mg_id"),
