@@ -15,7 +15,7 @@ from widen.sources.jdbc import Connection, read_jdbc, write_jdbc
 from widen.sources.sinks import (IncompleteDatasetError, OverlappingPathError, SeparatorInValueError, export_feed,
                                  read_dataset)
 from widen.sources.tables import Sources
-from widen.streaming.links import link_enrichment_result, start_link_enrichment
+from widen.streaming.links import link_enrichment_result, start_link_enrichment, store_profile
 from widen.streaming.viability import (monthly_counts_result, start_monthly_counts, start_viability_sets,
                                        viability_sets_result)
 
@@ -152,14 +152,13 @@ def test_streaming_monthly_counts_match_batch(spark, data_dir, tmp_path):
 
 def test_streaming_link_enrichment_restart(spark, data_dir, tmp_path):
     src = Sources(spark, f"{data_dir}/sf0.001")
-    profile = str(tmp_path / "profile")
-    profiles.mouse_gene_profile(src).write.parquet(profile)
+    profile = store_profile(profiles.mouse_gene_profile(src), str(tmp_path / "profile"), buckets=8)
     o = src.raw("ortholog")
     landing, ckpt, sink = (str(tmp_path / n) for n in ("landing", "ckpt", "sink"))
     _stage(spark, o.where("id % 3 = 0"), landing, 2)
-    start_link_enrichment(spark, landing, profile, ckpt, sink).awaitTermination()
+    start_link_enrichment(spark, landing, profile, ckpt, sink, buckets=8).awaitTermination()
     _stage(spark, o.where("id % 3 <> 0"), landing, 2)
-    start_link_enrichment(spark, landing, profile, ckpt, sink).awaitTermination()
+    start_link_enrichment(spark, landing, profile, ckpt, sink, buckets=8).awaitTermination()
     assert as_bag(link_enrichment_result(spark, sink).collect()) == \
         as_bag(links.ortholog_mouse_profile(src).collect())
 
