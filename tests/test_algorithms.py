@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from widen.operators.columns import DuplicateColumnError
+from widen.operators.graph import bipartite_components
 from widen.operators.joins import SaltSpec, left_join, salted_left_join
 from widen.operators.topk import top_k_per_group
 from widen.plans import analytics, classifier, links, reports, spec
@@ -167,3 +168,13 @@ def test_fanout_counts_sum_to_linked_wide_rows(spark, data_dir):
     total = reports.wide_gene_links_fanout(src).agg(F.sum("wide_rows")).collect()[0][0]
     linked = links.wide_gene_links(src).where("o_id IS NOT NULL").count()
     assert total == linked
+
+
+def test_components_converge_fast_on_long_chains(spark):
+    # a path m1-h1-m2-h2-...-m200 plus a second path in reverse id order
+    edges = [(i, i) for i in range(1, 201)] + [(i + 1, i) for i in range(1, 200)]
+    edges += [(1000 - i, 5000 + i) for i in range(50)] + [(999 - i, 5000 + i) for i in range(49)]
+    df = spark.createDataFrame(edges, "m long, h long")
+    got = {(r.side, r.node): r.label for r in bipartite_components(df, "m", "h", max_iterations=25).collect()}
+    expected = components_by_hand(edges)
+    assert got == {(("left" if s == "mouse" else "right"), n): lab for (s, n), (lab, _) in expected.items()}

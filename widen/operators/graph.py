@@ -8,9 +8,12 @@ The labels are found by alternating min-propagation: each right node takes the
 smallest label of its left neighbours, then each left node the smallest label of
 its right neighbours. Each half step is a join of the distinct edges with the
 labels and a ``min`` aggregation (partially aggregated, so a node with a huge
-number of edges costs one partial minimum per task). The loop stops when no label
-changes; each iteration's labels are checkpointed to the session's checkpoint
-folder so lineage stays short and a lost executor only costs the last step.
+number of edges costs one partial minimum per task). A pointer-jumping step then
+lets every left node take its label's own label (labels are left ids of the same
+component), which halves the remaining distance along long chains. The loop stops
+when no label changes; each iteration's labels are checkpointed to the session's
+checkpoint folder so lineage stays short and a lost executor only costs the last
+step.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     right_labels = None
     for _ in range(max_iterations):
         right_labels = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))).checkpoint()
-        new_left = (e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))).checkpoint()
+        propagated = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
+        parent = propagated.select(F.col("l").alias("__p"), F.col("label").alias("__pl"))
+        new_left = (propagated.join(parent, propagated["label"] == parent["__p"], "left")
+                    .select("l", F.least("label", F.coalesce("__pl", "label")).alias("label"))).checkpoint()
         changed = (new_left.join(labels.withColumnRenamed("label", "__old"), "l")
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = new_left
