@@ -178,3 +178,26 @@ def test_components_converge_fast_on_long_chains(spark):
     got = {(r.side, r.node): r.label for r in bipartite_components(df, "m", "h", max_iterations=25).collect()}
     expected = components_by_hand(edges)
     assert got == {(("left" if s == "mouse" else "right"), n): lab for (s, n), (lab, _) in expected.items()}
+
+
+def test_description_builds_any_tables(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    desc = spec.DatasetSpec(
+        root_table="customer", root_prefix="c", key="c_custkey", public_identifier="c_c_custkey",
+        display_columns=("c_c_name",),
+        sources=(spec.SourceSpec(table="orders", prefix="o", key="o_custkey", root_key="c_c_custkey", kind="set",
+                                 value="o_orderpriority", set_name="o_priorities", display_columns=("o_priorities",)),
+                 spec.SourceSpec(table="nation", prefix="n", key="n_nationkey", root_key="c_c_nationkey",
+                                 kind="rows", display_name="Nation", display_columns=("n_n_name",))))
+    got = spec.build_from_root(spark, root, desc)
+    assert got.columns == ["c_c_name", "o_priorities", "n_n_name", "c_c_custkey"]
+    con = __import__("duckdb").connect()
+    expected = con.execute(f"""
+        SELECT c.c_name, COALESCE((SELECT list_sort(list_distinct(list(o.o_orderpriority)))
+                                   FROM '{root}/orders.parquet' o WHERE o.o_custkey = c.c_custkey
+                                     AND o.o_orderpriority IS NOT NULL), []::VARCHAR[]),
+               n.n_name, c.c_custkey
+        FROM '{root}/customer.parquet' c LEFT JOIN '{root}/nation.parquet' n ON n.n_nationkey = c.c_nationkey
+    """).fetchall()
+    assert as_bag(got.collect()) == as_bag(expected)
+    assert {f.name: f.metadata.get("display_name") for f in got.schema.fields}["n_n_name"] == "Nation"

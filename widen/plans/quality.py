@@ -214,12 +214,16 @@ def validate_source_tables(src: Sources) -> DataFrame:
 
     Per table, one pass counts the NULL keys (a global partial aggregate over the key
     columns only), and one grouping of whole rows yields both the repeated-row count
-    and, grouped again by id, the rows whose id repeats. Each reference is one anti
-    join of the key column against the target's keys. Nothing is collected."""
+    and, grouped again by id, the rows whose id repeats. Dangling keys are found per
+    target: the keys of every column that points at one target are tagged with their
+    table and column, unioned, and anti-joined once against the target's keys, so
+    each target key column is read once. Nothing is collected."""
     parts = []
     by_table: dict[str, list] = {}
+    by_target: dict[tuple[str, str], list] = {}
     for ref in REFERENCES:
         by_table.setdefault(ref.table, []).append(ref)
+        by_target.setdefault((ref.target, ref.target_column), []).append(ref)
     for table in TABLE_PREFIXES:
         t = src.raw(table)
         refs = by_table.get(table, [])
@@ -233,14 +237,20 @@ def validate_source_tables(src: Sources) -> DataFrame:
         if table in ID_TABLES:
             ids = rows.groupBy("id").agg(F.sum("__n").alias("__m")).where(F.col("__m") > 1)
             parts.append(ids.agg(F.sum("__m").alias("v")).select(_report(table, "duplicate_id", "id", F.col("v")).alias("r")))
+    for (target_t, target_c), refs in by_target.items():
+        target = src.raw(target_t).select(F.col(target_c).alias("__t")).where(F.col("__t").isNotNull())
+        if target_c != "id":
+            target = target.distinct()
+        keys = None
         for ref in refs:
-            target = src.raw(ref.target).select(F.col(ref.target_column).alias("__t")).where(F.col("__t").isNotNull())
-            if ref.target_column != "id":
-                target = target.distinct()
-            keys = t.select(F.col(ref.column).alias("__k")).where(F.col("__k").isNotNull())
-            dangling = keys.join(target, keys["__k"] == target["__t"], "left_anti")
-            parts.append(dangling.agg(F.count(F.lit(1)).alias("v"))
-                         .select(_report(table, "dangling_key", ref.column, F.col("v")).alias("r")))
+            k = src.raw(ref.table).select(F.lit(ref.table).alias("__tab"), F.lit(ref.column).alias("__col"),
+                                          F.col(ref.column).alias("__k")).where(F.col("__k").isNotNull())
+            keys = k if keys is None else keys.unionByName(k)
+        dangling = keys.join(target, keys["__k"] == target["__t"], "left_anti")
+        counts = dangling.agg(*[F.count(F.when((F.col("__tab") == r.table) & (F.col("__col") == r.column), 1))
+                                .alias(f"__{i}") for i, r in enumerate(refs)])
+        parts.append(counts.select(F.explode(F.array(*[_report(r.table, "dangling_key", r.column, F.col(f"__{i}"))
+                                                       for i, r in enumerate(refs)])).alias("r")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
