@@ -201,3 +201,15 @@ def test_description_builds_any_tables(spark, data_dir):
     """).fetchall()
     assert as_bag(got.collect()) == as_bag(expected)
     assert {f.name: f.metadata.get("display_name") for f in got.schema.fields}["n_n_name"] == "Nation"
+
+
+def test_hot_human_gene_is_salted_when_hot(spark, data_dir):
+    src = Sources(spark, f"{data_dir}/sf0.01")
+    o = src.pre("ortholog")
+    from widen.operators.joins import resolve_hot_keys
+    assert resolve_hot_keys(o, "o_human_gene_id", SaltSpec()) is None
+    hot = resolve_hot_keys(o, "o_human_gene_id", SaltSpec(rows_per_bucket=500, max_buckets=16))
+    rows = {r["__hot"]: r["__buckets"] for r in hot.collect()}
+    assert rows == {17: 4}
+    salted = links.ortholog_human_profile(src, SaltSpec(rows_per_bucket=500, max_buckets=16)).collect()
+    assert as_bag(salted) == as_bag(links.ortholog_human_profile(src).collect())

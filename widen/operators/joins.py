@@ -54,16 +54,17 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
 
     Left and anti joins let adaptive execution split a hot key's partition, which a
     full outer join cannot; ``salted`` maps a side's position to an explicit salt
-    for a side whose key is known to be hot on the root side. Hot keys are counted
-    on the root table itself (the cheap, narrow input), not on the joined rows.
+    for a side whose key may be hot on the root side. Hot keys are counted on the
+    root table itself (the cheap, narrow input), not on the joined rows, and the
+    side is salted only when some key is hot.
     """
     linked = root
     for i, s in enumerate(sides):
         spec = (salted or {}).get(i)
-        if spec is None:
+        hot = None if spec is None else resolve_hot_keys(root, s.root_col, spec)
+        if hot is None:
             linked = left_join(linked, s.df, s.root_col, s.side_col)
         else:
-            hot = hot_keys(root, s.root_col, spec)
             linked = salted_left_join(linked, s.df, s.root_col, s.side_col, spec, hot)
     parts = [linked]
     for s in sides:
@@ -103,6 +104,15 @@ def hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame:
     return top.select("__hot", buckets.alias("__buckets"))
 
 
+def resolve_hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame | None:
+    """Run :func:`hot_keys` now and return its (at most ``spec.max_hot_keys``) rows as a
+    small DataFrame, or ``None`` when no key is hot, so a join without skew keeps its
+    plain plan and pays nothing for salting."""
+    found = hot_keys(df, key, spec)
+    rows = found.collect()
+    return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
                      spec: SaltSpec, hot: DataFrame | None = None) -> DataFrame:
     """Left join that spreads each hot key over several tasks.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from widen.operators.columns import display
 from widen.operators.joins import (SaltSpec, Side, bridge_expand, fanout_left_join, left_join, outer_link_chain,
-                                   salted_left_join)
+                                   resolve_hot_keys, salted_left_join)
 from widen.plans.profiles import human_gene_profile, mouse_gene_profile
 from widen.session import checkpoint_dir
 from widen.sources.tables import Sources
@@ -28,8 +28,13 @@ def ortholog_mouse_profile(src: Sources) -> DataFrame:
 
 
 def ortholog_human_profile(src: Sources, salt: SaltSpec = HUMAN_SALT) -> DataFrame:
-    """Every link with its human gene's profile rows (NULL padded when none)."""
-    return salted_left_join(src.pre("ortholog"), human_gene_profile(src), "o_human_gene_id", "hg_id", salt)
+    """Every link with its human gene's profile rows (NULL padded when none); the
+    join is salted when some human gene is hot among the links."""
+    o = src.pre("ortholog")
+    hot = resolve_hot_keys(o, "o_human_gene_id", salt)
+    if hot is None:
+        return left_join(o, human_gene_profile(src), "o_human_gene_id", "hg_id")
+    return salted_left_join(o, human_gene_profile(src), "o_human_gene_id", "hg_id", salt, hot)
 
 
 def mouse_gene_mapping(src: Sources) -> DataFrame:
