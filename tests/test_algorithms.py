@@ -213,3 +213,15 @@ def test_hot_human_gene_is_salted_when_hot(spark, data_dir):
     assert rows == {17: 4}
     salted = links.ortholog_human_profile(src, SaltSpec(rows_per_bucket=500, max_buckets=16)).collect()
     assert as_bag(salted) == as_bag(links.ortholog_human_profile(src).collect())
+
+
+def test_distinct_sketch_exact_below_a_thousand(spark):
+    import random
+    from widen.operators.sketches import approx_distinct
+    rng = random.Random(1)
+    rows = []
+    for g in range(1, 1000, 37):
+        rows += [(g, v) for v in rng.sample(range(10 ** 12), g) for _ in range(2)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    wrong = df.groupBy("g").agg(approx_distinct("v").alias("a"), F.countDistinct("v").alias("e")).where("a != e")
+    assert wrong.count() == 0
