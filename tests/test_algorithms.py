@@ -225,3 +225,15 @@ def test_distinct_sketch_exact_below_a_thousand(spark):
     df = spark.createDataFrame(rows, "g long, v long")
     wrong = df.groupBy("g").agg(approx_distinct("v").alias("a"), F.countDistinct("v").alias("e")).where("a != e")
     assert wrong.count() == 0
+
+
+def test_partition_settings_scale_with_input(spark, data_dir):
+    from widen.session import input_bytes, partition_settings
+    small = input_bytes(spark, [f"{data_dir}/sf0.001/ortholog.parquet"])
+    large = input_bytes(spark, [f"{data_dir}/sf0.1/ortholog.parquet"])
+    assert 0 < small < large
+    s100tb = partition_settings(100 * 1024 ** 4, cores=8000)
+    assert int(s100tb["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(s100tb["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 ** 2
+    local = partition_settings(large, cores=8)
+    assert int(local["spark.sql.shuffle.partitions"]) >= 8

@@ -41,6 +41,44 @@ def build_session(master: str = "local[*]", app_name: str = "widen",
     return spark
 
 
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, read from the file system's metadata
+    (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        total += int(hp.getFileSystem(conf).getContentSummary(hp).getLength())
+    return total
+
+
+def partition_settings(total_input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 ** 2,
+                       fan_out: float = 4.0, max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan partition settings for a job over ``total_input_bytes``.
+
+    Scans are split at ``target_partition_bytes`` (but never fewer splits than cores).
+    Shuffles start with enough partitions for the widest intermediate result, taken
+    as ``fan_out`` times the input, to stay near the target size per task; adaptive
+    execution then coalesces the small ones, so over-provisioning is cheap while
+    under-provisioning spills. Partition counts stop at ``max_shuffle_partitions``
+    (shuffle bookkeeping on the driver grows with it); beyond that, partitions grow
+    and the sort-based shuffle spills them to disk."""
+    scan_split = max(16 * 1024 ** 2, min(target_partition_bytes, total_input_bytes // max(1, cores) or 1))
+    shuffle = max(cores, min(max_shuffle_partitions, int(total_input_bytes * fan_out // target_partition_bytes) + 1))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(int(scan_split)),
+        "spark.sql.shuffle.partitions": str(int(shuffle)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes // 2)),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session (all of them are runtime-settable)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, creating a private one only if none is set."""
     sc = spark.sparkContext
