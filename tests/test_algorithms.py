@@ -237,3 +237,18 @@ def test_partition_settings_scale_with_input(spark, data_dir):
     assert int(s100tb["spark.sql.files.maxPartitionBytes"]) == 256 * 1024 ** 2
     local = partition_settings(large, cores=8)
     assert int(local["spark.sql.shuffle.partitions"]) >= 8
+
+
+def test_hot_key_routing_equals_plain_joins(spark, data_dir):
+    from widen.plans import profiles
+    root = f"{data_dir}/odd"
+    forced = Sources(spark, root, skew=SaltSpec(rows_per_bucket=2, max_buckets=3, max_hot_keys=50))
+    assert forced.hot("combined_adult_viability", "mouse_gene_id") is not None
+    plain = Sources(spark, root)
+    for build_fn in (profiles.mouse_gene_profile, profiles.human_gene_profile, profiles.distinct_gene_alleles,
+                     links.wide_gene_links, links.flat_mouse_gene_view, links.flat_human_gene_view,
+                     links.ortholog_mapping_by_gene_key, links.ortholog_mouse_profile,
+                     links.mouse_synonym_expansion):
+        assert as_bag(build_fn(forced).collect()) == as_bag(build_fn(plain).collect()), build_fn.__name__
+    salted = links.ortholog_human_profile(forced, SaltSpec(rows_per_bucket=100, max_buckets=5))
+    assert as_bag(salted.collect()) == as_bag(links.ortholog_human_profile(plain).collect())

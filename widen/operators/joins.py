@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Side:
-    """One table attached to a root: ``root[root_col] == side[side_col]``."""
+    """One table attached to a root: ``root[root_col] == side[side_col]``.
+
+    ``right_hot`` optionally lists keys (column ``__hot``) under which the side holds
+    very many rows; see :func:`left_join_hot_right`."""
 
     df: DataFrame
     root_col: str
     side_col: str
+    right_hot: DataFrame | None = None
 
 
 def left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
@@ -62,10 +66,7 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
     for i, s in enumerate(sides):
         spec = (salted or {}).get(i)
         hot = None if spec is None else resolve_hot_keys(root, s.root_col, spec)
-        if hot is None:
-            linked = left_join(linked, s.df, s.root_col, s.side_col)
-        else:
-            linked = salted_left_join(linked, s.df, s.root_col, s.side_col, spec, hot)
+        linked = left_join_hot_right(linked, s.df, s.root_col, s.side_col, s.right_hot, spec, hot)
     parts = [linked]
     for s in sides:
         keys = root.select(F.col(s.root_col).alias("__k")).where(F.col("__k").isNotNull())
@@ -142,18 +143,48 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col
     return joined.drop("__salt", "__salt_r")
 
 
+def left_join_hot_right(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
+                        right_hot: DataFrame | None, salt: SaltSpec | None = None,
+                        left_hot: DataFrame | None = None) -> DataFrame:
+    """Left join that stays parallel when a key carries very many rows on either side.
+
+    ``right_hot`` lists keys with many right rows (from :func:`resolve_hot_keys`, so at
+    most ``max_hot_keys`` of them, broadcast as a map-side filter). Those keys
+    certainly have matches, so their rows take an inner join, whose skewed partitions
+    adaptive execution splits on either side; every other key takes the left join,
+    salted on ``left_hot`` keys when given. Without hot keys this is a plain left
+    join. The result equals ``left_join(left, right, left_col, right_col)``.
+    """
+    def cold_join(lc: DataFrame, rc: DataFrame) -> DataFrame:
+        if left_hot is not None and salt is not None:
+            return salted_left_join(lc, rc, left_col, right_col, salt, left_hot)
+        return left_join(lc, rc, left_col, right_col)
+
+    if right_hot is None:
+        return cold_join(left, right)
+    h = F.broadcast(right_hot.select(F.col("__hot").alias("__rh")))
+    lh = left.join(h, left[left_col] == h["__rh"], "left_semi")
+    lc = left.join(h, left[left_col] == h["__rh"], "left_anti")
+    rh = right.join(h, right[right_col] == h["__rh"], "left_semi")
+    rc = right.join(h, right[right_col] == h["__rh"], "left_anti")
+    hot_rows = lh.join(rh, lh[left_col] == rh[right_col], "inner")
+    return hot_rows.unionByName(cold_join(lc, rc)).select(*left.columns, *right.columns)
+
+
 def bridge_expand(entity: DataFrame, bridge: DataFrame, values: DataFrame, entity_col: str,
-                  bridge_entity_col: str, bridge_value_col: str, value_col: str) -> DataFrame:
+                  bridge_entity_col: str, bridge_value_col: str, value_col: str,
+                  right_hot: DataFrame | None = None) -> DataFrame:
     """``entity LEFT JOIN bridge LEFT JOIN values``: one row per bridge row of the
     entity (repeats kept), NULL value columns for a dangling bridge row, and one
     NULL-padded row for an entity with no bridge rows.
 
     Evaluated as ``entity LEFT JOIN (bridge LEFT JOIN values)`` (equal, because the
     second condition rejects a NULL-padded bridge), so the result stays partitioned
-    by the entity key for further joins on it.
+    by the entity key for further joins on it. ``right_hot`` lists entities with very
+    many bridge rows (see :func:`left_join_hot_right`).
     """
     rows = left_join(bridge, values, bridge_value_col, value_col)
-    return fanout_left_join(entity, rows, entity_col, bridge_entity_col)
+    return left_join_hot_right(entity, rows, entity_col, bridge_entity_col, right_hot)
 
 
 def fanout_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:

@@ -3,8 +3,11 @@ mapping filters, plus the flat (un-rolled) gene views.
 
 The hot human gene (one gene may be the target of a large share of all links) is
 handled by salting the link side of joins on the human key whose right side fans
-out (human profile rows); other joins on that key stay one-to-one per link and
-rely on adaptive skew splitting.
+out (human profile rows); other joins on that key rely on adaptive skew splitting
+of the link side. Keys that carry very many rows on the right side of a left join
+(annotation rows per link, calls, constraint or mapping rows per gene) are found
+first with a one-column count and routed through a splittable inner join. When no
+key is hot, every join keeps its plain plan.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import display
-from widen.operators.joins import (SaltSpec, Side, bridge_expand, fanout_left_join, left_join, outer_link_chain,
-                                   resolve_hot_keys, salted_left_join)
+from widen.operators.joins import (SaltSpec, Side, bridge_expand, left_join, left_join_hot_right,
+                                   outer_link_chain, resolve_hot_keys)
 from widen.plans.profiles import human_gene_profile, mouse_gene_profile
 from widen.session import checkpoint_dir
 from widen.sources.tables import Sources
@@ -24,35 +27,40 @@ HUMAN_SALT = SaltSpec()
 
 def ortholog_mouse_profile(src: Sources) -> DataFrame:
     """Every link with its mouse gene's profile rows (NULL padded when none)."""
-    return left_join(src.pre("ortholog"), mouse_gene_profile(src), "o_mouse_gene_id", "mg_id")
+    return left_join_hot_right(src.pre("ortholog"), mouse_gene_profile(src), "o_mouse_gene_id", "mg_id",
+                               src.hot("combined_adult_viability", "mouse_gene_id"))
 
 
 def ortholog_human_profile(src: Sources, salt: SaltSpec = HUMAN_SALT) -> DataFrame:
-    """Every link with its human gene's profile rows (NULL padded when none); the
-    join is salted when some human gene is hot among the links."""
+    """Every link with its human gene's profile rows (NULL padded when none). Genes
+    that are hot among the links are salted; genes with very many constraint rows
+    take a splittable inner join."""
     o = src.pre("ortholog")
-    hot = resolve_hot_keys(o, "o_human_gene_id", salt)
-    if hot is None:
-        return left_join(o, human_gene_profile(src), "o_human_gene_id", "hg_id")
-    return salted_left_join(o, human_gene_profile(src), "o_human_gene_id", "hg_id", salt, hot)
+    return left_join_hot_right(o, human_gene_profile(src), "o_human_gene_id", "hg_id",
+                               src.hot("gnomad_plof", "human_gene_id"), salt,
+                               resolve_hot_keys(o, "o_human_gene_id", salt))
 
 
 def mouse_gene_mapping(src: Sources) -> DataFrame:
     """Mouse genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id")
+    return left_join_hot_right(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id",
+                               src.hot("mouse_mapping_filter", "mouse_gene_id"))
 
 
 def human_gene_mapping(src: Sources) -> DataFrame:
     """Human genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id")
+    return left_join_hot_right(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id",
+                               src.hot("human_mapping_filter", "human_gene_id"))
 
 
 def ortholog_mouse_mapping(src: Sources) -> DataFrame:
-    return left_join(src.pre("ortholog"), mouse_gene_mapping(src), "o_mouse_gene_id", "mg_id")
+    return left_join_hot_right(src.pre("ortholog"), mouse_gene_mapping(src), "o_mouse_gene_id", "mg_id",
+                               src.hot("mouse_mapping_filter", "mouse_gene_id"))
 
 
 def ortholog_human_mapping(src: Sources) -> DataFrame:
-    return left_join(src.pre("ortholog"), human_gene_mapping(src), "o_human_gene_id", "hg_id")
+    return left_join_hot_right(src.pre("ortholog"), human_gene_mapping(src), "o_human_gene_id", "hg_id",
+                               src.hot("human_mapping_filter", "human_gene_id"))
 
 
 def ortholog_mapping(src: Sources, mouse_filter_key: str = "mmf_id", human_filter_key: str = "hmf_id") -> DataFrame:
@@ -82,8 +90,8 @@ def ortholog_mapping_by_gene_key(src: Sources) -> DataFrame:
     o = src.pre("ortholog")
     mouse = mouse_gene_mapping(src)
     human = human_gene_mapping(src)
-    out = left_join(o, mouse, "o_mouse_gene_id", "mg_id")
-    out = left_join(out, human, "o_human_gene_id", "hg_id")
+    out = left_join_hot_right(o, mouse, "o_mouse_gene_id", "mg_id", src.hot("mouse_mapping_filter", "mouse_gene_id"))
+    out = left_join_hot_right(out, human, "o_human_gene_id", "hg_id", src.hot("human_mapping_filter", "human_gene_id"))
     return out.select(*o.columns, *human.columns, *mouse.columns)
 
 
@@ -106,9 +114,9 @@ def wide_gene_links(src: Sources, salt: SaltSpec = HUMAN_SALT, materialize: bool
         checkpoint_dir(src.spark)
         mp, hp = mp.checkpoint(), hp.checkpoint()
     cols = o.columns + f.columns + mp.columns + hp.columns
-    return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id"),
-                                Side(mp, "o_mouse_gene_id", "mg_id"),
-                                Side(hp, "o_human_gene_id", "hg_id")],
+    return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id", src.hot("fusil", "ortholog_id")),
+                                Side(mp, "o_mouse_gene_id", "mg_id", src.hot("combined_adult_viability", "mouse_gene_id")),
+                                Side(hp, "o_human_gene_id", "hg_id", src.hot("gnomad_plof", "human_gene_id"))],
                             columns=cols, salted={2: salt})
 
 
@@ -168,8 +176,8 @@ def flat_human_gene_view(src: Sources) -> DataFrame:
     gnp = src.pre("gnomad_plof")
     hgs = src.pre("human_gene_synonym")
     genes = bridge_expand(hg, src.pre("human_gene_synonym_relation"), hgs, "hg_id", "hgsr_human_gene_id",
-                          "hgsr_human_gene_synonym_id", "hgs_id")
-    out = fanout_left_join(genes, gnp, "hg_id", "gnp_human_gene_id")
+                          "hgsr_human_gene_synonym_id", "hgs_id", src.hot("human_gene_synonym_relation", "human_gene_id"))
+    out = left_join_hot_right(genes, gnp, "hg_id", "gnp_human_gene_id", src.hot("gnomad_plof", "human_gene_id"))
     return out.select(*gnp.columns, *hg.columns, *hgs.columns)
 
 
@@ -181,9 +189,10 @@ def flat_mouse_gene_view(src: Sources) -> DataFrame:
     f = src.pre("fusil")
     mgs = src.pre("mouse_gene_synonym")
     genes = bridge_expand(mg, src.pre("mouse_gene_synonym_relation"), mgs, "mg_id", "mgsr_mouse_gene_id",
-                          "mgsr_mouse_gene_synonym_id", "mgs_id")
-    out = fanout_left_join(genes, cav, "mg_id", "cav_mouse_gene_id")
-    out = fanout_left_join(out, f, "mg_id", "f_mouse_gene_id")
+                          "mgsr_mouse_gene_synonym_id", "mgs_id", src.hot("mouse_gene_synonym_relation", "mouse_gene_id"))
+    out = left_join_hot_right(genes, cav, "mg_id", "cav_mouse_gene_id",
+                              src.hot("combined_adult_viability", "mouse_gene_id"))
+    out = left_join_hot_right(out, f, "mg_id", "f_mouse_gene_id", src.hot("fusil", "mouse_gene_id"))
     return out.select(*mg.columns, *f.columns, *mgs.columns, *cav.columns)
 
 
@@ -191,7 +200,8 @@ def mouse_synonym_expansion(src: Sources) -> DataFrame:
     """Each mouse gene once per bridge row (repeats kept) with its synonym, if any."""
     mg = src.pre("mouse_gene").select("mg_id", "mg_symbol")
     out = bridge_expand(mg, src.pre("mouse_gene_synonym_relation"), src.pre("mouse_gene_synonym"), "mg_id",
-                        "mgsr_mouse_gene_id", "mgsr_mouse_gene_synonym_id", "mgs_id")
+                        "mgsr_mouse_gene_id", "mgsr_mouse_gene_synonym_id", "mgs_id",
+                        src.hot("mouse_gene_synonym_relation", "mouse_gene_id"))
     return out.select("mg_id", "mg_symbol", "mgsr_mouse_gene_synonym_id", "mgs_id", "mgs_synonym")
 
 

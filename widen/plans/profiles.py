@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, sorted_set
-from widen.operators.joins import fanout_left_join, left_join
+from widen.operators.joins import left_join, left_join_hot_right
 from widen.operators.rollup import attach_set, bridge_sets
 from widen.sources.tables import Sources
 
@@ -81,12 +81,14 @@ def mouse_gene_profile(src: Sources, cav: DataFrame | None = None, genes: DataFr
     calls, with the gene's synonym set and the allele's category set.
 
     ``cav`` and ``genes`` default to the whole tables; incremental merges pass a
-    subset of genes and their calls. A gene may carry very many alleles, so the
-    allele rows join as the (splittable) inner side of an inner join plus an anti join.
+    subset of genes and their calls. Genes with very many calls join their allele
+    rows through a splittable inner join (see
+    :func:`~widen.operators.joins.left_join_hot_right`).
     """
     mg = src.pre("mouse_gene") if genes is None else genes
     cav = src.raw("combined_adult_viability") if cav is None else cav
-    rows = fanout_left_join(mg, allele_rows(cav), "mg_id", "__gene")
+    rows = left_join_hot_right(mg, allele_rows(cav), "mg_id", "__gene",
+                               src.hot("combined_adult_viability", "mouse_gene_id"))
     syn = mouse_synonym_set_table(src).withColumnRenamed("mg_id", "__sg")
     out = left_join(rows, syn, "mg_id", "__sg")
     return out.select(*mg.columns, empty_if_null("mgs_synonyms").alias("mgs_synonyms"),
@@ -97,11 +99,11 @@ def mouse_gene_profile(src: Sources, cav: DataFrame | None = None, genes: DataFr
 def human_gene_profile(src: Sources) -> DataFrame:
     """Every human gene once per constraint (gnomad_plof) row, with its synonym set.
     Not de-duplicated; constraint rows of unknown genes are dropped. Constraint rows
-    are one per transcript, so a gene may have many: they join through an inner join
-    plus an anti join, whose skewed partitions adaptive execution can split."""
+    are one per transcript; genes with very many of them join through a splittable
+    inner join."""
     hg = src.pre("human_gene")
     gnp = src.pre("gnomad_plof")
-    rows = fanout_left_join(hg, gnp, "hg_id", "gnp_human_gene_id")
+    rows = left_join_hot_right(hg, gnp, "hg_id", "gnp_human_gene_id", src.hot("gnomad_plof", "human_gene_id"))
     syn = human_synonym_set_table(src).withColumnRenamed("hg_id", "__sg")
     out = left_join(rows, syn, "hg_id", "__sg")
     return out.select(*gnp.columns, *hg.columns, empty_if_null("hgs_synonyms").alias("hgs_synonyms"))
@@ -117,7 +119,7 @@ def distinct_gene_alleles(src: Sources) -> DataFrame:
         F.col("allele_accession_id").alias("cav_allele_accession_id"),
         F.col("allele_symbol").alias("cav_allele_symbol")).distinct()
     genes = src.raw("mouse_gene").select(F.col("id").alias("mg_id"))
-    return left_join(genes, cav, "mg_id", "__gene").select(
+    return left_join_hot_right(genes, cav, "mg_id", "__gene", src.hot("combined_adult_viability", "mouse_gene_id")).select(
         "mg_id", "cav_allele_accession_id", "cav_allele_symbol")
 
 

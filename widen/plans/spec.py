@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import check_unique, display, exclude, prefix
-from widen.operators.joins import left_join
+from widen.operators.joins import SaltSpec, left_join_hot_right, resolve_hot_keys
 from widen.operators.rollup import attach_set, bridge_sets
 from widen.sources.tables import read_raw
 
@@ -89,7 +89,8 @@ def validate(spec: DatasetSpec) -> None:
 def build(spec: DatasetSpec, tables: dict[str, DataFrame]) -> DataFrame:
     """Build the described dataset from unprefixed tables (name -> DataFrame).
     Set sources are attached before row sources, so roll-ups run on the narrow root
-    rather than on fanned-out rows."""
+    rather than on fanned-out rows. Row sources are checked for keys with very many
+    rows first; those keys join through a splittable inner join."""
     validate(spec)
     out = prefix(tables[spec.root_table], _pfx(spec.root_prefix))
     ordered = [s for s in spec.sources if s.kind == "set"] + [s for s in spec.sources if s.kind == "rows"]
@@ -108,7 +109,8 @@ def build(spec: DatasetSpec, tables: dict[str, DataFrame]) -> DataFrame:
             out = attach_set(out, sets, [s.root_key], ["__k"], s.set_name)
         else:
             side = prefix(src, _pfx(s.prefix))
-            out = left_join(out, side, s.root_key, _pfx(s.prefix) + s.key)
+            hot = resolve_hot_keys(side, _pfx(s.prefix) + s.key, SaltSpec())
+            out = left_join_hot_right(out, side, s.root_key, _pfx(s.prefix) + s.key, hot)
     groups = [(spec.display_name, spec.display_columns)] + [(s.display_name, s.display_columns) for s in spec.sources]
     return display(out, groups, spec.public_identifier, spec.display_name)
 
