@@ -37,10 +37,7 @@ def test_query_matches_sql(spark, data_dir, name, scale):
 
 
 def test_every_sql_file_has_a_query():
-    orphans = [p.stem for p in SQL_DIR.glob("*.sql") if find_query(p.stem) is None]
-    # Streaming, database and stopped-run checks run their SQL in their own tests.
-    assert set(orphans) <= {"jdbc_source_scan", "rebuild_after_interrupted_run", "streaming_link_enrichment",
-                            "streaming_monthly_viability_counts", "streaming_viability_sets"}
+    assert [p.stem for p in SQL_DIR.glob("*.sql") if find_query(p.stem) is None] == []
 
 
 def test_work_dir_is_fresh(spark):
