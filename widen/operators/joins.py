@@ -185,15 +185,3 @@ def bridge_expand(entity: DataFrame, bridge: DataFrame, values: DataFrame, entit
     """
     rows = left_join(bridge, values, bridge_value_col, value_col)
     return left_join_hot_right(entity, rows, entity_col, bridge_entity_col, right_hot)
-
-
-def fanout_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Left join for a right side whose keys may carry very many rows.
-
-    Written as ``inner join UNION ALL (left anti join, NULL padded)``. Adaptive
-    execution can split a skewed partition on either side of an inner join, but only
-    the left side of a left outer join; here the heavy side is the right one.
-    """
-    matched = left.join(right, left[left_col] == right[right_col], "inner")
-    unmatched = left.join(right, left[left_col] == right[right_col], "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True).select(*left.columns, *right.columns)

@@ -25,16 +25,6 @@ def bridge_sets(bridge: DataFrame, values: DataFrame, bridge_entity_col: str, br
     return pairs.groupBy(out_entity).agg(sorted_set("__v").alias(out_set))
 
 
-def key_sets(df: DataFrame, keys: Sequence[str], value_col: str, out_set: str) -> DataFrame:
-    """Sorted distinct non-NULL values of ``value_col`` per key combination; rows with
-    a NULL key are left out (a NULL key matches nothing)."""
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.where(cond).groupBy(*keys).agg(sorted_set(value_col).alias(out_set))
-
-
 def attach_set(root: DataFrame, sets: DataFrame, root_keys: Sequence[str], set_keys: Sequence[str],
                set_col: str, on_empty: str = "empty", element_type: str = "string") -> DataFrame:
     """Left-join a keyed set onto ``root`` (at most one set row per key, so the row

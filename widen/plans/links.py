@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import display
-from widen.operators.joins import (SaltSpec, Side, bridge_expand, left_join, left_join_hot_right,
+from widen.operators.joins import (SaltSpec, Side, bridge_expand, enrich, left_join, left_join_hot_right,
                                    outer_link_chain, resolve_hot_keys)
 from widen.plans.profiles import human_gene_profile, mouse_gene_profile
 from widen.session import checkpoint_dir
@@ -76,10 +76,8 @@ def ortholog_mapping(src: Sources, mouse_filter_key: str = "mmf_id", human_filte
     hg = src.pre("human_gene").select("hg_id", "hg_hgnc_acc_id", "hg_symbol")
     mmf = src.pre("mouse_mapping_filter")
     hmf = src.pre("human_mapping_filter")
-    out = left_join(o, mmf, "o_mouse_gene_id", mouse_filter_key)
-    out = left_join(out, mg, "o_mouse_gene_id", "mg_id")
-    out = left_join(out, hmf, "o_human_gene_id", human_filter_key)
-    out = left_join(out, hg, "o_human_gene_id", "hg_id")
+    out = enrich(o, [Side(mmf, "o_mouse_gene_id", mouse_filter_key), Side(mg, "o_mouse_gene_id", "mg_id"),
+                     Side(hmf, "o_human_gene_id", human_filter_key), Side(hg, "o_human_gene_id", "hg_id")])
     return out.select(*o.columns, "mg_mgi_gene_acc_id", "mg_symbol", *mmf.columns,
                       "hg_hgnc_acc_id", "hg_symbol", *hmf.columns)
 

@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, sorted_set
 from widen.operators.joins import left_join, left_join_hot_right
-from widen.operators.rollup import attach_set, bridge_sets
+from widen.operators.rollup import attach_set, bridge_sets, dedupe
 from widen.sources.tables import Sources
 
-MOUSE_PROFILE_TAIL = ["mgs_synonyms", "cav_allele_accession_id", "cav_allele_symbol", "cav_category"]
-
-
 def mouse_synonym_set_table(src: Sources) -> DataFrame:
     """``mg_id, mgs_synonyms`` for every gene id reached by a bridge row (may include
     ids of genes that do not exist; attaching to the gene table drops those)."""
@@ -114,10 +111,10 @@ def distinct_gene_alleles(src: Sources) -> DataFrame:
 
     The calls are de-duplicated before the join (the join key is part of the row),
     so the wide gene rows are never shuffled for the distinct."""
-    cav = src.raw("combined_adult_viability").select(
+    cav = dedupe(src.raw("combined_adult_viability").select(
         F.col("mouse_gene_id").alias("__gene"),
         F.col("allele_accession_id").alias("cav_allele_accession_id"),
-        F.col("allele_symbol").alias("cav_allele_symbol")).distinct()
+        F.col("allele_symbol").alias("cav_allele_symbol")))
     genes = src.raw("mouse_gene").select(F.col("id").alias("mg_id"))
     return left_join_hot_right(genes, cav, "mg_id", "__gene", src.hot("combined_adult_viability", "mouse_gene_id")).select(
         "mg_id", "cav_allele_accession_id", "cav_allele_symbol")

@@ -13,7 +13,6 @@ from widen.plans.profiles import mouse_gene_profile
 from widen.session import work_dir
 from widen.sources.tables import Sources
 
-CALL_COLUMNS = ["mouse_gene_id", "allele_accession_id", "id", "allele_symbol", "category", "updated_at"]
 VALID_CATEGORIES = ("lethal", "subviable", "viable")
 
 
