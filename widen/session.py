@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or keep intermediate tables use the folder named by
 ``spark.checkpoint.dir``: on a cluster that is shared storage every executor can
-reach. Only when the setting is absent (a laptop, a unit test) does
-:func:`work_dir` create a private folder and register it as the checkpoint folder.
+reach. Only a local-mode session without the setting (a laptop, a unit test) gets
+a private folder, registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -79,8 +79,17 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, value)
 
 
+class MissingCheckpointDirError(RuntimeError):
+    """A cluster session has no shared checkpoint folder configured."""
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a private one only if none is set."""
+    """The session's checkpoint folder.
+
+    Uses ``spark.checkpoint.dir`` when set. Only a local-mode session (one machine,
+    so its disk is shared by every task) may fall back to a private temporary
+    folder; a cluster session without the setting fails, because a folder on the
+    driver's disk is not visible to executors."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -88,6 +97,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise MissingCheckpointDirError("set spark.checkpoint.dir to storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="widen-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
