@@ -57,10 +57,10 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
       NULL padded everywhere else.
 
     Left and anti joins let adaptive execution split a hot key's partition, which a
-    full outer join cannot; ``salted`` maps a side's position to an explicit salt
-    for a side whose key may be hot on the root side. Hot keys are counted on the
-    root table itself (the cheap, narrow input), not on the joined rows, and the
-    side is salted only when some key is hot.
+    full outer join cannot. ``salted`` maps a side's position to an explicit salt
+    for a side whose key may be hot on the root side (counted on the root table
+    itself, the cheap, narrow input, and salted only when some key is hot); a side's
+    ``right_hot`` keys join through an inner join (see :func:`left_join_hot_right`).
     """
     linked = root
     for i, s in enumerate(sides):
