@@ -176,3 +176,22 @@ def test_merge_equals_full_rebuild(spark, data_dir, tmp_path):
     src = Sources(spark, f"{data_dir}/odd")
     merged = viability.merge_viability_updates(src, str(tmp_path / "m"), buckets=8)
     assert as_bag(merged.collect()) == as_bag(profiles.mouse_gene_profile(src).collect())
+
+
+def test_build_from_database_sources_equals_parquet_build(spark, data_dir, tmp_path):
+    from widen.plans.build import build_from_sources
+    from widen.sources.catalog import TABLE_PREFIXES
+    from widen.sources.tables import JdbcSources
+    root = f"{data_dir}/sf0.001"
+    conn = Connection(f"jdbc:derby:memory:b{uuid.uuid4().hex[:8]};create=true",
+                      {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    src = Sources(spark, root)
+    for t in TABLE_PREFIXES:
+        write_jdbc(src.raw(t), conn, t)
+    db = JdbcSources(spark, conn, num_partitions=3)
+    assert db.raw("ortholog").rdd.getNumPartitions() == 3
+    counts = {r.dataset: r.row_count for r in build_from_sources(db, str(tmp_path / "db")).collect()}
+    files = {r.dataset: r.row_count for r in build.build_gene_link_datasets(spark, root, str(tmp_path / "pq")).collect()}
+    assert counts == files
+    assert as_bag(read_dataset(spark, str(tmp_path / "db" / "wide_gene_links")).collect()) == \
+        as_bag(read_dataset(spark, str(tmp_path / "pq" / "wide_gene_links")).collect())

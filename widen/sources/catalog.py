@@ -27,6 +27,10 @@ TABLE_PREFIXES = {
 # Tables that have a surrogate ``id`` column (the bridges have none).
 ID_TABLES = tuple(t for t in TABLE_PREFIXES if not t.endswith("_relation"))
 
+# Column a ranged database read splits each table on: the id, or the gene key of a bridge.
+SPLIT_COLUMNS = {t: ("id" if t in ID_TABLES else
+                     "mouse_gene_id" if t.startswith("mouse") else "human_gene_id") for t in TABLE_PREFIXES}
+
 
 @dataclass(frozen=True)
 class Reference:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from widen.operators.columns import check_unique, prefix
 from widen.operators.joins import SaltSpec, resolve_hot_keys
-from widen.sources.catalog import TABLE_PREFIXES
+from widen.sources.catalog import SPLIT_COLUMNS, TABLE_PREFIXES
 
 
 def table_path(root: str, table: str) -> str:
@@ -64,6 +64,24 @@ class Sources:
         return self._hot[(table, column)]
 
 
+class JdbcSources(Sources):
+    """The same interface over a relational database: each table is read with a
+    ranged, parallel JDBC scan split on its catalogue split column (bounds read from
+    the table), so every plan and build runs unchanged on database sources."""
+
+    def __init__(self, spark: SparkSession, conn, num_partitions: int = 8, skew: SaltSpec | None = None):
+        super().__init__(spark, conn.url, skew)
+        self.conn = conn
+        self.num_partitions = num_partitions
+
+    def raw(self, table: str) -> DataFrame:
+        if table not in self._raw:
+            from widen.sources.jdbc import read_jdbc
+            self._raw[table] = read_jdbc(self.spark, self.conn, table, column=SPLIT_COLUMNS[table],
+                                         num_partitions=self.num_partitions)
+        return self._raw[table]
+
+
 def load_prefixed(spark: SparkSession, root: str, tables: Iterable[str] | None = None,
                   register: bool = True) -> dict[str, DataFrame]:
     """Read each table with its schema, prefix it, check that no two prefixed columns
