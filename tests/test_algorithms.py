@@ -252,3 +252,14 @@ def test_hot_key_routing_equals_plain_joins(spark, data_dir):
         assert as_bag(build_fn(forced).collect()) == as_bag(build_fn(plain).collect()), build_fn.__name__
     salted = links.ortholog_human_profile(forced, SaltSpec(rows_per_bucket=100, max_buckets=5))
     assert as_bag(salted.collect()) == as_bag(links.ortholog_human_profile(plain).collect())
+
+
+def test_term_normalisation(spark):
+    from widen.functions.sets import list_items, norm_term, norm_text
+    rows = [("  Abc\t",), ("\nabc \r",), ("ÄBC",), ("",), (" \t ",), (None,), ("a  B",)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r[0] for r in df.select(norm_term("s")).collect()]
+    assert got == ["abc", "abc", "äbc", None, None, None, "a  b"]
+    assert [r[0] for r in df.select(norm_text("s")).collect()][:3] == ["abc\t", "\nabc \r", "äbc"]
+    items = spark.createDataFrame([("a, B ,,b, c",), (None,)], "s string").select(list_items("s")).collect()
+    assert items[0][0] == ["a", "b", "c"] and items[1][0] is None

@@ -31,10 +31,15 @@ def norm_text(col: str | Column) -> Column:
     return F.lower(F.trim(c))
 
 
+# The white-space characters removed from both ends of a term: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def norm_term(col: str | Column) -> Column:
     """Leading/trailing white space removed, Unicode lower case; empty becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    t = F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
