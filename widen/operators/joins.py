@@ -79,12 +79,12 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
 
 @dataclass(frozen=True)
 class SaltSpec:
-    """How to find and spread hot keys of a left join.
+    """How to find and spread hot keys of a join.
 
-    A key is hot when the left side holds more than ``rows_per_bucket`` rows for it;
-    it is then spread over ``ceil(rows / rows_per_bucket)`` tasks, at most
+    A key is hot when the counted side holds more than ``rows_per_bucket`` rows for
+    it. A salted key is spread over ``ceil(rows / rows_per_bucket)`` tasks, at most
     ``max_buckets``, so the split grows with the key. At most ``max_hot_keys`` of the
-    heaviest keys are salted, which bounds the broadcast list of hot keys; lighter
+    heaviest keys are listed, which bounds the broadcast list of hot keys; lighter
     keys are left to adaptive skew handling.
     """
 
