@@ -195,3 +195,17 @@ def test_build_from_database_sources_equals_parquet_build(spark, data_dir, tmp_p
     assert counts == files
     assert as_bag(read_dataset(spark, str(tmp_path / "db" / "wide_gene_links")).collect()) == \
         as_bag(read_dataset(spark, str(tmp_path / "pq" / "wide_gene_links")).collect())
+
+
+def test_repeated_merges_equal_full_rebuild(spark, data_dir, tmp_path):
+    src = Sources(spark, f"{data_dir}/odd")
+    cav = src.raw("combined_adult_viability")
+    table = str(tmp_path / "t")
+    t1, t2 = "2019-01-01 00:00:00", "2022-01-01 00:00:00"
+    first = cav.where((F.col("updated_at") < F.lit(viability.utc_instant(t1))) | F.col("updated_at").isNull())
+    so_far = cav.where((F.col("updated_at") < F.lit(viability.utc_instant(t2))) | F.col("updated_at").isNull())
+    viability.store_profile_table(src, table, first, buckets=8)
+    viability.merge_calls(src, table, so_far.subtract(first), so_far, buckets=8)
+    viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
+    merged = viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
+    assert as_bag(merged.collect()) == as_bag(profiles.mouse_gene_profile(src).collect())

@@ -51,35 +51,34 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01-01 00:00:00",
-                            buckets: int = 64) -> DataFrame:
-    """Build the mouse profile from calls recorded before ``cutoff``, store it, then
-    merge the later calls by rewriting only the profile rows of touched genes.
-
-    The stored table is partitioned by a hash bucket of the gene id. The merge stages
-    the new contents of every bucket holding a touched gene (its untouched genes as
-    stored, plus the touched genes rebuilt from all their calls), then replaces just
-    those buckets with a dynamic partition overwrite. The result equals a full
-    rebuild over all calls.
-    """
+def store_profile_table(src: Sources, table_dir: str, calls: DataFrame, buckets: int = 64) -> str:
+    """Build the mouse profile from ``calls`` and store it under ``table_dir/profile``,
+    partitioned by a hash bucket of the gene id (so a merge can replace buckets)."""
+    path = f"{table_dir}/profile"
+    mouse_gene_profile(src, cav=calls).withColumn("gene_bucket", _bucket("mg_id", buckets)) \
+        .write.mode("overwrite").partitionBy("gene_bucket").parquet(path)
+    return path
+
+
+def merge_calls(src: Sources, table_dir: str, new_calls: DataFrame, all_calls: DataFrame,
+                buckets: int = 64) -> DataFrame:
+    """Merge newly recorded calls into the stored profile table.
+
+    Every gene named by ``new_calls`` is rebuilt from its calls in ``all_calls`` (the
+    calls recorded so far, new ones included). The merge stages the new contents of
+    each bucket holding a touched gene (its untouched genes as stored, plus the
+    rebuilt genes), then replaces just those buckets with a dynamic partition
+    overwrite; untouched buckets are not rewritten. Replaying the same merge gives
+    the same table. Returns the merged table as stored."""
     spark = src.spark
-    cav = src.raw("combined_adult_viability")
-    t = F.lit(utc_instant(cutoff))
-    before = cav.where((F.col("updated_at") < t) | F.col("updated_at").isNull())
-    after = cav.where(F.col("updated_at") >= t)
     profile_path = f"{table_dir}/profile"
     stage_path = f"{table_dir}/stage"
-
-    initial = mouse_gene_profile(src, cav=before)
-    columns = initial.columns
-    initial.withColumn("gene_bucket", _bucket("mg_id", buckets)).write.mode("overwrite") \
-        .partitionBy("gene_bucket").parquet(profile_path)
-
-    touched = after.select(F.col("mouse_gene_id").alias("__t")).where(F.col("__t").isNotNull()).distinct()
+    stored = spark.read.parquet(profile_path)
+    columns = [c for c in stored.columns if c != "gene_bucket"]
+    touched = new_calls.select(F.col("mouse_gene_id").alias("__t")).where(F.col("__t").isNotNull()).distinct()
     genes = src.pre("mouse_gene").join(touched, F.col("mg_id") == touched["__t"], "left_semi")
-    calls = cav.join(touched, cav["mouse_gene_id"] == touched["__t"], "left_semi")
+    calls = all_calls.join(touched, all_calls["mouse_gene_id"] == touched["__t"], "left_semi")
     rebuilt = mouse_gene_profile(src, cav=calls, genes=genes).withColumn("gene_bucket", _bucket("mg_id", buckets))
-    stored = spark.read.parquet(profile_path)
     hit = touched.select(_bucket("__t", buckets).alias("__b")).distinct()
     kept = (stored.join(hit, stored["gene_bucket"] == hit["__b"], "left_semi")
             .join(touched, stored["mg_id"] == touched["__t"], "left_anti"))
@@ -90,6 +89,19 @@ def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01
     return spark.read.parquet(profile_path).select(*columns)
 
 
+def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01-01 00:00:00",
+                            buckets: int = 64) -> DataFrame:
+    """Build and store the mouse profile from calls recorded before ``cutoff``, then
+    merge the calls recorded at or after it (late ones included) with
+    :func:`merge_calls`. The result equals a full rebuild over all calls."""
+    cav = src.raw("combined_adult_viability")
+    t = F.lit(utc_instant(cutoff))
+    before = cav.where((F.col("updated_at") < t) | F.col("updated_at").isNull())
+    after = cav.where(F.col("updated_at") >= t)
+    store_profile_table(src, table_dir, before, buckets)
+    return merge_calls(src, table_dir, after, cav, buckets)
+
+
 def quarantine_reason(known_gene: str = "__known"):
     """First reason that applies to a call, or NULL for a clean call."""
     cat = norm_text("category")
