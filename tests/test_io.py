@@ -15,6 +15,7 @@ from widen.sources.jdbc import Connection, read_jdbc, write_jdbc
 from widen.sources.sinks import (IncompleteDatasetError, OverlappingPathError, SeparatorInValueError, export_feed,
                                  read_dataset)
 from widen.sources.tables import Sources
+from widen.streaming.changelog import compact
 from widen.streaming.links import link_enrichment_result, start_link_enrichment, store_profile
 from widen.streaming.viability import (monthly_counts_result, start_monthly_counts, start_viability_sets,
                                        viability_sets_result)
@@ -133,10 +134,14 @@ def test_streaming_sets_resume_without_double_counting(spark, data_dir, tmp_path
     first, rest = cav.where("id % 2 = 0"), cav.where("id % 2 = 1")
     _stage(spark, first, landing, 2)
     start_viability_sets(spark, landing, ckpt, sink).awaitTermination()
+    assert compact(spark, sink, ["mouse_gene_id", "allele_accession_id"]) >= 0
     _stage(spark, rest, landing, 2)
     start_viability_sets(spark, landing, ckpt, sink).awaitTermination()
     assert as_bag(viability_sets_result(spark, sink).collect()) == \
         as_bag(profiles.viability_category_sets(src).collect())
+    compact(spark, sink, ["mouse_gene_id", "allele_accession_id"])
+    assert as_bag(viability_sets_result(spark, sink).collect()) == \
+        as_bag(profiles.viability_category_sets(src).collect())
 
 
 def test_streaming_monthly_counts_match_batch(spark, data_dir, tmp_path):
