@@ -105,7 +105,7 @@ def lethality_classifier(src: Sources, seed: int = 7) -> DataFrame:
                            "in_test")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, stepSize=0.1, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4, stepSize=0.2, seed=seed),
     ]).fit(train)
     scored = model.transform(data)
     return scored.select("mouse_gene_id", vector_to_array("probability")[1].alias("score"), "in_test")
