@@ -263,3 +263,17 @@ def test_term_normalisation(spark):
     assert [r[0] for r in df.select(norm_text("s")).collect()][:3] == ["abc\t", "\nabc \r", "äbc"]
     items = spark.createDataFrame([("a, B ,,b, c",), (None,)], "s string").select(list_items("s")).collect()
     assert items[0][0] == ["a", "b", "c"] and items[1][0] is None
+
+
+def test_previous_value_equals_window_lag(spark):
+    import random
+    from widen.operators.ordered import previous_value
+    rng = random.Random(3)
+    # one group holds most rows; group keys and values include NULLs
+    rows = [(1 if rng.random() < 0.6 else rng.randint(2, 30), rng.choice(["a", "b", None]), rng.randint(0, 50), i,
+             rng.choice(["x", "y", None])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g long, h string, t long, id long, v string")
+    got = previous_value(df, ["g", "h"], ["t", "id"], "v", "pv", partitions=16)
+    w = Window.partitionBy("g", "h").orderBy("t", "id")
+    expected = df.withColumn("pv", F.lag("v").over(w)).withColumn("pv_exists", F.row_number().over(w) > 1)
+    assert as_bag(got.collect()) == as_bag(expected.collect())

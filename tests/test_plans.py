@@ -1,5 +1,6 @@
-"""Physical plans of every query stay on the JVM: no Python UDF evaluation, no
-cartesian product and no nested-loop join; and filters reach the Parquet scan."""
+"""Physical plans of every query stay on the JVM except for Arrow-batched
+per-partition passes: no row-wise or scalar Python UDF evaluation, no cartesian
+product and no nested-loop join; and filters reach the Parquet scan."""
 
 from __future__ import annotations
 

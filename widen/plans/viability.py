@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widen.functions.sets import norm_text
+from widen.functions.sets import norm_term, norm_text
+from widen.operators.ordered import previous_value
 from widen.plans.profiles import mouse_gene_profile
 from widen.session import work_dir
 from widen.sources.tables import Sources
@@ -102,6 +103,25 @@ def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01
     return merge_calls(src, table_dir, after, cav, buckets)
 
 
+def viability_call_changes(src: Sources) -> DataFrame:
+    """Calls whose normalised category (trimmed, lower case) differs from the previous
+    call of the same gene and non-NULL allele accession, in recording order (NULL times
+    oldest, ties by id). The first call of an allele is not a change; a change to or
+    from a NULL category is.
+
+    The previous call comes from :func:`~widen.operators.ordered.previous_value`, which
+    range-partitions the calls so an allele with very many calls is ordered by many
+    tasks rather than one."""
+    cav = src.raw("combined_adult_viability").where(F.col("allele_accession_id").isNotNull())
+    calls = cav.select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
+                       norm_term("category").alias("new_category"))
+    with_prev = previous_value(calls, ["mouse_gene_id", "allele_accession_id"], ["updated_at", "id"],
+                               "new_category", "previous_category")
+    changed = F.col("previous_category_exists") & ~F.col("new_category").eqNullSafe(F.col("previous_category"))
+    return with_prev.where(changed).select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
+                                           "previous_category", "new_category")
+
+
 def quarantine_reason(known_gene: str = "__known"):
     """First reason that applies to a call, or NULL for a clean call."""
     cat = norm_text("category")
@@ -140,5 +160,9 @@ def merge_viability_updates_query(spark: SparkSession, root: str) -> DataFrame:
     return merge_viability_updates(Sources(spark, root), work_dir(spark, "viability-profile"))
 
 
+def viability_call_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    return viability_call_changes(Sources(spark, root))
+
+
 def quarantine_viability_rows_query(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_viability_rows(Sources(spark, root), work_dir(spark, "viability-quarantine"))
