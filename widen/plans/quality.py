@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widen.functions.sets import empty_if_null, list_items, norm_term, sorted_set
+from widen.functions.sets import list_items, norm_term, sorted_set
 from widen.operators.joins import left_join
 from widen.operators.rollup import attach_set
 from widen.plans.profiles import human_synonym_sets, mouse_synonym_sets
