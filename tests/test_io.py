@@ -214,3 +214,12 @@ def test_repeated_merges_equal_full_rebuild(spark, data_dir, tmp_path):
     viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
     merged = viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
     assert as_bag(merged.collect()) == as_bag(profiles.mouse_gene_profile(src).collect())
+
+
+def test_command_line_build(spark, data_dir, tmp_path, capsys):
+    from widen.__main__ import main
+    out = str(tmp_path / "cli")
+    main(["build", f"{data_dir}/sf0.001", out, "--limit", "5"])
+    assert "wide_gene_links" in capsys.readouterr().out
+    assert read_dataset(spark, f"{out}/ortholog_mapping").count() == 5
+    assert spark.range(1).count() == 1  # the session is still usable

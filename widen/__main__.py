@@ -7,7 +7,8 @@ arguments after ``spark-submit widen/__main__.py``).
 * ``validate ROOT`` prints the data-quality report of the source tables.
 
 The session comes from ``SparkSession.builder`` so cluster settings passed to
-``spark-submit`` apply; partition sizes are derived from the input size.
+``spark-submit`` apply; partition sizes are derived from the input size. Run inside
+an existing session, the jobs keep that session's settings and leave it running.
 """
 
 from __future__ import annotations
@@ -36,12 +37,14 @@ def main(argv: list[str] | None = None) -> None:
     v.add_argument("root")
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     builder = SparkSession.builder.appName(f"widen-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    cores = spark.sparkContext.defaultParallelism
-    apply_settings(spark, partition_settings(input_bytes(spark, [args.root]), cores))
+    if existing is None:
+        cores = spark.sparkContext.defaultParallelism
+        apply_settings(spark, partition_settings(input_bytes(spark, [args.root]), cores))
 
     if args.job == "build":
         build.build_gene_link_datasets(spark, args.root, args.out, limit=args.limit).show(truncate=False)
@@ -51,7 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         quality.validate_source_tables(Sources(spark, args.root)).orderBy(
             "table_name", "check_name", "column_name").show(200, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
