@@ -223,3 +223,7 @@ def test_command_line_build(spark, data_dir, tmp_path, capsys):
     assert "wide_gene_links" in capsys.readouterr().out
     assert read_dataset(spark, f"{out}/ortholog_mapping").count() == 5
     assert spark.range(1).count() == 1  # the session is still usable
+
+
+def test_compact_without_batches(spark, tmp_path):
+    assert compact(spark, str(tmp_path / "empty"), ["k"]) == -1
