@@ -32,18 +32,21 @@ TEMPLATES = {
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _template_pairs(docs: DataFrame, phrases: dict[str, str], templates: dict[str, list[str]]) -> DataFrame:
-    """One row for each pair of words in a phrase or template, with its place there."""
+def _template_tables(docs: DataFrame, phrases: dict[str, str], templates: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """Two short tables: the phrases and templates by number, and their pairs of words with their places."""
     texts = [(label, text, True) for label, text in phrases.items()]
     texts += [(label, text, False) for label, several in templates.items() for text in several]
-    rows = []
+    kinds, pairs = [], []
     for number, (label, text, exact) in enumerate(texts):
         words = text.split()
         if len(words) < 2:
             raise ValueError(f"a phrase needs two words or more: {text!r}")
-        rows += [(f"{a} {b}", number, label, exact, place, len(words) - 1) for place, (a, b) in enumerate(zip(words, words[1:]))]
-    return docs.sparkSession.createDataFrame(
-        rows, "t_pair string, template int, label string, exact boolean, t_place int, t_pairs int")
+        kinds.append((number, label, exact, len(words) - 1))
+        pairs += [(number, a, b, place) for place, (a, b) in enumerate(zip(words, words[1:]))]
+    spark = docs.sparkSession
+    return (spark.createDataFrame(kinds, "template int, label string, exact boolean, t_pairs int"),
+            spark.createDataFrame(pairs, "template int, t_word string, t_next string, t_place int")
+            .withColumn("t_hash", F.xxhash64("t_word", "t_next")))
 
 
 def _joined(labels: Column) -> Column:
@@ -63,19 +66,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     joined by commas), ``spans`` (label, start, end, cover of each template found) and ``score``
     (1 with a phrase, else the largest cover of any template, 0 to 1). NULL and empty texts have no
     words and no labels. Repeated rows are labelled one by one. An empty table gives no rows."""
-    pairs = _template_pairs(docs, PHRASES if phrases is None else phrases, TEMPLATES if templates is None else templates)
-    words = F.filter(F.split(ascii_lower(F.coalesce(text_col, F.lit(""))), _BETWEEN_WORDS), lambda w: w != "")
-    split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words.alias("words"))
-    neighbours = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))),
-                            lambda a, b: F.concat_ws(" ", a, b))
-    placed = split.select("row", "id", F.size("words").alias("n_words"), F.posexplode_outer(neighbours).alias("place", "pair"))
-    votes = (placed.withColumn("hash", F.xxhash64("pair"))
-             .join(F.broadcast(pairs.withColumn("t_hash", F.xxhash64("t_pair"))),
-                   (F.col("hash") == F.col("t_hash")) & (F.col("pair") == F.col("t_pair")), "left")
+    kinds, pairs = _template_tables(docs, PHRASES if phrases is None else phrases,
+                                    TEMPLATES if templates is None else templates)
+    words = F.array_remove(F.split(ascii_lower(F.coalesce(text_col, F.lit(""))), _BETWEEN_WORDS), "")
+    split = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), words.alias("word"))
+    following = F.slice("word", 2, F.greatest(F.size("word"), F.lit(1)))
+    placed = split.select("row", "id", F.size("word").alias("n_words"), F.posexplode_outer(
+        F.arrays_zip("word", following.alias("next"))).alias("place", "pair")).select("row", "id", "n_words", "place", "pair.*")
+    same = (F.xxhash64("word", "next") == F.col("t_hash")) & (F.col("word") == F.col("t_word")) & (F.col("next") == F.col("t_next"))
+    votes = (placed.join(F.broadcast(pairs), same, "left")
              .groupBy("row", "template", (F.col("place") - F.col("t_place")).alias("diagonal"))
-             .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                  F.first("exact").alias("exact"), F.first("t_pairs").alias("t_pairs"),
-                  F.count("template").alias("votes"), F.min("place").alias("start"), F.max("place").alias("end")))
+             .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.count("template").alias("votes"),
+                  F.min("place").alias("start"), F.max("place").alias("end"))
+             .join(F.broadcast(kinds), "template", "left"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(along)
     apart = F.when(F.col("exact") | step.isNull() | (step > 2), 1).otherwise(0)
