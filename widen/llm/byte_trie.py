@@ -18,6 +18,8 @@ import numpy as np
 END = b"\n"
 #: Taken off every count and given to the escape.
 DISCOUNT = 0.5
+#: Bounds the working memory of scoring.
+_WORDS_AT_ONCE = 1 << 15
 
 
 def contexts(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +106,9 @@ class ByteTrie:
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of each word; :data:`END` stands for the end of a text."""
-        if not words:
-            return np.zeros(0)
-        codes, word = contexts(words, self.order)
-        codes, place = np.unique(codes, return_inverse=True)
-        return np.bincount(word, self._code(codes)[place], len(words))
+        parts = [np.zeros(0)]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            codes, word = contexts(words[start:start + _WORDS_AT_ONCE], self.order)
+            codes, place = np.unique(codes, return_inverse=True)
+            parts.append(np.bincount(word, self._code(codes)[place]))
+        return np.concatenate(parts)

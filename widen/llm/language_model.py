@@ -88,18 +88,23 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
             words = list(place)
             code = trie.log10(words)
             log = np.fromiter((logs.get(w, np.nan) for w in words), float, len(words))
-            sums = []
+            sums, rare, rare_counts, ends = [], [], [], [0]
             for ids in texts:
                 own = log[ids]
-                rare = Counter(ids[np.isnan(own)].tolist())
-                sums.append((len(ids), len(ids) - rare.total(), float(np.nansum(own)), float(code[ids].sum()),
-                             [{"word": words[i], "n": n} for i, n in rare.items()]))
-            columns = list(zip(*sums)) or [[]] * 5
+                unsure = np.isnan(own)
+                which, often = np.unique(ids[unsure], return_counts=True)
+                rare.append(which)
+                rare_counts.append(often)
+                ends.append(ends[-1] + len(which))
+                sums.append((len(ids), len(ids) - int(unsure.sum()), float(own[~unsure].sum()), float(code[ids].sum())))
+            columns = list(zip(*sums)) or [[]] * 4
+            looked_up = pa.StructArray.from_arrays(
+                [pa.array(words, pa.binary()).take(pa.array(np.concatenate([*rare, np.zeros(0, np.int64)]).astype(np.int64))),
+                 pa.array(np.concatenate([*rare_counts, np.zeros(0, np.int64)]).astype(np.int64))], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(sums))), batch.column(0), batch.column(1),
-                 pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
-                 pa.array(columns[3], pa.float64()),
-                 pa.array(columns[4], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                 *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), looked_up)],
                 [c.split()[0] for c in SCORED.split(", ")])
             row += len(sums)
 
