@@ -35,9 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut 400-byte strings that occur more than once. Characters that a cut divides go as a whole."""
-    found = repeats.remove_repeats(docs, length=400)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.regexp_replace(
-        F.decode("kept", "UTF-8"), "�", ""))
+    found = repeats.remove_repeats(docs, length=400, whole_characters=True)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -118,7 +118,16 @@ def _covered(classes: DataFrame, texts: DataFrame, length: int, shard_bytes: int
     return whole.unionByName(in_shards.applyInArrow(compare, "key long, digest long, start long, end long"))
 
 
-def _without(marked: DataFrame, removed: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
+def _whole_characters(text: bytes, start: int, end: int) -> dict:
+    """The range widened to the borders of UTF-8 characters."""
+    while start and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return {"start": start, "end": end}
+
+
+def _without(marked: DataFrame, removed: DataFrame, docs: DataFrame, text_col: str, whole_characters: bool) -> DataFrame:
     """Take the ranges in ``removed`` out of the texts in ``marked``."""
     schema = extended(docs, "kept binary, removed array<struct<start:bigint,end:bigint>>, n_bytes long")
     width, at = len(docs.columns), docs.columns.index(text_col)
@@ -129,6 +138,8 @@ def _without(marked: DataFrame, removed: DataFrame, docs: DataFrame, text_col: s
             for text, spans in zip(batch.column(at).to_pylist(), batch.column(width).to_pylist()):
                 text = (text or "").encode()
                 spans = _merged(spans or [], len(text))
+                if whole_characters:
+                    spans = _merged([_whole_characters(text, *span) for span in spans], len(text))
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 gone.append([{"start": a, "end": b} for a, b in spans])
@@ -143,13 +154,14 @@ def _without(marked: DataFrame, removed: DataFrame, docs: DataFrame, text_col: s
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_bytes: int = 1 << 20, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Find every byte that lies in a string of ``length`` bytes which also starts elsewhere in the corpus.
 
     Texts are compared as UTF-8 bytes and as they are given, the same text included; no match crosses two texts.
     Returns the columns of ``docs`` and ``kept`` (the other bytes, joined), ``removed`` (ranges of removed bytes, end
     excluded, none touching) and ``n_bytes``; columns of ``docs`` with these names are replaced. A NULL text is
-    empty. Repeated rows repeat each other, so long ones lose all their bytes. An empty table gives an empty one."""
+    empty. Repeated rows repeat each other, so long ones lose all their bytes. An empty table gives an empty one.
+    With ``whole_characters``, a character that a range would divide is removed too, so ``kept`` is valid UTF-8."""
     if anchor < 16 or anchor & (anchor - 1) or anchor > length:
         raise ValueError("anchor must be a power of two from 16 to length")
     docs = docs.drop("kept", "removed", "n_bytes")
@@ -182,4 +194,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_
     removed = (split_join(found.select("key", "digest", "doc", "check", F.col("start").alias("from")), spans, ["key", "digest"])
                .groupBy("doc", "check").agg(F.collect_list(F.struct(
                    (F.col("from") + F.col("start")).alias("start"), (F.col("from") + F.col("end")).alias("end"))).alias("removed")))
-    return _without(docs.withColumns(identity), removed, docs, text_col)
+    return _without(docs.withColumns(identity), removed, docs, text_col, whole_characters)
