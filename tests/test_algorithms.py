@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_bag
 from widen.operators.columns import DuplicateColumnError
 from widen.operators.graph import bipartite_components
-from widen.operators.joins import SaltSpec, left_join, salted_left_join
+from widen.operators.joins import left_join
 from widen.operators.topk import top_k_per_group
 from widen.plans import analytics, classifier, links, reports, spec
 from widen.sources.tables import Sources
@@ -109,28 +109,12 @@ def test_top_k_equals_single_window(spark):
     rows = [(1, i, i % 7) for i in range(3000)] + [(g, i, i % 3) for g in range(2, 40) for i in range(5)]
     df = spark.createDataFrame(rows, "g long, id long, score long")
     order = [F.col("score").desc(), F.col("id")]
-    got = top_k_per_group(df, ["g"], order, 3, salt_buckets=8).collect()
+    got = top_k_per_group(df, ["g"], order, 3).collect()
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.withColumn("rank", F.row_number().over(w)).where("rank <= 3").collect()
     assert as_bag(got) == as_bag(expected)
 
 
-def test_salted_join_equals_plain_join(spark):
-    left = spark.createDataFrame([(i, 17 if i % 3 else i % 50) for i in range(2000)] + [(9999, None)],
-                                 "lid long, k long")
-    right = spark.createDataFrame([(17, "x"), (17, "y"), (5, "z"), (None, "n")], "rk long, v string")
-    plain = left_join(left, right, "k", "rk").collect()
-    salted = salted_left_join(left, right, "k", "rk", SaltSpec(rows_per_bucket=100, max_buckets=7)).collect()
-    assert as_bag(salted) == as_bag(plain)
-
-
-def test_wide_links_with_forced_salt_equals_default(spark, data_dir):
-    src = Sources(spark, f"{data_dir}/sf0.001")
-    forced = links.wide_gene_links(src, SaltSpec(rows_per_bucket=5, max_buckets=4)).collect()
-    default = links.wide_gene_links(src).collect()
-    assert as_bag(forced) == as_bag(default)
-
-
 def test_display_columns_carry_labels(spark, data_dir):
     df = links.display_gene_links(Sources(spark, f"{data_dir}/sf0.001"))
     meta = {f.name: f.metadata.get("display_name") for f in df.schema.fields}
@@ -203,18 +187,6 @@ def test_description_builds_any_tables(spark, data_dir):
     assert {f.name: f.metadata.get("display_name") for f in got.schema.fields}["n_n_name"] == "Nation"
 
 
-def test_hot_human_gene_is_salted_when_hot(spark, data_dir):
-    src = Sources(spark, f"{data_dir}/sf0.01")
-    o = src.pre("ortholog")
-    from widen.operators.joins import resolve_hot_keys
-    assert resolve_hot_keys(o, "o_human_gene_id", SaltSpec()) is None
-    hot = resolve_hot_keys(o, "o_human_gene_id", SaltSpec(rows_per_bucket=500, max_buckets=16))
-    rows = {r["__hot"]: r["__buckets"] for r in hot.collect()}
-    assert rows == {17: 4}
-    salted = links.ortholog_human_profile(src, SaltSpec(rows_per_bucket=500, max_buckets=16)).collect()
-    assert as_bag(salted) == as_bag(links.ortholog_human_profile(src).collect())
-
-
 def test_distinct_sketch_exact_below_a_thousand(spark):
     import random
     from widen.operators.sketches import approx_distinct
@@ -239,21 +211,6 @@ def test_partition_settings_scale_with_input(spark, data_dir):
     assert int(local["spark.sql.shuffle.partitions"]) >= 8
 
 
-def test_hot_key_routing_equals_plain_joins(spark, data_dir):
-    from widen.plans import profiles
-    root = f"{data_dir}/odd"
-    forced = Sources(spark, root, skew=SaltSpec(rows_per_bucket=2, max_buckets=3, max_hot_keys=50))
-    assert forced.hot("combined_adult_viability", "mouse_gene_id") is not None
-    plain = Sources(spark, root)
-    for build_fn in (profiles.mouse_gene_profile, profiles.human_gene_profile, profiles.distinct_gene_alleles,
-                     links.wide_gene_links, links.flat_mouse_gene_view, links.flat_human_gene_view,
-                     links.ortholog_mapping_by_gene_key, links.ortholog_mouse_profile,
-                     links.mouse_synonym_expansion):
-        assert as_bag(build_fn(forced).collect()) == as_bag(build_fn(plain).collect()), build_fn.__name__
-    salted = links.ortholog_human_profile(forced, SaltSpec(rows_per_bucket=100, max_buckets=5))
-    assert as_bag(salted.collect()) == as_bag(links.ortholog_human_profile(plain).collect())
-
-
 def test_term_normalisation(spark):
     from widen.functions.sets import list_items, norm_term, norm_text
     rows = [("  Abc\t",), ("\nabc \r",), ("ÄBC",), ("",), (" \t ",), (None,), ("a  B",)]
@@ -273,7 +230,47 @@ def test_previous_value_equals_window_lag(spark):
     rows = [(1 if rng.random() < 0.6 else rng.randint(2, 30), rng.choice(["a", "b", None]), rng.randint(0, 50), i,
              rng.choice(["x", "y", None])) for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, h string, t long, id long, v string")
-    got = previous_value(df, ["g", "h"], ["t", "id"], "v", "pv", partitions=16)
+    got = previous_value(df, ["g", "h"], ["t", "id"], "v", "pv", F.floor(F.col("t") / 10))
     w = Window.partitionBy("g", "h").orderBy("t", "id")
     expected = df.withColumn("pv", F.lag("v").over(w)).withColumn("pv_exists", F.row_number().over(w) > 1)
     assert as_bag(got.collect()) == as_bag(expected.collect())
+
+
+def test_previous_value_keeps_wide_ids(spark):
+    from widen.operators.ordered import previous_value
+    wide = 2 ** 53 + 1
+    df = spark.createDataFrame([(None, 1, wide - 2), (wide, 1, wide), (wide, 2, wide + 2)], "g long, t long, v long")
+    got = previous_value(df, ["g"], ["t"], "v", "pv", F.col("t"))
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    assert as_bag(got.collect()) == as_bag([(None, 1, wide - 2, None, False), (wide, 1, wide, None, False),
+                                            (wide, 2, wide + 2, wide, True)])
+
+
+def test_left_join_splits_hot_and_missing_keys(spark):
+    """With many rows under one key and many without a key, no link is lost and the join is split,
+    although the right side is an aggregate on the same key."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links_ = spark.range(0, 40_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, 17).when(
+            F.col("id") % 3 == 1, F.col("id")).alias("k"))
+        genes = spark.range(0, 30_000).groupBy(F.col("id").alias("g")).agg(F.count(F.lit(1)).alias("n"))
+        joined = left_join(links_, genes.where("g != 1"), "k", "g")
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_every_link_stays_in_each_link_dataset(spark, data_dir):
+    src = Sources(spark, f"{data_dir}/odd")
+    ids = src.pre("ortholog").select("o_id").distinct().count()
+    for build_fn in (links.wide_gene_links, links.ortholog_mapping_by_gene_key, links.ortholog_human_profile,
+                     links.ortholog_human_mapping, links.ortholog_mouse_profile, links.ortholog_mouse_mapping):
+        got = build_fn(src).where("o_id is not null").select("o_id").distinct().count()
+        assert got == ids, build_fn.__name__

@@ -18,15 +18,18 @@ step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from widen.session import checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations: int | None = None) -> DataFrame:
     """Label every node of the bipartite graph ``edges(left, right)`` (NULL ends are
-    ignored) with the smallest left id of its component.
+    ignored) with the smallest left id of its component. Without ``max_iterations``, rounds
+    go on until no label changes.
 
     Returns ``side`` ('left' or 'right'), ``node`` and ``label``."""
     spark = edges.sparkSession
@@ -35,7 +38,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
          .select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()).checkpoint()
     labels = e.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
     right_labels = None
-    for _ in range(max_iterations):
+    for iteration in count(1):
+        if max_iterations is not None and iteration > max_iterations:
+            raise RuntimeError(f"components did not converge in {max_iterations} iterations")
         right_labels = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))).checkpoint()
         propagated = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
         parent = propagated.select(F.col("l").alias("__p"), F.col("label").alias("__pl"))
@@ -46,8 +51,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
         labels = new_left
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
     return (labels.select(F.lit("left").alias("side"), F.col("l").alias("node"), "label")
             .unionByName(right_labels.select(F.lit("right").alias("side"), F.col("r").alias("node"), "label")))
 

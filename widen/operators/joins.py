@@ -1,4 +1,4 @@
-"""Join operators: star enrichment, outer link chains, bridge expansion, salted joins.
+"""Join operators: star enrichment, outer link chains, bridge expansion.
 
 All joins are expressed with column conditions (never ``on='name'``), so both key
 columns survive and NULL keys match nothing. Spark picks the physical join; with
@@ -12,26 +12,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Side:
-    """One table attached to a root: ``root[root_col] == side[side_col]``.
-
-    ``right_hot`` optionally lists keys (column ``__hot``) under which the side holds
-    very many rows; see :func:`left_join_hot_right`."""
+    """One table attached to a root: ``root[root_col] == side[side_col]``."""
 
     df: DataFrame
     root_col: str
     side_col: str
-    right_hot: DataFrame | None = None
+
+
+def key_slice(key: Column) -> Column:
+    """A second join key, a hash of the first.
+
+    Adaptive execution splits a skewed join partition only where both inputs were shuffled for
+    that join. An input that lies partitioned by the key already (an aggregate, an earlier join) is
+    shuffled anew once the join also compares this value."""
+    return F.pmod(F.xxhash64(key), F.lit(1024))
 
 
 def left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Keep every left row, once per matching right row (NULL padded if none)."""
-    return left.join(right, left[left_col] == right[right_col], "left")
+    """Keep every left row, once per matching right row (NULL padded if none). A hot or NULL key is split."""
+    a, b = left[left_col], right[right_col]
+    return left.join(right, (a == b) & (key_slice(a) == key_slice(b)), "left")
 
 
 def enrich(root: DataFrame, sides: Sequence[Side]) -> DataFrame:
@@ -43,30 +49,18 @@ def enrich(root: DataFrame, sides: Sequence[Side]) -> DataFrame:
     return out
 
 
-def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[str] | None = None,
-                     salted: dict[int, "SaltSpec"] | None = None) -> DataFrame:
+def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[str] | None = None) -> DataFrame:
     """Full outer join chain ``root FULL s1 ... FULL sn`` where every condition uses
     a column of ``root``.
 
     Because each condition reads a root column, an unmatched side row carries NULL
     root columns and can never match a later side. The chain is therefore the union
-    of four kinds of rows, which this operator builds without any full outer join:
-
-    * the root left-joined to every side (one row per combination of matches);
-    * for each side, its rows whose key no root row carries (left anti join),
-      NULL padded everywhere else.
-
+    of the root left-joined to every side (one row per combination of matches) and,
+    for each side, its rows whose key no root row carries, NULL padded everywhere else.
     Left and anti joins let adaptive execution split a hot key's partition, which a
-    full outer join cannot. ``salted`` maps a side's position to an explicit salt
-    for a side whose key may be hot on the root side (counted on the root table
-    itself, the cheap, narrow input, and salted only when some key is hot); a side's
-    ``right_hot`` keys join through an inner join (see :func:`left_join_hot_right`).
+    full outer join cannot.
     """
-    linked = root
-    for i, s in enumerate(sides):
-        spec = (salted or {}).get(i)
-        hot = None if spec is None else resolve_hot_keys(root, s.root_col, spec)
-        linked = left_join_hot_right(linked, s.df, s.root_col, s.side_col, s.right_hot, spec, hot)
+    linked = enrich(root, sides)
     parts = [linked]
     for s in sides:
         keys = root.select(F.col(s.root_col).alias("__k")).where(F.col("__k").isNotNull())
@@ -77,111 +71,15 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
     return out.select(*(columns or linked.columns))
 
 
-@dataclass(frozen=True)
-class SaltSpec:
-    """How to find and spread hot keys of a join.
-
-    A key is hot when the counted side holds more than ``rows_per_bucket`` rows for
-    it. A salted key is spread over ``ceil(rows / rows_per_bucket)`` tasks, at most
-    ``max_buckets``, so the split grows with the key. At most ``max_hot_keys`` of the
-    heaviest keys are listed, which bounds the broadcast list of hot keys; lighter
-    keys are left to adaptive skew handling.
-    """
-
-    rows_per_bucket: int = 200_000
-    max_buckets: int = 4096
-    max_hot_keys: int = 1000
-
-
-def hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame:
-    """``__hot, __buckets``: the heaviest keys of ``df[key]`` with more than
-    ``spec.rows_per_bucket`` rows (at most ``spec.max_hot_keys``) and the number of
-    tasks each is spread over. Counting is a partial aggregate; the top-k is a
-    bounded ``TakeOrderedAndProject``, so the result is safe to broadcast."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__hot"))
-              .count().where(F.col("count") > spec.rows_per_bucket))
-    top = counts.orderBy(F.col("count").desc(), F.col("__hot")).limit(spec.max_hot_keys)
-    buckets = F.least(F.lit(spec.max_buckets), F.ceil(F.col("count") / F.lit(spec.rows_per_bucket))).cast("int")
-    return top.select("__hot", buckets.alias("__buckets"))
-
-
-def resolve_hot_keys(df: DataFrame, key: str, spec: SaltSpec) -> DataFrame | None:
-    """Run :func:`hot_keys` now and return its (at most ``spec.max_hot_keys``) rows as a
-    small DataFrame, or ``None`` when no key is hot, so a join without skew keeps its
-    plain plan and pays nothing for salting."""
-    found = hot_keys(df, key, spec)
-    rows = found.collect()
-    return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
-
-
-def salted_left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                     spec: SaltSpec, hot: DataFrame | None = None) -> DataFrame:
-    """Left join that spreads each hot key over several tasks.
-
-    Left rows of a hot key get a salt in ``[0, buckets)`` from a hash of the whole row
-    (deterministic, so a retried task sends every row to the same place); right rows
-    of a hot key are copied once per salt value. Cold keys keep salt 0. The result
-    equals ``left_join(left, right, left_col, right_col)``. ``hot`` (from
-    :func:`hot_keys`) may be computed from a narrower table with the same key
-    distribution; by default it is counted on ``left``.
-    """
-    hot = hot_keys(left, left_col, spec) if hot is None else hot
-    hot = F.broadcast(hot)
-    lcols = left.columns
-    l2 = (left.join(hot, left[left_col] == hot["__hot"], "left")
-          .withColumn("__salt", F.when(F.col("__buckets").isNotNull(),
-                                       F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.col("__buckets")))
-                      .otherwise(F.lit(0)))
-          .drop("__hot", "__buckets"))
-    hot_r = hot.withColumnRenamed("__hot", "__hot_r").withColumnRenamed("__buckets", "__buckets_r")
-    r2 = (right.join(hot_r, right[right_col] == hot_r["__hot_r"], "left")
-          .withColumn("__salt_r", F.explode(F.when(F.col("__buckets_r").isNotNull(),
-                                                   F.sequence(F.lit(0), F.col("__buckets_r") - 1))
-                                            .otherwise(F.array(F.lit(0)))))
-          .drop("__hot_r", "__buckets_r"))
-    joined = l2.join(r2, (l2[left_col] == r2[right_col]) & (l2["__salt"] == r2["__salt_r"]), "left")
-    return joined.drop("__salt", "__salt_r")
-
-
-def left_join_hot_right(left: DataFrame, right: DataFrame, left_col: str, right_col: str,
-                        right_hot: DataFrame | None, salt: SaltSpec | None = None,
-                        left_hot: DataFrame | None = None) -> DataFrame:
-    """Left join that stays parallel when a key carries very many rows on either side.
-
-    ``right_hot`` lists keys with many right rows (from :func:`resolve_hot_keys`, so at
-    most ``max_hot_keys`` of them, broadcast as a map-side filter). Those keys
-    certainly have matches, so their rows take an inner join, whose skewed partitions
-    adaptive execution splits on either side; every other key takes the left join,
-    salted on ``left_hot`` keys when given. Without hot keys this is a plain left
-    join. The result equals ``left_join(left, right, left_col, right_col)``.
-    """
-    def cold_join(lc: DataFrame, rc: DataFrame) -> DataFrame:
-        if left_hot is not None and salt is not None:
-            return salted_left_join(lc, rc, left_col, right_col, salt, left_hot)
-        return left_join(lc, rc, left_col, right_col)
-
-    if right_hot is None:
-        return cold_join(left, right)
-    h = F.broadcast(right_hot.select(F.col("__hot").alias("__rh")))
-    lh = left.join(h, left[left_col] == h["__rh"], "left_semi")
-    lc = left.join(h, left[left_col] == h["__rh"], "left_anti")
-    rh = right.join(h, right[right_col] == h["__rh"], "left_semi")
-    rc = right.join(h, right[right_col] == h["__rh"], "left_anti")
-    hot_rows = lh.join(rh, lh[left_col] == rh[right_col], "inner")
-    return hot_rows.unionByName(cold_join(lc, rc)).select(*left.columns, *right.columns)
-
-
 def bridge_expand(entity: DataFrame, bridge: DataFrame, values: DataFrame, entity_col: str,
-                  bridge_entity_col: str, bridge_value_col: str, value_col: str,
-                  right_hot: DataFrame | None = None) -> DataFrame:
+                  bridge_entity_col: str, bridge_value_col: str, value_col: str) -> DataFrame:
     """``entity LEFT JOIN bridge LEFT JOIN values``: one row per bridge row of the
     entity (repeats kept), NULL value columns for a dangling bridge row, and one
     NULL-padded row for an entity with no bridge rows.
 
     Evaluated as ``entity LEFT JOIN (bridge LEFT JOIN values)`` (equal, because the
     second condition rejects a NULL-padded bridge), so the result stays partitioned
-    by the entity key for further joins on it. ``right_hot`` lists entities with very
-    many bridge rows (see :func:`left_join_hot_right`).
+    by the entity key for further joins on it.
     """
     rows = left_join(bridge, values, bridge_value_col, value_col)
-    return left_join_hot_right(entity, rows, entity_col, bridge_entity_col, right_hot)
+    return left_join(entity, rows, entity_col, bridge_entity_col)

@@ -1,70 +1,36 @@
-"""Previous-row lookups in a global order without sorting a whole group in one task.
+"""Previous-row lookups in the order of a group, without sorting a whole group in one task.
 
-A window ``lag`` sorts every group in a single task; a group holding a third of all
-rows would then run on one core. Here the rows are range-partitioned on
-(group, order) instead, so the shuffle's sampled bounds cut a hot group into many
-partitions, each sorted by its own task. Each partition finds previous rows within
-itself; the first row of a partition takes the last row of the nearest non-empty
-partition before it, from a table with one row per partition.
+A window ``lag`` sorts every group in a single task; a group holding a third of all rows would
+then run on one core. Here a group is cut into slices that follow each other in its order, such
+as months. Rows find their predecessor inside the slice; the first row of a slice takes the last
+row of the slice before it, from a table with one row per group and slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
-                   partitions: int | None = None) -> DataFrame:
+                   slice_by: Column) -> DataFrame:
     """Add ``out`` (``value`` of the previous row of the same group in ``order``,
     ascending with NULLs first) and ``out + '_exists'`` (whether there is a previous
-    row). ``order`` must be a total order within each group."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group, *order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("__pid", F.spark_partition_id()))
-    schema = T.StructType([*ranged.schema.fields,
-                           T.StructField("__prev", df.schema[value].dataType),
-                           T.StructField("__has", T.BooleanType()), T.StructField("__first", T.BooleanType()),
-                           T.StructField("__last", T.BooleanType())])
-    group_cols = list(group)
-
-    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        same = pd.Series(True, index=part.index)
-        for g in group_cols:
-            prev_g = part[g].shift(1)
-            same &= (part[g] == prev_g) | (part[g].isna() & prev_g.isna())
-        position = pd.Series(range(len(part)), index=part.index)
-        has = same & (position > 0)
-        part["__prev"] = part[value].shift(1).where(has, None)
-        part["__has"] = has
-        part["__first"] = position == 0
-        part["__last"] = position == len(part) - 1
-        yield part
-
-    rows = ranged.mapInPandas(within, schema)
-    ends = rows.where("__last").select(
-        F.col("__pid").alias("__end_pid"), *[F.col(g).alias(f"__end_{g}") for g in group_cols],
-        F.col(value).alias("__end_value"))
-    # one row per non-empty partition: its last row, keyed by the next non-empty partition
-    before = ends.select(F.lead("__end_pid").over(Window.orderBy("__end_pid")).alias("__pid_next"),
-                         *[F.col(f"__end_{g}") for g in group_cols], "__end_value")
-    firsts = rows.where("__first")
-    cond = firsts["__pid"] == before["__pid_next"]
-    for g in group_cols:
-        cond = cond & firsts[g].eqNullSafe(before[f"__end_{g}"])
-    fixed = (firsts.join(F.broadcast(before), cond, "left")
-             .withColumn("__prev", F.col("__end_value"))
-             .withColumn("__has", F.col("__pid_next").isNotNull())
-             .select(*rows.columns))
-    result = rows.where(~F.col("__first")).unionByName(fixed)
-    return result.select(*df.columns, F.col("__prev").alias(out), F.col("__has").alias(f"{out}_exists"))
+    row). ``order`` must be a total order within each group, and ``slice_by`` may never
+    fall along it (NULL counts as lowest)."""
+    sliced = df.withColumn("__slice", slice_by)
+    within = Window.partitionBy(*group, "__slice").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    rows = sliced.withColumn("__before", F.lag(F.struct(F.col(value).alias("value"))).over(within))
+    last = sliced.groupBy(*group, "__slice").agg(
+        F.max_by(F.struct(F.col(value).alias("value")), F.struct(*order)).alias("__last"))
+    slices = Window.partitionBy(*[f"__{g}" for g in group]).orderBy(F.col("__of").asc_nulls_first())
+    earlier = last.select(*[F.col(g).alias(f"__{g}") for g in group], F.col("__slice").alias("__of"), "__last").withColumn(
+        "__earlier", F.lag("__last").over(slices)).drop("__last")
+    same = F.col("__slice").eqNullSafe(F.col("__of"))
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"__{g}"))
+    before = F.coalesce("__before", "__earlier")
+    return rows.join(earlier, same, "left").select(
+        *df.columns, before["value"].alias(out), before.isNotNull().alias(f"{out}_exists"))

@@ -1,4 +1,4 @@
-"""Top-k rows per group that stays parallel when one group holds most rows."""
+"""Top-k rows per group."""
 
 from __future__ import annotations
 
@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank", salt_buckets: int = 256) -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order), as ``rank_col``.
 
-    Two phases: rows are first ranked inside (group, salt) slices, where the salt is
-    a hash of the whole row, and only each slice's top k survive; the final ranking
-    then sees at most ``k * salt_buckets`` rows per group. A hot group is thus sorted
-    by many tasks instead of one, and the result equals a single window ranking.
+    Spark applies the limit in every task before the shuffle, so a hot group sends at most
+    ``k`` rows per task to the one that ranks it.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    salted = df.withColumn("__salt", salt)
-    w1 = Window.partitionBy(*group, "__salt").orderBy(*order)
-    first = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= k).drop("__r", "__salt")
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return first.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= k)

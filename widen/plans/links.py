@@ -1,13 +1,9 @@
 """Link datasets: mouse-to-human links joined to gene profiles, annotations and
 mapping filters, plus the flat (un-rolled) gene views.
 
-The hot human gene (one gene may be the target of a large share of all links) is
-handled by salting the link side of joins on the human key whose right side fans
-out (human profile rows); other joins on that key rely on adaptive skew splitting
-of the link side. Keys that carry very many rows on the right side of a left join
-(annotation rows per link, calls, constraint or mapping rows per gene) are found
-first with a one-column count and routed through a splittable inner join. When no
-key is hot, every join keeps its plain plan.
+One human gene may be the target of a large share of all links, and some links name no
+gene. Every join shuffles both inputs on its key, so adaptive execution can split such keys
+(see :func:`~widen.operators.joins.left_join`), whatever their size.
 """
 
 from __future__ import annotations
@@ -16,51 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import display
-from widen.operators.joins import (SaltSpec, Side, bridge_expand, enrich, left_join, left_join_hot_right,
-                                   outer_link_chain, resolve_hot_keys)
+from widen.operators.joins import Side, bridge_expand, enrich, left_join, outer_link_chain
 from widen.plans.profiles import human_gene_profile, mouse_gene_profile
-from widen.session import checkpoint_dir
 from widen.sources.tables import Sources
 
-HUMAN_SALT = SaltSpec()
-
 
 def ortholog_mouse_profile(src: Sources) -> DataFrame:
     """Every link with its mouse gene's profile rows (NULL padded when none)."""
-    return left_join_hot_right(src.pre("ortholog"), mouse_gene_profile(src), "o_mouse_gene_id", "mg_id",
-                               src.hot("combined_adult_viability", "mouse_gene_id"))
+    return left_join(src.pre("ortholog"), mouse_gene_profile(src), "o_mouse_gene_id", "mg_id")
 
 
-def ortholog_human_profile(src: Sources, salt: SaltSpec = HUMAN_SALT) -> DataFrame:
-    """Every link with its human gene's profile rows (NULL padded when none). Genes
-    that are hot among the links are salted; genes with very many constraint rows
-    take a splittable inner join."""
+def ortholog_human_profile(src: Sources) -> DataFrame:
+    """Every link with its human gene's profile rows (NULL padded when none)."""
     o = src.pre("ortholog")
-    return left_join_hot_right(o, human_gene_profile(src), "o_human_gene_id", "hg_id",
-                               src.hot("gnomad_plof", "human_gene_id"), salt,
-                               resolve_hot_keys(o, "o_human_gene_id", salt))
+    return left_join(o, human_gene_profile(src), "o_human_gene_id", "hg_id")
 
 
 def mouse_gene_mapping(src: Sources) -> DataFrame:
     """Mouse genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join_hot_right(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id",
-                               src.hot("mouse_mapping_filter", "mouse_gene_id"))
+    return left_join(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id")
 
 
 def human_gene_mapping(src: Sources) -> DataFrame:
     """Human genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join_hot_right(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id",
-                               src.hot("human_mapping_filter", "human_gene_id"))
+    return left_join(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id")
 
 
 def ortholog_mouse_mapping(src: Sources) -> DataFrame:
-    return left_join_hot_right(src.pre("ortholog"), mouse_gene_mapping(src), "o_mouse_gene_id", "mg_id",
-                               src.hot("mouse_mapping_filter", "mouse_gene_id"))
+    return left_join(src.pre("ortholog"), mouse_gene_mapping(src), "o_mouse_gene_id", "mg_id")
 
 
 def ortholog_human_mapping(src: Sources) -> DataFrame:
-    return left_join_hot_right(src.pre("ortholog"), human_gene_mapping(src), "o_human_gene_id", "hg_id",
-                               src.hot("human_mapping_filter", "human_gene_id"))
+    return left_join(src.pre("ortholog"), human_gene_mapping(src), "o_human_gene_id", "hg_id")
 
 
 def ortholog_mapping(src: Sources, mouse_filter_key: str = "mmf_id", human_filter_key: str = "hmf_id") -> DataFrame:
@@ -88,34 +71,27 @@ def ortholog_mapping_by_gene_key(src: Sources) -> DataFrame:
     o = src.pre("ortholog")
     mouse = mouse_gene_mapping(src)
     human = human_gene_mapping(src)
-    out = left_join_hot_right(o, mouse, "o_mouse_gene_id", "mg_id", src.hot("mouse_mapping_filter", "mouse_gene_id"))
-    out = left_join_hot_right(out, human, "o_human_gene_id", "hg_id", src.hot("human_mapping_filter", "human_gene_id"))
+    out = left_join(o, mouse, "o_mouse_gene_id", "mg_id")
+    out = left_join(out, human, "o_human_gene_id", "hg_id")
     return out.select(*o.columns, *human.columns, *mouse.columns)
 
 
-def wide_gene_links(src: Sources, salt: SaltSpec = HUMAN_SALT, materialize: bool = False) -> DataFrame:
+def wide_gene_links(src: Sources) -> DataFrame:
     """The wide link dataset: links, link annotations (fusil), mouse profiles and human
     profiles in a full outer chain around the link table, keeping orphans of every
     input. Built as left joins plus one anti join per side (see
     :func:`~widen.operators.joins.outer_link_chain`).
 
     Each profile feeds two branches (matched rows and orphans); adaptive execution
-    reuses their shuffle outputs (the gene, call-aggregate and synonym-set exchanges
-    appear once and are read by both branches). ``materialize`` instead checkpoints
-    the finished profiles to the session's checkpoint folder, for plans where the
-    post-shuffle work of a profile is itself expensive."""
+    reuses their shuffle outputs."""
     o = src.pre("ortholog")
     f = src.pre("fusil")
     mp = mouse_gene_profile(src)
     hp = human_gene_profile(src)
-    if materialize:
-        checkpoint_dir(src.spark)
-        mp, hp = mp.checkpoint(), hp.checkpoint()
     cols = o.columns + f.columns + mp.columns + hp.columns
-    return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id", src.hot("fusil", "ortholog_id")),
-                                Side(mp, "o_mouse_gene_id", "mg_id", src.hot("combined_adult_viability", "mouse_gene_id")),
-                                Side(hp, "o_human_gene_id", "hg_id", src.hot("gnomad_plof", "human_gene_id"))],
-                            columns=cols, salted={2: salt})
+    return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id"),
+                                Side(mp, "o_mouse_gene_id", "mg_id"),
+                                Side(hp, "o_human_gene_id", "hg_id")], columns=cols)
 
 
 def wide_gene_links_group_counts(src: Sources) -> DataFrame:
@@ -174,8 +150,8 @@ def flat_human_gene_view(src: Sources) -> DataFrame:
     gnp = src.pre("gnomad_plof")
     hgs = src.pre("human_gene_synonym")
     genes = bridge_expand(hg, src.pre("human_gene_synonym_relation"), hgs, "hg_id", "hgsr_human_gene_id",
-                          "hgsr_human_gene_synonym_id", "hgs_id", src.hot("human_gene_synonym_relation", "human_gene_id"))
-    out = left_join_hot_right(genes, gnp, "hg_id", "gnp_human_gene_id", src.hot("gnomad_plof", "human_gene_id"))
+                          "hgsr_human_gene_synonym_id", "hgs_id")
+    out = left_join(genes, gnp, "hg_id", "gnp_human_gene_id")
     return out.select(*gnp.columns, *hg.columns, *hgs.columns)
 
 
@@ -187,10 +163,9 @@ def flat_mouse_gene_view(src: Sources) -> DataFrame:
     f = src.pre("fusil")
     mgs = src.pre("mouse_gene_synonym")
     genes = bridge_expand(mg, src.pre("mouse_gene_synonym_relation"), mgs, "mg_id", "mgsr_mouse_gene_id",
-                          "mgsr_mouse_gene_synonym_id", "mgs_id", src.hot("mouse_gene_synonym_relation", "mouse_gene_id"))
-    out = left_join_hot_right(genes, cav, "mg_id", "cav_mouse_gene_id",
-                              src.hot("combined_adult_viability", "mouse_gene_id"))
-    out = left_join_hot_right(out, f, "mg_id", "f_mouse_gene_id", src.hot("fusil", "mouse_gene_id"))
+                          "mgsr_mouse_gene_synonym_id", "mgs_id")
+    out = left_join(genes, cav, "mg_id", "cav_mouse_gene_id")
+    out = left_join(out, f, "mg_id", "f_mouse_gene_id")
     return out.select(*mg.columns, *f.columns, *mgs.columns, *cav.columns)
 
 
@@ -198,8 +173,7 @@ def mouse_synonym_expansion(src: Sources) -> DataFrame:
     """Each mouse gene once per bridge row (repeats kept) with its synonym, if any."""
     mg = src.pre("mouse_gene").select("mg_id", "mg_symbol")
     out = bridge_expand(mg, src.pre("mouse_gene_synonym_relation"), src.pre("mouse_gene_synonym"), "mg_id",
-                        "mgsr_mouse_gene_id", "mgsr_mouse_gene_synonym_id", "mgs_id",
-                        src.hot("mouse_gene_synonym_relation", "mouse_gene_id"))
+                        "mgsr_mouse_gene_id", "mgsr_mouse_gene_synonym_id", "mgs_id")
     return out.select("mg_id", "mg_symbol", "mgsr_mouse_gene_synonym_id", "mgs_id", "mgs_synonym")
 
 

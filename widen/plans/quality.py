@@ -126,7 +126,7 @@ def constraint_bound_violations(src: Sources) -> DataFrame:
 def support_count_mismatch(src: Sources) -> DataFrame:
     """Links whose support_count differs from the number of distinct listed sources."""
     o = src.raw("ortholog")
-    listed = F.coalesce(F.size(list_items("support")).cast("bigint"), F.lit(0).cast("bigint"))
+    listed = F.coalesce(F.array_size(list_items("support")).cast("bigint"), F.lit(0).cast("bigint"))
     out = o.select(F.col("id").alias("o_id"), "support_count", "support", listed.alias("listed_sources"))
     bad = (F.col("support").isNull() & F.col("support_count").isNotNull()) | (
         F.col("support").isNotNull() & ~F.col("support_count").eqNullSafe(F.col("listed_sources")))

@@ -110,13 +110,13 @@ def viability_call_changes(src: Sources) -> DataFrame:
     from a NULL category is.
 
     The previous call comes from :func:`~widen.operators.ordered.previous_value`, which
-    range-partitions the calls so an allele with very many calls is ordered by many
+    orders the calls month by month, so an allele with very many calls is ordered by many
     tasks rather than one."""
     cav = src.raw("combined_adult_viability").where(F.col("allele_accession_id").isNotNull())
     calls = cav.select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
                        norm_term("category").alias("new_category"))
     with_prev = previous_value(calls, ["mouse_gene_id", "allele_accession_id"], ["updated_at", "id"],
-                               "new_category", "previous_category")
+                               "new_category", "previous_category", F.date_trunc("month", "updated_at"))
     changed = F.col("previous_category_exists") & ~F.col("new_category").eqNullSafe(F.col("previous_category"))
     return with_prev.where(changed).select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
                                            "previous_category", "new_category")

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from widen.operators.columns import check_unique, prefix
-from widen.operators.joins import SaltSpec, resolve_hot_keys
 from widen.sources.catalog import SPLIT_COLUMNS, TABLE_PREFIXES
 
 
@@ -37,13 +36,11 @@ class Sources:
     DataFrame objects lets Spark reuse exchanges for a table read twice in one plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str, skew: SaltSpec | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.skew = skew or SaltSpec()
         self._raw: dict[str, DataFrame] = {}
         self._pre: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], DataFrame | None] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
@@ -55,22 +52,14 @@ class Sources:
             self._pre[table] = prefix(self.raw(table), TABLE_PREFIXES[table])
         return self._pre[table]
 
-    def hot(self, table: str, column: str) -> DataFrame | None:
-        """Keys of ``table.column`` holding more than ``skew.rows_per_bucket`` rows (at
-        most ``skew.max_hot_keys``, heaviest first), as a small ``__hot, __buckets``
-        frame, or ``None``. Counted once per source with a one-column aggregate."""
-        if (table, column) not in self._hot:
-            self._hot[(table, column)] = resolve_hot_keys(self.raw(table), column, self.skew)
-        return self._hot[(table, column)]
-
 
 class JdbcSources(Sources):
     """The same interface over a relational database: each table is read with a
     ranged, parallel JDBC scan split on its catalogue split column (bounds read from
     the table), so every plan and build runs unchanged on database sources."""
 
-    def __init__(self, spark: SparkSession, conn, num_partitions: int = 8, skew: SaltSpec | None = None):
-        super().__init__(spark, conn.url, skew)
+    def __init__(self, spark: SparkSession, conn, num_partitions: int = 8):
+        super().__init__(spark, conn.url)
         self.conn = conn
         self.num_partitions = num_partitions
 
