@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from widen.llm.byte_trie import END, ByteTrie, count_contexts
 from widen.llm.staging import stored
 
+#: Texts whose words are held together while they are scored.
+_ROWS_AT_ONCE = 2000
 SCORED = ("row long, id long, learnt boolean, n_tokens long, n_known long, log_counts double, score double, "
           "rare array<struct<word:binary,n:long>>")
 
@@ -81,7 +83,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, trie = words_sent.value, trie_sent.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE)):
             place: dict[bytes, int] = {END: 0}
             texts = [np.fromiter((place.setdefault(w, len(place)) for w in [*(text or b"").lower().split(), END]), np.int64)
                      for text in batch.column(2).to_pylist()]
