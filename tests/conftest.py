@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from widen.session import build_session
-from widen.sources.catalog import TABLE_PREFIXES
+from widen.sources.catalog import OPTIONAL_PREFIXES, TABLE_PREFIXES
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def as_bag(rows) -> Counter:
 def duck_views(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLE_PREFIXES:
+    for t in (*TABLE_PREFIXES, *OPTIONAL_PREFIXES, "human_annotation"):
         path = f"{root}/{t}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

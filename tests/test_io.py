@@ -179,7 +179,7 @@ def test_quarantine_partitions_calls(spark, data_dir, tmp_path):
 
 def test_merge_equals_full_rebuild(spark, data_dir, tmp_path):
     src = Sources(spark, f"{data_dir}/odd")
-    merged = viability.merge_viability_updates(src, str(tmp_path / "m"), buckets=8)
+    merged = viability.merge_viability_updates(src, str(tmp_path / "m"))
     assert as_bag(merged.collect()) == as_bag(profiles.mouse_gene_profile(src).collect())
 
 
@@ -209,10 +209,10 @@ def test_repeated_merges_equal_full_rebuild(spark, data_dir, tmp_path):
     t1, t2 = "2019-01-01 00:00:00", "2022-01-01 00:00:00"
     first = cav.where((F.col("updated_at") < F.lit(viability.utc_instant(t1))) | F.col("updated_at").isNull())
     so_far = cav.where((F.col("updated_at") < F.lit(viability.utc_instant(t2))) | F.col("updated_at").isNull())
-    viability.store_profile_table(src, table, first, buckets=8)
-    viability.merge_calls(src, table, so_far.subtract(first), so_far, buckets=8)
-    viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
-    merged = viability.merge_calls(src, table, cav.subtract(so_far), cav, buckets=8)
+    viability.store_profile_table(src, table, first)
+    viability.merge_calls(src, table, so_far.subtract(first), so_far)
+    viability.merge_calls(src, table, cav.subtract(so_far), cav)
+    merged = viability.merge_calls(src, table, cav.subtract(so_far), cav)
     assert as_bag(merged.collect()) == as_bag(profiles.mouse_gene_profile(src).collect())
 
 

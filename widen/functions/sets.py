@@ -31,18 +31,26 @@ def norm_text(col: str | Column) -> Column:
     return F.lower(F.trim(c))
 
 
-# The white-space characters removed from both ends of a term: space, tab, line feed,
-# vertical tab, form feed, carriage return.
-WHITE_SPACE = " \t\n\x0b\f\r"
+# The Unicode white-space characters, removed from both ends of a term.
+WHITE_SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
-def norm_term(col: str | Column) -> Column:
-    """Leading/trailing white space removed, Unicode lower case; empty becomes NULL."""
+def norm_term(col: str | Column, drop_empty: bool = True) -> Column:
+    """Leading/trailing white space removed, Unicode lower case; empty becomes NULL if ``drop_empty``."""
     c = F.col(col) if isinstance(col, str) else col
     t = F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
+    if not drop_empty:
+        return t
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
+def utc_month(col: str | Column) -> Column:
+    """The first instant of a timestamp's UTC calendar month, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(col) if isinstance(col, str) else col) / 86_400_000_000).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, "month")).cast("long") * 86_400)
+
+
 def list_items(col: str | Column, sep: str = ",") -> Column:
     """Comma-separated list -> array of trimmed, lower-case, non-empty, distinct items."""
     c = F.col(col) if isinstance(col, str) else col

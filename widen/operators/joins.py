@@ -49,7 +49,14 @@ def enrich(root: DataFrame, sides: Sequence[Side]) -> DataFrame:
     return out
 
 
-def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[str] | None = None) -> DataFrame:
+def unmatched(rows: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` no row of ``others`` carries as ``other_key`` (a NULL key never matches)."""
+    keys = others.select(F.col(other_key).alias("__k")).where(F.col("__k").isNotNull())
+    return rows.join(keys, rows[key] == keys["__k"], "left_anti")
+
+
+def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[str] | None = None,
+                     orphans: Sequence[DataFrame] | None = None) -> DataFrame:
     """Full outer join chain ``root FULL s1 ... FULL sn`` where every condition uses
     a column of ``root``.
 
@@ -58,16 +65,15 @@ def outer_link_chain(root: DataFrame, sides: Sequence[Side], columns: Sequence[s
     of the root left-joined to every side (one row per combination of matches) and,
     for each side, its rows whose key no root row carries, NULL padded everywhere else.
     Left and anti joins let adaptive execution split a hot key's partition, which a
-    full outer join cannot.
+    full outer join cannot. Where a side is costly to build, pass ``orphans``: the unmatched
+    rows of each side, built from its unmatched keys alone.
     """
     linked = enrich(root, sides)
-    parts = [linked]
-    for s in sides:
-        keys = root.select(F.col(s.root_col).alias("__k")).where(F.col("__k").isNotNull())
-        parts.append(s.df.join(keys, s.df[s.side_col] == keys["__k"], "left_anti"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    if orphans is None:
+        orphans = [unmatched(s.df, s.side_col, root, s.root_col) for s in sides]
+    out = linked
+    for rows in orphans:
+        out = out.unionByName(rows, allowMissingColumns=True)
     return out.select(*(columns or linked.columns))
 
 

@@ -8,12 +8,14 @@ gene. Every join shuffles both inputs on its key, so adaptive execution can spli
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import display
-from widen.operators.joins import Side, bridge_expand, enrich, left_join, outer_link_chain
-from widen.plans.profiles import human_gene_profile, mouse_gene_profile
+from widen.operators.joins import Side, bridge_expand, enrich, left_join, outer_link_chain, unmatched
+from widen.plans.profiles import human_annotations, human_gene_profile, mouse_gene_profile
 from widen.sources.tables import Sources
 
 
@@ -76,22 +78,26 @@ def ortholog_mapping_by_gene_key(src: Sources) -> DataFrame:
     return out.select(*o.columns, *human.columns, *mouse.columns)
 
 
-def wide_gene_links(src: Sources) -> DataFrame:
+def wide_gene_links(src: Sources, annotations: Sequence[Side] = ()) -> DataFrame:
     """The wide link dataset: links, link annotations (fusil), mouse profiles and human
     profiles in a full outer chain around the link table, keeping orphans of every
     input. Built as left joins plus one anti join per side (see
     :func:`~widen.operators.joins.outer_link_chain`).
 
-    Each profile feeds two branches (matched rows and orphans); adaptive execution
-    reuses their shuffle outputs."""
+    Genes without links are found by id, and orphan profiles are built for them alone.
+    ``annotations`` are passed on to the human profile."""
     o = src.pre("ortholog")
     f = src.pre("fusil")
     mp = mouse_gene_profile(src)
-    hp = human_gene_profile(src)
+    hp = human_gene_profile(src, annotations=annotations)
     cols = o.columns + f.columns + mp.columns + hp.columns
+    mouse = unmatched(src.pre("mouse_gene"), "mg_id", o, "o_mouse_gene_id")
+    human = unmatched(src.pre("human_gene"), "hg_id", o, "o_human_gene_id")
+    orphans = [unmatched(f, "f_ortholog_id", o, "o_id"), mouse_gene_profile(src, genes=mouse),
+               human_gene_profile(src, genes=human, annotations=annotations)]
     return outer_link_chain(o, [Side(f, "o_id", "f_ortholog_id"),
                                 Side(mp, "o_mouse_gene_id", "mg_id"),
-                                Side(hp, "o_human_gene_id", "hg_id")], columns=cols)
+                                Side(hp, "o_human_gene_id", "hg_id")], columns=cols, orphans=orphans)
 
 
 def wide_gene_links_group_counts(src: Sources) -> DataFrame:
@@ -169,6 +175,23 @@ def flat_mouse_gene_view(src: Sources) -> DataFrame:
     return out.select(*mg.columns, *f.columns, *mgs.columns, *cav.columns)
 
 
+def flat_annotated_human_view(src: Sources) -> DataFrame:
+    """The flat human view with four more annotation sources. Drug-target (``idg_``) rows are matched
+    by their own id, as the published view has always been built; the others by gene key."""
+    flat = flat_human_gene_view(src)
+    age, clin, hgnc = sides = human_annotations(src, "achilles_gene_effect", "clingen", "hgnc_gene")
+    idg = src.annotation("idg")
+    out = enrich(flat, [*sides, Side(idg, "hg_id", "idg_id")])
+    gnp = src.pre("gnomad_plof").columns
+    return out.select(*age.df.columns, *clin.df.columns, *gnp, *hgnc.df.columns,
+                      *[c for c in flat.columns if c not in gnp], *idg.columns)
+
+
+def flat_mouse_viability_view(src: Sources) -> DataFrame:
+    """The flat mouse view, expanded by embryo viability rows as well."""
+    return left_join(flat_mouse_gene_view(src), src.pre("embryo_viability"), "mg_id", "iev_mouse_gene_id")
+
+
 def mouse_synonym_expansion(src: Sources) -> DataFrame:
     """Each mouse gene once per bridge row (repeats kept) with its synonym, if any."""
     mg = src.pre("mouse_gene").select("mg_id", "mg_symbol")
@@ -260,6 +283,14 @@ def flat_mouse_gene_view_query(spark: SparkSession, root: str) -> DataFrame:
     return flat_mouse_gene_view(Sources(spark, root))
 
 
+def flat_annotated_human_view_query(spark: SparkSession, root: str) -> DataFrame:
+    return flat_annotated_human_view(Sources(spark, root))
+
+
+def flat_mouse_viability_view_query(spark: SparkSession, root: str) -> DataFrame:
+    return flat_mouse_viability_view(Sources(spark, root))
+
+
 def mouse_synonym_expansion_query(spark: SparkSession, root: str) -> DataFrame:
     return mouse_synonym_expansion(Sources(spark, root))
 

@@ -7,14 +7,18 @@ under ``root``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, sorted_set
-from widen.operators.joins import left_join
+from widen.operators.joins import Side, enrich, left_join
 from widen.operators.rollup import attach_set, bridge_sets, dedupe
+from widen.sources.catalog import HUMAN_ANNOTATIONS
 from widen.sources.tables import Sources
 
+
 def mouse_synonym_set_table(src: Sources) -> DataFrame:
     """``mg_id, mgs_synonyms`` for every gene id reached by a bridge row (may include
     ids of genes that do not exist; attaching to the gene table drops those)."""
@@ -90,15 +94,34 @@ def mouse_gene_profile(src: Sources, cav: DataFrame | None = None, genes: DataFr
                       empty_if_null("cav_category").alias("cav_category"))
 
 
-def human_gene_profile(src: Sources) -> DataFrame:
+def human_gene_profile(src: Sources, genes: DataFrame | None = None, annotations: Sequence[Side] = ()) -> DataFrame:
     """Every human gene once per constraint (gnomad_plof) row, with its synonym set.
-    Not de-duplicated; constraint rows of unknown genes are dropped."""
-    hg = src.pre("human_gene")
+    Not de-duplicated; constraint rows of unknown genes are dropped.
+
+    ``genes`` defaults to the whole table. Each of ``annotations`` adds its columns at the end
+    and multiplies the rows: a gene with 2 and 3 rows in two of them gives 6."""
+    hg = src.pre("human_gene") if genes is None else genes
     gnp = src.pre("gnomad_plof")
     rows = left_join(hg, gnp, "hg_id", "gnp_human_gene_id")
     syn = human_synonym_set_table(src).withColumnRenamed("hg_id", "__sg")
-    out = left_join(rows, syn, "hg_id", "__sg")
-    return out.select(*gnp.columns, *hg.columns, empty_if_null("hgs_synonyms").alias("hgs_synonyms"))
+    out = enrich(left_join(rows, syn, "hg_id", "__sg"), annotations)
+    return out.select(*gnp.columns, *hg.columns, empty_if_null("hgs_synonyms").alias("hgs_synonyms"),
+                      *[c for a in annotations for c in a.df.columns])
+
+
+def human_annotations(src: Sources, *sources: str) -> list[Side]:
+    """The named annotation sources, each to be attached to human genes by its gene key."""
+    frames = [src.annotation(s) for s in sources]
+    return [Side(df, "hg_id", df.columns[1]) for df in frames]
+
+
+def annotated_human_profile(src: Sources) -> DataFrame:
+    """The human profile with all five further annotation sources, columns in order of prefix."""
+    age, clin, hgnc, idg, pharos = sides = human_annotations(src, *HUMAN_ANNOTATIONS)
+    gnp, hg = src.pre("gnomad_plof"), src.pre("human_gene")
+    return human_gene_profile(src, annotations=sides).select(
+        *age.df.columns, *clin.df.columns, *gnp.columns, *hgnc.df.columns, *hg.columns, "hgs_synonyms",
+        *idg.df.columns, *pharos.df.columns)
 
 
 def distinct_gene_alleles(src: Sources) -> DataFrame:
@@ -125,6 +148,10 @@ def human_gene_profile_query(spark: SparkSession, root: str) -> DataFrame:
     return human_gene_profile(Sources(spark, root))
 
 
+def annotated_human_profile_query(spark: SparkSession, root: str) -> DataFrame:
+    return annotated_human_profile(Sources(spark, root))
+
+
 def mouse_synonym_sets_query(spark: SparkSession, root: str) -> DataFrame:
     return mouse_synonym_sets(Sources(spark, root))
 

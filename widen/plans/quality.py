@@ -55,7 +55,7 @@ def conflicting_viability_calls(src: Sources) -> DataFrame:
     """Gene-allele pairs whose calls carry two or more normalised categories, with the
     normalised category of the most recent call."""
     cav = src.raw("combined_adult_viability").where(F.col("allele_accession_id").isNotNull())
-    norm = norm_term("category")
+    norm = norm_term("category", drop_empty=False)
     latest = F.max_by(F.struct(norm.alias("c")), F.struct("updated_at", "id"))
     out = cav.groupBy("mouse_gene_id", "allele_accession_id").agg(
         sorted_set(norm).alias("normalised_categories"), F.count(F.lit(1)).alias("call_count"),
@@ -96,7 +96,7 @@ def gene_symbol_collisions(src: Sources) -> DataFrame:
     """Normalised symbols held by two or more genes of one species."""
     parts = []
     for species, table in (("mouse", "mouse_gene"), ("human", "human_gene")):
-        g = src.raw(table).select(norm_term("symbol").alias("symbol_key"), "id").where(
+        g = src.raw(table).select(norm_term("symbol", drop_empty=False).alias("symbol_key"), "id").where(
             F.col("symbol_key").isNotNull())
         out = g.groupBy("symbol_key").agg(F.countDistinct("id").alias("gene_count"),
                                           F.array_sort(F.collect_set("id")).alias("gene_ids"))
@@ -213,8 +213,8 @@ def validate_source_tables(src: Sources) -> DataFrame:
     rows whose id repeats, and repeated whole rows. Zero counts are reported too.
 
     Per table, one pass counts the NULL keys (a global partial aggregate over the key
-    columns only), and one grouping of whole rows yields both the repeated-row count
-    and, grouped again by id, the rows whose id repeats. Dangling keys are found per
+    columns only). Identical rows share their id, so ids are counted first and whole
+    rows compared only where an id repeats; a table without ids is narrow and compared whole. Dangling keys are found per
     target: the keys of every column that points at one target are tagged with their
     table and column, unioned, and anti-joined once against the target's keys, so
     each target key column is read once. Nothing is collected."""
@@ -231,12 +231,14 @@ def validate_source_tables(src: Sources) -> DataFrame:
             nulls = t.agg(*[F.count(F.when(F.col(r.column).isNull(), 1)).alias(r.column) for r in refs])
             parts.append(nulls.select(F.explode(F.array(*[_report(table, "null_key", r.column, F.col(r.column))
                                                           for r in refs])).alias("r")))
-        rows = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("__n"))
-        repeated = rows.agg(F.sum(F.col("__n") - 1).alias("v"))
-        parts.append(repeated.select(_report(table, "repeated_row", "*", F.col("v")).alias("r")))
+        suspects = t
         if table in ID_TABLES:
-            ids = rows.groupBy("id").agg(F.sum("__n").alias("__m")).where(F.col("__m") > 1)
+            ids = t.groupBy(F.col("id").alias("__id")).agg(F.count(F.lit(1)).alias("__m")).where(F.col("__m") > 1)
             parts.append(ids.agg(F.sum("__m").alias("v")).select(_report(table, "duplicate_id", "id", F.col("v")).alias("r")))
+            suspects = t.join(ids, t["id"].eqNullSafe(ids["__id"]), "left_semi")
+        rows = suspects.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("__n"))
+        repeated = rows.agg(F.sum(F.col("__n") - 1).alias("v"))
+        parts.append(repeated.select(_report(table, "repeated_row", "*", F.col("v")).alias("r")))
     for (target_t, target_c), refs in by_target.items():
         target = src.raw(target_t).select(F.col(target_c).alias("__t")).where(F.col("__t").isNotNull())
         if target_c != "id":

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, list_items, norm_term, norm_text, sorted_set
 from widen.operators.joins import left_join
+from widen.operators.matching import strongest_matching
 from widen.operators.rollup import attach_set
 from widen.operators.topk import top_k_per_group
 from widen.plans.profiles import human_synonym_sets, mouse_synonym_sets
@@ -47,6 +48,21 @@ def one_to_one_orthologs(src: Sources) -> DataFrame:
     return out.select("mouse_gene_id", "human_gene_id", "mouse_symbol", "human_symbol", "link_count")
 
 
+def best_partner_assignment(src: Sources) -> DataFrame:
+    """At most one partner per gene: links between existing genes, taken from the best supported down (ties to
+    the smaller id, NULL support last), skipping any whose mouse or human gene has a partner already."""
+    o = src.raw("ortholog")
+    mg = src.raw("mouse_gene").select(F.col("id").alias("__mid"), F.col("mgi_gene_acc_id").alias("mouse_accession"))
+    hg = src.raw("human_gene").select(F.col("id").alias("__hid"), F.col("hgnc_acc_id").alias("human_accession"))
+    known = o.join(mg, o["mouse_gene_id"] == mg["__mid"], "left_semi").join(
+        hg, o["human_gene_id"] == hg["__hid"], "left_semi")
+    chosen = strongest_matching(known, "mouse_gene_id", "human_gene_id",
+                                [F.col("support_count"), F.bitwise_not("id")], "id").select(F.col("id").alias("o_id"))
+    out = o.join(chosen, o["id"] == chosen["o_id"])
+    out = out.join(mg, out["mouse_gene_id"] == mg["__mid"]).join(hg, out["human_gene_id"] == hg["__hid"])
+    return out.select("o_id", "mouse_gene_id", "human_gene_id", "mouse_accession", "human_accession", "support_count")
+
+
 def essential_ortholog_pairs(src: Sources, min_pli: float = 0.9) -> DataFrame:
     """Links from an existing lethal mouse gene to an existing human gene whose
     greatest pli is at least ``min_pli``."""
@@ -222,6 +238,10 @@ def one_to_one_orthologs_query(spark: SparkSession, root: str) -> DataFrame:
     return one_to_one_orthologs(Sources(spark, root))
 
 
+def best_partner_assignment_query(spark: SparkSession, root: str) -> DataFrame:
+    return best_partner_assignment(Sources(spark, root))
+
+
 def essential_ortholog_pairs_query(spark: SparkSession, root: str) -> DataFrame:
     return essential_ortholog_pairs(Sources(spark, root))
 

@@ -89,11 +89,11 @@ def validate(spec: DatasetSpec) -> None:
 def build(spec: DatasetSpec, tables: dict[str, DataFrame]) -> DataFrame:
     """Build the described dataset from unprefixed tables (name -> DataFrame).
     Set sources are attached before row sources, so roll-ups run on the narrow root
-    rather than on fanned-out rows. Row sources are checked for keys with very many
-    rows first; those keys join through a splittable inner join."""
+    rather than on fanned-out rows. A source without display columns is not attached."""
     validate(spec)
     out = prefix(tables[spec.root_table], _pfx(spec.root_prefix))
-    ordered = [s for s in spec.sources if s.kind == "set"] + [s for s in spec.sources if s.kind == "rows"]
+    shown = [s for s in spec.sources if s.display_columns]
+    ordered = [s for s in shown if s.kind == "set"] + [s for s in shown if s.kind == "rows"]
     for s in ordered:
         src = tables[s.table]
         if s.exclude:
@@ -131,10 +131,48 @@ HUMAN_DATASET = DatasetSpec(
 )
 
 
+# The mouse gene dataset: every viability call as a row with its own category, synonyms as a
+# set matched by public accession.
+MOUSE_DATASET = DatasetSpec(
+    root_table="mouse_gene", root_prefix="mg", key="id", public_identifier="mg_mgi_gene_acc_id",
+    display_columns=("mg_ensembl_gene_acc_id", "mg_mgi_chromosome", "mg_mgi_gene_acc_id", "mg_mgi_start",
+                     "mg_mgi_stop", "mg_name", "mg_subtype", "mg_symbol", "mg_type"),
+    sources=(
+        SourceSpec(table="mouse_gene_synonym", prefix="mgs", key="mgi_gene_acc_id", root_key="mg_mgi_gene_acc_id",
+                   kind="set", value="synonym", set_name="mgs_synonyms", display_columns=("mgs_synonyms",)),
+        SourceSpec(table="combined_adult_viability", prefix="cav", key="mouse_gene_id", root_key="mg_id",
+                   display_name="IMPC primary / adult viability",
+                   display_columns=("cav_allele_symbol", "cav_category")),
+        SourceSpec(table="embryo_viability", prefix="iev", key="mouse_gene_id", root_key="mg_id",
+                   display_name="IMPC secondary / embryo viability"),
+    ),
+)
+
+# The link dataset: viability bins attached by the link's mouse gene.
+LINK_DATASET = DatasetSpec(
+    root_table="ortholog", root_prefix="o", key="id", public_identifier="o_mouse_gene_id",
+    display_columns=("o_category", "o_is_max_human_to_mouse", "o_is_max_mouse_to_human", "o_support",
+                     "o_support_count"),
+    sources=(
+        SourceSpec(table="fusil", prefix="f", key="mouse_gene_id", root_key="o_mouse_gene_id",
+                   display_name="FUSIL bin categories", display_columns=("f_bin", "f_bin_code")),
+    ),
+)
+
+
 def build_from_root(spark: SparkSession, root: str, spec: DatasetSpec) -> DataFrame:
-    names = {spec.root_table} | {s.table for s in spec.sources} | {s.bridge.table for s in spec.sources if s.bridge}
+    shown = [s for s in spec.sources if s.display_columns]
+    names = {spec.root_table} | {s.table for s in shown} | {s.bridge.table for s in shown if s.bridge}
     return build(spec, {t: read_raw(spark, root, t) for t in names})
 
 
 def described_human_dataset_query(spark: SparkSession, root: str) -> DataFrame:
     return build_from_root(spark, root, HUMAN_DATASET)
+
+
+def described_mouse_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    return build_from_root(spark, root, MOUSE_DATASET)
+
+
+def described_link_dataset_query(spark: SparkSession, root: str) -> DataFrame:
+    return build_from_root(spark, root, LINK_DATASET)

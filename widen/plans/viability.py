@@ -8,10 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widen.functions.sets import norm_term, norm_text
+from widen.functions.sets import norm_term, norm_text, utc_month
+from widen.operators.joins import left_join
 from widen.operators.ordered import previous_value
 from widen.plans.profiles import mouse_gene_profile
 from widen.session import work_dir
+from widen.sources.sinks import complete_parts
 from widen.sources.tables import Sources
 
 VALID_CATEGORIES = ("lethal", "subviable", "viable")
@@ -48,50 +50,42 @@ def viability_calls_as_of(src: Sources, as_of: dt.datetime | str = "2020-01-01 0
     return latest_calls(src.raw("combined_adult_viability").where(F.col("updated_at") <= t))
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _write_generation(profile: DataFrame, table_dir: str, number: int, mode: str) -> None:
+    profile.write.mode(mode).parquet(f"{table_dir}/profile/generation={number}")
 
 
-def store_profile_table(src: Sources, table_dir: str, calls: DataFrame, buckets: int = 64) -> str:
-    """Build the mouse profile from ``calls`` and store it under ``table_dir/profile``,
-    partitioned by a hash bucket of the gene id (so a merge can replace buckets)."""
-    path = f"{table_dir}/profile"
-    mouse_gene_profile(src, cav=calls).withColumn("gene_bucket", _bucket("mg_id", buckets)) \
-        .write.mode("overwrite").partitionBy("gene_bucket").parquet(path)
-    return path
+def store_profile_table(src: Sources, table_dir: str, calls: DataFrame) -> None:
+    """Build the mouse profile from ``calls`` and store it as the first generation of a new table."""
+    _write_generation(mouse_gene_profile(src, cav=calls), table_dir, 0, "errorifexists")
 
 
-def merge_calls(src: Sources, table_dir: str, new_calls: DataFrame, all_calls: DataFrame,
-                buckets: int = 64) -> DataFrame:
-    """Merge newly recorded calls into the stored profile table.
+def read_profile_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored profile: the rows of each gene's newest generation. Unfinished writes are not read."""
+    root = f"{table_dir}/profile"
+    paths = [f"{root}/generation={n}" for n in complete_parts(spark, root, "generation")]
+    rows = spark.read.option("basePath", root).parquet(*paths)
+    newer = (rows.where("generation > 0").groupBy(F.col("mg_id").alias("__gene"))
+             .agg(F.max("generation").alias("__newest")))
+    newest = F.coalesce("__newest", F.lit(0))
+    return (left_join(rows, newer, "mg_id", "__gene").where(F.col("generation") == newest)
+            .drop("generation", "__gene", "__newest"))
 
-    Every gene named by ``new_calls`` is rebuilt from its calls in ``all_calls`` (the
-    calls recorded so far, new ones included). The merge stages the new contents of
-    each bucket holding a touched gene (its untouched genes as stored, plus the
-    rebuilt genes), then replaces just those buckets with a dynamic partition
-    overwrite; untouched buckets are not rewritten. Replaying the same merge gives
-    the same table. Returns the merged table as stored."""
-    spark = src.spark
-    profile_path = f"{table_dir}/profile"
-    stage_path = f"{table_dir}/stage"
-    stored = spark.read.parquet(profile_path)
-    columns = [c for c in stored.columns if c != "gene_bucket"]
+
+def merge_calls(src: Sources, table_dir: str, new_calls: DataFrame, all_calls: DataFrame) -> DataFrame:
+    """Merge newly recorded calls into the stored profile table and return the merged table.
+
+    Every gene named by ``new_calls`` is rebuilt from its calls in ``all_calls`` (the calls recorded so far,
+    new ones included) and stored as a new generation; rows of other genes are neither read nor written.
+    Replaying a merge gives the same table, and a stopped merge leaves the table as it was."""
     touched = new_calls.select(F.col("mouse_gene_id").alias("__t")).where(F.col("__t").isNotNull()).distinct()
     genes = src.pre("mouse_gene").join(touched, F.col("mg_id") == touched["__t"], "left_semi")
     calls = all_calls.join(touched, all_calls["mouse_gene_id"] == touched["__t"], "left_semi")
-    rebuilt = mouse_gene_profile(src, cav=calls, genes=genes).withColumn("gene_bucket", _bucket("mg_id", buckets))
-    hit = touched.select(_bucket("__t", buckets).alias("__b")).distinct()
-    kept = (stored.join(hit, stored["gene_bucket"] == hit["__b"], "left_semi")
-            .join(touched, stored["mg_id"] == touched["__t"], "left_anti"))
-    kept.unionByName(rebuilt.select(*columns, "gene_bucket")).write.mode("overwrite") \
-        .partitionBy("gene_bucket").parquet(stage_path)
-    spark.read.parquet(stage_path).select(*columns, "gene_bucket").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("gene_bucket").parquet(profile_path)
-    return spark.read.parquet(profile_path).select(*columns)
-
-
-def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01-01 00:00:00",
-                            buckets: int = 64) -> DataFrame:
+    number = complete_parts(src.spark, f"{table_dir}/profile", "generation")[-1] + 1
+    _write_generation(mouse_gene_profile(src, cav=calls, genes=genes), table_dir, number, "overwrite")
+    return read_profile_table(src.spark, table_dir)
+
+
+def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
     """Build and store the mouse profile from calls recorded before ``cutoff``, then
     merge the calls recorded at or after it (late ones included) with
     :func:`merge_calls`. The result equals a full rebuild over all calls."""
@@ -99,8 +93,8 @@ def merge_viability_updates(src: Sources, table_dir: str, cutoff: str = "2023-01
     t = F.lit(utc_instant(cutoff))
     before = cav.where((F.col("updated_at") < t) | F.col("updated_at").isNull())
     after = cav.where(F.col("updated_at") >= t)
-    store_profile_table(src, table_dir, before, buckets)
-    return merge_calls(src, table_dir, after, cav, buckets)
+    store_profile_table(src, table_dir, before)
+    return merge_calls(src, table_dir, after, cav)
 
 
 def viability_call_changes(src: Sources) -> DataFrame:
@@ -116,7 +110,7 @@ def viability_call_changes(src: Sources) -> DataFrame:
     calls = cav.select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
                        norm_term("category").alias("new_category"))
     with_prev = previous_value(calls, ["mouse_gene_id", "allele_accession_id"], ["updated_at", "id"],
-                               "new_category", "previous_category", F.date_trunc("month", "updated_at"))
+                               "new_category", "previous_category", utc_month("updated_at"))
     changed = F.col("previous_category_exists") & ~F.col("new_category").eqNullSafe(F.col("previous_category"))
     return with_prev.where(changed).select("mouse_gene_id", "allele_accession_id", "id", "updated_at",
                                            "previous_category", "new_category")

@@ -24,6 +24,18 @@ TABLE_PREFIXES = {
     "human_mapping_filter": "hmf_",
 }
 
+# Tables that only some datasets use. The standard builds do not load them.
+OPTIONAL_PREFIXES = {"embryo_viability": "iev_", "ortholog_previous": "o_"}
+
+# Sources kept together in ``human_annotation``: prefix and the columns each source fills.
+HUMAN_ANNOTATIONS = {
+    "achilles_gene_effect": ("age_", ("mean_gene_effect",)),
+    "clingen": ("clin_", ("haploinsufficiency", "triplosensitivity")),
+    "hgnc_gene": ("hgnc_", ("location_sortable", "locus_group")),
+    "idg": ("idg_", ("family", "tdl")),
+    "pharos": ("pharos_", ("note",)),
+}
+
 # Tables that have a surrogate ``id`` column (the bridges have none).
 ID_TABLES = tuple(t for t in TABLE_PREFIXES if not t.endswith("_relation"))
 

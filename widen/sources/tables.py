@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widen.operators.columns import check_unique, prefix
-from widen.sources.catalog import SPLIT_COLUMNS, TABLE_PREFIXES
+from widen.sources.catalog import HUMAN_ANNOTATIONS, OPTIONAL_PREFIXES, SPLIT_COLUMNS, TABLE_PREFIXES
 
 
 def table_path(root: str, table: str) -> str:
@@ -49,9 +50,17 @@ class Sources:
 
     def pre(self, table: str) -> DataFrame:
         if table not in self._pre:
-            self._pre[table] = prefix(self.raw(table), TABLE_PREFIXES[table])
+            self._pre[table] = prefix(self.raw(table), (TABLE_PREFIXES | OPTIONAL_PREFIXES)[table])
         return self._pre[table]
 
+    def annotation(self, source: str) -> DataFrame:
+        """The prefixed rows of one human annotation source, with the columns it fills."""
+        if source not in self._pre:
+            pfx, columns = HUMAN_ANNOTATIONS[source]
+            rows = self.raw("human_annotation").where(F.col("source") == source)
+            self._pre[source] = prefix(rows.select("id", "human_gene_id", *columns), pfx)
+        return self._pre[source]
+
 
 class JdbcSources(Sources):
     """The same interface over a relational database: each table is read with a
@@ -66,7 +75,7 @@ class JdbcSources(Sources):
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             from widen.sources.jdbc import read_jdbc
-            self._raw[table] = read_jdbc(self.spark, self.conn, table, column=SPLIT_COLUMNS[table],
+            self._raw[table] = read_jdbc(self.spark, self.conn, table, column=SPLIT_COLUMNS.get(table, "id"),
                                          num_partitions=self.num_partitions)
         return self._raw[table]
 

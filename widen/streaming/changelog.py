@@ -19,6 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widen.sources.sinks import complete_parts
+
 
 def epoch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch's rows to its own folder."""
@@ -27,22 +29,6 @@ def epoch_writer(sink_dir: str) -> Callable[[DataFrame, int], None]:
     return write_epoch
 
 
-def _complete(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the ``<prefix>=<n>`` subfolders of ``folder`` that carry a
-    completion marker (a listing of folder names, no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith(f"{prefix}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id"))
@@ -57,7 +43,7 @@ def _log_since_snapshot(spark: SparkSession, sink_dir: str, upto: int | None = N
     log = spark.read.parquet(root)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    snaps = _complete(spark, f"{root}/_snapshots", "upto")
+    snaps = complete_parts(spark, f"{root}/_snapshots", "upto")
     if not snaps:
         return log
     last = snaps[-1]
@@ -77,7 +63,7 @@ def compact(spark: SparkSession, sink_dir: str, keys: Sequence[str]) -> int:
     the last batch id it covers (-1 if there is none). Safe to run while the stream
     keeps writing: later batches are read from the log as before."""
     root = sink_dir.rstrip("/")
-    batches = _complete(spark, root, "batch_id")
+    batches = complete_parts(spark, root, "batch_id")
     if not batches:
         return -1
     upto = batches[-1]

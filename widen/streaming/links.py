@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from widen.operators.columns import prefix
+from widen.streaming.viability import read_landing
 
 LINK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -39,7 +40,7 @@ def gene_bucket(col: str, buckets: int) -> F.Column:
 
 def store_profile(profile: DataFrame, path: str, buckets: int = 64) -> str:
     """Write the mouse profile partitioned by the hash bucket of ``mg_id``."""
-    (profile.withColumn(BUCKET_COLUMN, gene_bucket("mg_id", buckets))
+    (profile.withColumn(BUCKET_COLUMN, gene_bucket("mg_id", buckets)).repartition(BUCKET_COLUMN, "mg_id")
      .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path))
     return path
 
@@ -61,11 +62,10 @@ def enrich_batch(links: DataFrame, profile: DataFrame, buckets: int) -> DataFram
 
 def start_link_enrichment(spark: SparkSession, landing_dir: str, profile_path: str, checkpoint: str,
                           sink_dir: str, buckets: int = 64, available_now: bool = True,
-                          files_per_trigger: int = 1) -> StreamingQuery:
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Stream links from ``landing_dir`` and write each micro-batch, enriched with the
     stored profile at ``profile_path`` (see :func:`store_profile`), to ``sink_dir``."""
-    links = prefix(spark.readStream.schema(LINK_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                   .parquet(landing_dir), "o_")
+    links = prefix(read_landing(spark, landing_dir, LINK_SCHEMA, files_per_batch), "o_")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         profile = batch.sparkSession.read.parquet(profile_path)

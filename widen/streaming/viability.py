@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from widen.functions.sets import norm_text
+from widen.functions.sets import norm_text, utc_month
 from widen.streaming.changelog import epoch_writer, read_latest
 
 CALL_SCHEMA = T.StructType([
@@ -26,16 +26,20 @@ CALL_SCHEMA = T.StructType([
 ])
 
 
-
-def read_calls(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CALL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def read_landing(spark: SparkSession, landing_dir: str, schema: T.StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Files arriving in a folder as a stream. A micro-batch takes every file that has arrived, or at most
+    ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def start_viability_sets(spark: SparkSession, landing_dir: str, checkpoint: str, sink_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Continuously updated category set and call count per (gene, non-NULL accession)."""
-    calls = read_calls(spark, landing_dir).where(F.col("allele_accession_id").isNotNull())
+    calls = read_landing(spark, landing_dir, CALL_SCHEMA, files_per_batch).where(F.col("allele_accession_id").isNotNull())
     agg = calls.groupBy("mouse_gene_id", "allele_accession_id").agg(
         F.collect_set("category").alias("categories"), F.count(F.lit(1)).alias("call_count"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -51,19 +55,16 @@ def viability_sets_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def start_monthly_counts(spark: SparkSession, landing_dir: str, checkpoint: str, sink_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Calls per calendar month (UTC) of recording and normalised category.
 
     No call is ever dropped as late, however far behind the calls seen before it: the
     state holds one count per (month, category), so it is bounded by the time span
     and the number of categories, not by the number of calls, and needs no
     watermark to stay small. (In arrival order some calls trail the newest one seen
-    by years, so an event-time watermark would drop calls and break the totals.)
-    Months are UTC calendar months, so the session time zone is pinned to UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    calls = read_calls(spark, landing_dir)
-    month = F.date_trunc("month", F.col("updated_at"))
-    rows = calls.select(month.alias("month"), norm_text("category").alias("category"))
+    by years, so an event-time watermark would drop calls and break the totals.)"""
+    calls = read_landing(spark, landing_dir, CALL_SCHEMA, files_per_batch)
+    rows = calls.select(utc_month("updated_at").alias("month"), norm_text("category").alias("category"))
     agg = rows.groupBy("month", "category").agg(F.count(F.lit(1)).alias("calls"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(epoch_writer(sink_dir)))
