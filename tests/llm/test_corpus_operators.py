@@ -51,16 +51,18 @@ def test_repeated_starts_match_counting(texts, length):
     assert [found.tolist() for found in suffix_array.repeated_starts(texts, length)] == expected if texts else True
 
 
-def test_removed_repeats_match_counting(docs, rows, empty):
+@pytest.mark.parametrize("length, key_bytes", [(64, 1 << 23), (64, 0), (75, 0), (75, 700)])
+def test_removed_repeats_match_counting(docs, rows, empty, length, key_bytes):
     texts = [(t or "").encode() for _, t, _ in rows]
-    counts = Counter(t[i:i + 64] for t in texts for i in range(len(t) - 63))
+    counts = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     expected = Counter()
     for (doc_id, _, _), t in zip(rows, texts):
-        gone = {j for i in range(len(t) - 63) if counts[t[i:i + 64]] > 1 for j in range(i, i + 64)}
+        gone = {j for i in range(len(t) - length + 1) if counts[t[i:i + length]] > 1
+                for j in range(i, i + length)}
         expected[doc_id, bytes(b for j, b in enumerate(t) if j not in gone)] += 1
-    found = repeats.remove_repeats(docs, length=64, anchor=16, shard_bytes=2000)
+    found = repeats.remove_repeats(docs, length=length, anchor=16, shard_bytes=2000, key_bytes=key_bytes)
     assert Counter((r.doc_id, bytes(r.kept)) for r in found.collect()) == expected
-    assert repeats.remove_repeats(empty, length=64, anchor=16).count() == 0
+    assert repeats.remove_repeats(empty, length=length, anchor=16, key_bytes=key_bytes).count() == 0
 
 
 def test_near_duplicate_groups_match_all_pairs(docs, rows, empty):

@@ -4,6 +4,8 @@ Equal strings must meet in one task, so texts are first cut into overlapping pie
 ``length`` bytes is the smallest hash of the shorter anchors inside it, which equal strings share. Neighbouring
 strings with the same key form one piece. Pieces whose key occurs once are done; equal pieces are counted as one.
 What is left is gathered by key into shards, and the suffix array of a shard shows which strings occur again.
+A key with more text than one task should hold (a phrase inside very many different passages) is not gathered:
+its strings are hashed one by one and counted across tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -75,20 +77,9 @@ def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
     return [(start, min(end, size)) for start, end in out]
 
 
-def _covered(classes: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """The ranges of each class of equal pieces that lie in repeated strings: ``key``, ``digest``, ``start``, ``end``.
-
-    A class with several copies is repeated as a whole. Classes with a single copy that share their key with other
-    classes, or have the key's anchor twice, are compared by suffix arrays, with one text of each class."""
-    whole = classes.where("copies > 1").select("key", "digest", F.lit(0).cast("long").alias("start"),
-                                               F.col("size").cast("long").alias("end"))
-    mixed = (classes.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("hits").alias("most"),
-                                        F.min("copies").alias("fewest"))
-             .where("fewest = 1 and (kinds > 1 or most > 1)").select("key"))
-    wanted = split_join(classes, mixed, ["key"])
-    shards = max(1, (wanted.agg(F.sum("size")).first()[0] or 0) // shard_bytes)
-    lists = wanted.groupBy("at.doc", "at.check").agg(F.collect_list(F.struct("key", "digest", "at.start", "size")).alias("cuts"))
-    one_text = split_join(texts, lists, ["doc", "check"])
+def _cut_out(classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One ``piece`` of text for each class: ``key``, ``digest``, ``piece``."""
+    lists = classes.groupBy("at.doc", "at.check").agg(F.collect_list(F.struct("key", "digest", "at.start", "size")).alias("cuts"))
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +89,47 @@ def _covered(classes: DataFrame, texts: DataFrame, length: int, shard_bytes: int
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(digest), pa.array(piece, pa.binary())],
                                                  ["key", "digest", "piece"])
 
+    found = split_join(texts, lists, ["doc", "check"])
+    return found.select("bytes", "cuts").mapInArrow(take, "key long, digest long, piece binary")
+
+
+def _counted(cuts: DataFrame, length: int) -> DataFrame:
+    """The repeated ranges of pieces by counting the hashes of all their strings, in tasks of any number.
+
+    A string is known by the hashes of its first and last bytes, which together reach over all of it."""
+    part = 1 << (length.bit_length() - 1)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, digest, piece in zip(*(batch.column(c).to_pylist() for c in ("key", "digest", "piece"))):
+                hashes, n = anchor_hashes(piece, part).view(np.int64), len(piece) - length + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, key)), pa.array(np.full(n, digest)), pa.array(np.arange(n)),
+                     pa.array(hashes[:n]), pa.array(hashes[length - part:][:n])], ["key", "digest", "start", "head", "tail"])
+
+    found = cuts.mapInArrow(strings, "key long, digest long, start long, head long, tail long")
+    again = found.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("head", "tail")
+    # A piece has a bounded number of starts, so its window is small.
+    run = F.col("start") - F.row_number().over(Window.partitionBy("key", "digest").orderBy("start"))
+    return (split_join(found, again, ["head", "tail"]).withColumn("run", run).groupBy("key", "digest", "run")
+            .agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("run"))
+
+
+def _covered(classes: DataFrame, texts: DataFrame, length: int, shard_bytes: int, key_bytes: int) -> DataFrame:
+    """The ranges of each class of equal pieces that lie in repeated strings: ``key``, ``digest``, ``start``, ``end``.
+
+    A class with several copies is repeated as a whole. Classes with a single copy that share their key with other
+    classes, or have the key's anchor twice, are compared with one text of each class: by suffix arrays, or by
+    counting where the texts of one key exceed ``key_bytes``."""
+    whole = classes.where("copies > 1").select("key", "digest", F.lit(0).cast("long").alias("start"),
+                                               F.col("size").cast("long").alias("end"))
+    mixed = (classes.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("hits").alias("most"),
+                                        F.min("copies").alias("fewest"), (F.sum("size") > key_bytes).alias("wide"))
+             .where("fewest = 1 and (kinds > 1 or most > 1)").select("key", "wide"))
+    wanted = split_join(classes, mixed, ["key"])
+    total, any_wide = wanted.agg(F.sum(F.when(~F.col("wide"), F.col("size"))), F.max("wide")).first()
+    shards = max(1, (total or 0) // shard_bytes)
+
     def compare(shard: pa.Table) -> pa.Table:
         shard = pa.table({"key": shard["key"], "digest": shard["digest"], "piece": shard["piece"]})
         found = repeated_starts(shard["piece"].to_pylist(), length)
@@ -113,9 +145,9 @@ def _covered(classes: DataFrame, texts: DataFrame, length: int, shard_bytes: int
         return pa.table({"key": shard["key"].take(rows), "digest": shard["digest"].take(rows),
                          "start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64())})
 
-    in_shards = (one_text.select("bytes", "cuts").mapInArrow(take, "key long, digest long, piece binary")
-                 .groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")))
-    return whole.unionByName(in_shards.applyInArrow(compare, "key long, digest long, start long, end long"))
+    in_shards = _cut_out(wanted.where("not wide"), texts).groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
+    spans = whole.unionByName(in_shards.applyInArrow(compare, "key long, digest long, start long, end long"))
+    return spans.unionByName(_counted(_cut_out(wanted.where("wide"), texts), length)) if any_wide else spans
 
 
 def _whole_characters(text: bytes, start: int, end: int) -> dict:
@@ -153,7 +185,8 @@ def _without(marked: DataFrame, removed: DataFrame, docs: DataFrame, text_col: s
     return joined.select(*docs.columns, "removed").mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_bytes: int = 1 << 20, id_col: str = "doc_id",
+def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_bytes: int = 1 << 20,
+                   key_bytes: int = 1 << 23, id_col: str = "doc_id",
                    text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """Find every byte that lies in a string of ``length`` bytes which also starts elsewhere in the corpus.
 
@@ -161,6 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_
     Returns the columns of ``docs`` and ``kept`` (the other bytes, joined), ``removed`` (ranges of removed bytes, end
     excluded, none touching) and ``n_bytes``; columns of ``docs`` with these names are replaced. A NULL text is
     empty. Repeated rows repeat each other, so long ones lose all their bytes. An empty table gives an empty one.
+    ``key_bytes`` bounds the text that one suffix array takes for a single key; it never changes the result.
     With ``whole_characters``, a character that a range would divide is removed too, so ``kept`` is valid UTF-8."""
     if anchor < 16 or anchor & (anchor - 1) or anchor > length:
         raise ValueError("anchor must be a power of two from 16 to length")
@@ -190,7 +224,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, shard_
         F.count(F.lit(1)).alias("copies"), F.max("hits").alias("hits"), F.max("size").alias("size"),
         F.min(F.struct("doc", "check", "start")).alias("at"))
     classes = stored(classes, "piece-classes")
-    spans = _covered(classes, texts, length, shard_bytes)
+    spans = _covered(classes, texts, length, shard_bytes, key_bytes)
     removed = (split_join(found.select("key", "digest", "doc", "check", F.col("start").alias("from")), spans, ["key", "digest"])
                .groupBy("doc", "check").agg(F.collect_list(F.struct(
                    (F.col("from") + F.col("start")).alias("start"), (F.col("from") + F.col("end")).alias("end"))).alias("removed")))
