@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 
 from tests.conftest import as_bag
+from widen.operators.columns import exclude
+from widen.operators.preview import cap
 from widen.plans import links, profiles
-from widen.sources.tables import Sources
+from widen.sources.tables import Sources, load_prefixed
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -76,6 +78,20 @@ def test_mouse_profile_by_hand(spark, hand_root):
     ])
 
 
+def test_registered_views_serve_sql(spark, hand_root):
+    load_prefixed(spark, hand_root, register=True)
+    assert spark.sql("SELECT o_human_gene_id FROM ortholog JOIN mouse_gene ON mg_id = o_mouse_gene_id "
+                     "ORDER BY 1").collect() == [(10,), (99,)]
+
+
+def test_dropped_columns_and_ordered_caps(spark, hand_root):
+    calls = Sources(spark, hand_root).raw("combined_adult_viability")
+    assert exclude(calls, ["category", "updated_at"]).columns == ["id", "mouse_gene_id", "allele_accession_id", "allele_symbol"]
+    with pytest.raises(ValueError):
+        exclude(calls, ["no_such_column"])
+    assert [r.id for r in cap(calls, 2, ["allele_symbol", "id"]).collect()] == [1, 2]
+
+
 def test_wide_links_groups_by_hand(spark, hand_root):
     src = Sources(spark, hand_root)
     wide = links.wide_gene_links(src)

@@ -225,5 +225,35 @@ def test_command_line_build(spark, data_dir, tmp_path, capsys):
     assert spark.range(1).count() == 1  # the session is still usable
 
 
+def test_command_line_build_from_a_database(spark, data_dir, tmp_path, monkeypatch):
+    import widen.__main__ as cli
+    root, out, seen = f"{data_dir}/sf0.001", str(tmp_path / "db"), {}
+
+    def tables(session, connection, splits):
+        seen.update(connection.options(), url=connection.url, splits=splits)
+        return Sources(session, root)
+
+    monkeypatch.setattr(cli, "JdbcSources", tables)
+    login = tmp_path / "login.properties"
+    login.write_text("# made up for the test\nuser = reader\npassword=a=b\n")
+    cli.main(["build", "jdbc:example:genes", out, "--connection", str(login), "--splits", "3"])
+    assert seen == {"url": "jdbc:example:genes", "user": "reader", "password": "a=b", "splits": 3}
+    assert as_bag(read_dataset(spark, f"{out}/ortholog_mapping").collect()) == \
+        as_bag(links.ortholog_mapping(Sources(spark, root)).collect())
+
+
+def test_files_per_batch_bounds_a_micro_batch(spark, data_dir, tmp_path):
+    cav = Sources(spark, f"{data_dir}/sf0.001").raw("combined_adult_viability")
+    landing = str(tmp_path / "landing")
+    _stage(spark, cav, landing, 4)
+    counts = []
+    for name, files in (("all", None), ("two", 2)):
+        query = start_monthly_counts(spark, landing, str(tmp_path / f"{name}-ckpt"), str(tmp_path / name), files_per_batch=files)
+        query.awaitTermination()
+        counts.append(as_bag(monthly_counts_result(spark, str(tmp_path / name)).collect()))
+    assert counts[0] == counts[1]
+    assert [len(list((tmp_path / name).glob("batch_id=*"))) for name in ("all", "two")] == [1, 2]
+
+
 def test_compact_without_batches(spark, tmp_path):
     assert compact(spark, str(tmp_path / "empty"), ["k"]) == -1

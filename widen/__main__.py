@@ -2,7 +2,9 @@
 arguments after ``spark-submit widen/__main__.py``).
 
 * ``build ROOT OUT [--limit N]`` rebuilds both published datasets from the source
-  tables under ROOT into OUT and prints their row counts.
+  tables under ROOT into OUT and prints their row counts. ROOT may be a ``jdbc:`` address; user,
+  password and driver then come from the properties file that ``--connection`` names
+  (``name=value`` lines), so that no credential stands on the command line.
 * ``export ROOT OUT [--sep |]`` writes the wide dataset as a CSV search feed.
 * ``validate ROOT`` prints the data-quality report of the source tables.
 
@@ -19,7 +21,17 @@ from pyspark.sql import SparkSession
 
 from widen.plans import build, quality
 from widen.session import RECOMMENDED_CONF, apply_settings, input_bytes, partition_settings
-from widen.sources.tables import Sources
+from widen.sources.jdbc import Connection
+from widen.sources.tables import JdbcSources, Sources
+
+
+def read_properties(path: str | None) -> dict[str, str]:
+    """The ``name=value`` lines of a file; blank lines and lines starting with ``#`` are skipped."""
+    if path is None:
+        return {}
+    with open(path, encoding="utf-8") as lines:
+        pairs = [line.strip().split("=", 1) for line in lines if line.strip() and not line.lstrip().startswith("#")]
+    return {name.strip(): value.strip() for name, value in pairs}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -29,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("root")
     b.add_argument("out")
     b.add_argument("--limit", type=int, default=-1, help="rows per dataset; negative means all")
+    b.add_argument("--connection", help="properties file for a database: user, password, driver")
+    b.add_argument("--splits", type=int, default=8, help="parallel reads of each database table")
     e = sub.add_parser("export", help="write the wide link dataset as a CSV search feed")
     e.add_argument("root")
     e.add_argument("out")
@@ -42,11 +56,15 @@ def main(argv: list[str] | None = None) -> None:
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    if existing is None:
+    from_database = args.root.startswith("jdbc:")
+    if existing is None and not from_database:
         cores = spark.sparkContext.defaultParallelism
         apply_settings(spark, partition_settings(input_bytes(spark, [args.root]), cores))
 
-    if args.job == "build":
+    if args.job == "build" and from_database:
+        src = JdbcSources(spark, Connection(args.root, read_properties(args.connection)), args.splits)
+        build.build_from_sources(src, args.out, limit=args.limit).show(truncate=False)
+    elif args.job == "build":
         build.build_gene_link_datasets(spark, args.root, args.out, limit=args.limit).show(truncate=False)
     elif args.job == "export":
         feed = build.export_search_feed(spark, args.root, args.out, args.sep)

@@ -23,6 +23,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from widen.operators.joins import left_join
 from widen.session import checkpoint_dir
 
 
@@ -44,7 +45,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
         right_labels = (e.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))).checkpoint()
         propagated = e.join(right_labels, "r").groupBy("l").agg(F.min("label").alias("label"))
         parent = propagated.select(F.col("l").alias("__p"), F.col("label").alias("__pl"))
-        new_left = (propagated.join(parent, propagated["label"] == parent["__p"], "left")
+        new_left = (left_join(propagated, parent, "label", "__p")
                     .select("l", F.least("label", F.coalesce("__pl", "label")).alias("label"))).checkpoint()
         changed = (new_left.join(labels.withColumnRenamed("label", "__old"), "l")
                    .where(F.col("label") != F.col("__old")).limit(1).count())
@@ -57,6 +58,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
 
 def component_sizes(nodes: DataFrame) -> DataFrame:
     """Attach ``cluster_size`` (nodes in the component) to every labelled node. The size
-    is an aggregate joined back by label, never a window over one huge component."""
+    is an aggregate joined back by label, in a join that splits one huge component over many tasks."""
     sizes = nodes.groupBy(F.col("label").alias("__l")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    return nodes.join(sizes, nodes["label"] == sizes["__l"]).drop("__l")
+    return left_join(nodes, sizes, "label", "__l").drop("__l")

@@ -27,11 +27,10 @@ def ortholog_gene_clusters(src: Sources) -> DataFrame:
 
 def cluster_size_histogram(src: Sources) -> DataFrame:
     """Components per size with their mouse and human gene counts."""
-    nodes = ortholog_gene_clusters(src)
-    per_cluster = nodes.groupBy("cluster_id", "cluster_size").agg(
-        F.count(F.when(F.col("species") == "mouse", 1)).alias("__m"),
-        F.count(F.when(F.col("species") == "human", 1)).alias("__h"))
-    return per_cluster.groupBy("cluster_size").agg(
+    nodes = bipartite_components(src.raw("ortholog"), "mouse_gene_id", "human_gene_id")
+    per_cluster = nodes.groupBy("label").agg(F.count(F.when(F.col("side") == "left", 1)).alias("__m"),
+                                             F.count(F.when(F.col("side") == "right", 1)).alias("__h"))
+    return per_cluster.groupBy((F.col("__m") + F.col("__h")).alias("cluster_size")).agg(
         F.count(F.lit(1)).alias("clusters"), F.sum("__m").alias("mouse_genes"), F.sum("__h").alias("human_genes"))
 
 
