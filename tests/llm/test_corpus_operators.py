@@ -175,10 +175,21 @@ def test_bundle_reads_single_frames():
 
 
 def test_byte_probabilities_sum_to_one(spark, docs):
-    trie = language_model.fit_byte_trie(language_model.word_counts(docs), order=3, context_share=0.002)
-    for context in (b"   ", b"  a", b"aax", b"zzz", b" is"):
-        codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert abs((10 ** trie._code(codes)).sum() - 1) < 1e-9
+    learnt = language_model.count_contexts(docs.withColumn("learnt", F.lit(True)), order=4)
+    near = [b"    ", b"   a", b" aax", b"zzzz", b"  is"]
+    asked = [((int.from_bytes(context, "big") << 8) + byte, 0, 0) for context in near for byte in range(256)]
+    counts = learnt.unionByName(spark.createDataFrame(asked, "code long, uses long, learnt long"))
+    coded = language_model.code_contexts(counts.groupBy("code").agg(F.sum("uses").alias("uses"), F.sum("learnt").alias("learnt")), 4)
+    sums = {r.context: r.p for r in coded.groupBy(F.shiftright("code", 8).alias("context")).agg(F.sum(F.pow(F.lit(10.0), "log")).alias("p")).collect()}
+    for context in near:
+        assert abs(sums[int.from_bytes(context, "big")] - 1) < 1e-9
+
+
+def test_scores_use_every_counted_context(docs):
+    def scores(share):
+        return sorted((r.id or 0, round(r.score, 6)) for r in language_model.score_texts(docs, F.col("doc_id") % 4 != 0, context_share=share).collect())
+
+    assert scores(0.01) == scores(0) == scores(1)
 
 
 def test_word_scores_match_counting(docs, rows, empty):

@@ -1,69 +1,80 @@
-"""Prediction by partial matching over the bytes of words.
+"""Prediction by partial matching over the bytes of texts.
 
 The trie holds, for contexts of zero to ``order`` bytes, how often each byte followed. A byte is coded in
 the longest known context. If it never followed there, an escape is coded (half a count for each distinct
 follower) and the next shorter context takes over, without the bytes that the longer one would have coded. Below the empty context all remaining byte values are equally likely.
 
-The longest contexts count every use of a word. Shorter ones only come into play for what is new after a longer
-one, and count each distinct word once, so that a few frequent words do not speak for all.
+The longest contexts count every use. Shorter ones only come into play for what is new after a longer
+one, and count each distinct longer context once, so that a few frequent passages do not speak for all.
 
-A word is coded with the blank that ends it, after a context of blanks, so its code length does not
-depend on its neighbours and each distinct word needs coding only once.
+A context with the byte after it is one number, the last byte lowest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 END = b"\n"
 #: Taken off every count and given to the escape.
 DISCOUNT = 0.5
-#: Bounds the working memory of scoring.
-_WORDS_AT_ONCE = 1 << 15
-
-
-def contexts(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The last ``order + 1`` bytes at each coded position, as numbers, and the word that it belongs to."""
-    texts = [w if w == END else w + b" " for w in words]
-    pad = b" " * order
-    joined = np.frombuffer(pad + pad.join(texts), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    word = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(word)) + order * (word + 1)
-    codes = np.zeros(len(word), np.int64)
-    for back in range(order, -1, -1):
-        codes = (codes << 8) | joined[at - back]
-    return codes, word
-
-
-def count_contexts(words: list[bytes], uses: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-    """What follows the contexts of all lengths in distinct ``words``: length, context and next byte as a number, how
-    often in all uses of the words, and in how many of the words."""
-    codes, word = contexts(words, order)
-    counts = [uses[word], np.ones(len(word))]
-    out = []
-    for k in range(order, -1, -1):
-        codes, place = np.unique(codes & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
-        counts = [np.bincount(place, c, len(codes)).astype(np.int64) for c in counts]
-        out.append((np.full(len(codes), k), codes, *counts))
-    return tuple(np.concatenate(column) for column in zip(*out))
+#: Bounds the working memory of counting and scoring, also within one long text.
+_BYTES_AT_ONCE = 1 << 21
+
+Level = tuple[np.ndarray, np.ndarray]
+
+
+def _coded(parts: list[bytes], numbers: list[int], order: int) -> tuple[np.ndarray, np.ndarray]:
+    joined = np.frombuffer(b"".join(parts), np.uint8)
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    codes = np.zeros(len(joined) - order, np.int64)
+    for at in range(order + 1):
+        codes <<= 8
+        codes |= joined[at:at + len(codes)]
+    inside = np.ones(len(codes), bool)
+    inside[(np.cumsum(sizes)[:-1, None] - np.arange(1, order + 1)).ravel()] = False
+    return codes[inside], np.repeat(np.array(numbers), sizes - order)
+
+
+def contexts(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of ``texts`` with the ``order`` bytes before it (blanks before the first), and the number of its
+    text, a bounded number of bytes at a time."""
+    parts, numbers, size = [], [], 0
+    for number, text in enumerate(texts):
+        padded = b" " * order + text
+        for start in range(0, len(text), _BYTES_AT_ONCE):
+            parts.append(padded[start:start + _BYTES_AT_ONCE + order])
+            numbers.append(number)
+            size += len(parts[-1])
+            if size >= _BYTES_AT_ONCE:
+                yield _coded(parts, numbers, order)
+                parts, numbers, size = [], [], 0
+    if parts:
+        yield _coded(parts, numbers, order)
+
+
+def shorter_levels(codes: np.ndarray, length: int) -> list[Level]:
+    """The levels of contexts below ``length`` bytes, shortest first, from the distinct ``codes`` of that length."""
+    levels = []
+    for k in range(length - 1, -1, -1):
+        codes, counts = np.unique(codes & ((1 << 8 * (k + 1)) - 1), return_counts=True)
+        levels.insert(0, (codes, counts))
+    return levels
 
 
 class ByteTrie:
-    """The kept contexts as sorted arrays. ``entries`` are length, context with next byte, and count; ``totals`` are
-    length, context, and the count of all its followers, those that are not kept included. If a context keeps a
-    follower, the shorter contexts must keep it too."""
+    """Counts of contexts as sorted arrays. ``levels`` are, for contexts of 0, 1, ... bytes, the sorted distinct codes and
+    their counts. A context must come with all its followers, and they must follow the shorter contexts too."""
 
-    def __init__(self, order: int, entries: tuple[np.ndarray, ...], totals: tuple[np.ndarray, ...]):
-        self.order = order
+    def __init__(self, levels: list[Level]):
+        self.order = len(levels) - 1
         self.levels = []
-        for k in range(order + 1):
-            (entry, count), (context, total) = (
-                [column[rows[0] == k][np.argsort(rows[1][rows[0] == k])] for column in rows[1:]]
-                for rows in (entries, totals))
-            count, total = count.astype(float), total.astype(float)
-            place = np.searchsorted(context, entry >> 8)
-            escape = total - np.bincount(place, count - DISCOUNT, len(context))
+        for k, (entry, count) in enumerate(levels):
+            count = count.astype(float)
+            context, place = np.unique(entry >> 8, return_inverse=True)
+            total = np.bincount(place, count, len(context))
+            escape = DISCOUNT * np.bincount(place, minlength=len(context))
             rest_total = rest_escape = np.zeros(0)
             if k and len(context):
                 lower, lower_count, lower_context, lower_total, lower_escape, *_ = self.levels[-1]
@@ -71,7 +82,7 @@ class ByteTrie:
                 shorter = np.searchsorted(lower_context, context & (mask >> 8))
                 seen = np.bincount(place, lower_count[np.searchsorted(lower, entry & mask)], len(context))
                 rest_total = lower_total[shorter] - seen
-                rest_escape = lower_escape[shorter] - DISCOUNT * np.bincount(place, minlength=len(context))
+                rest_escape = lower_escape[shorter] - escape
             self.levels.append((entry, count, context, total, escape, rest_total, rest_escape))
 
     @staticmethod
@@ -82,7 +93,7 @@ class ByteTrie:
         at = np.minimum(np.searchsorted(table, values), len(table) - 1)
         return np.where(table[at] == values, at, -1)
 
-    def _code(self, codes: np.ndarray) -> np.ndarray:
+    def log10(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte in each of ``codes``, given the bytes before it."""
         result = np.zeros(len(codes))
         open_, longer = np.arange(len(codes)), np.full(len(codes), -1)
@@ -103,12 +114,3 @@ class ByteTrie:
             open_, longer = open_[left], known[left]
         result[open_] -= np.log10(max(256 - len(self.levels[0][0]), 1))
         return result
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word; :data:`END` stands for the end of a text."""
-        parts = [np.zeros(0)]
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            codes, word = contexts(words[start:start + _WORDS_AT_ONCE], self.order)
-            codes, place = np.unique(codes, return_inverse=True)
-            parts.append(np.bincount(word, self._code(codes)[place]))
-        return np.concatenate(parts)

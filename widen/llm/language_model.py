@@ -2,8 +2,9 @@
 
 Word counts are a distributed table. Frequent words, at most ``1 / word_share`` of them by arithmetic, are
 sent to all tasks; the others are looked up by a join, so every word has its exact count and no task
-gathers the documents of a frequent word. The byte trie is learnt from the same table and keeps the
-contexts that hold at least ``context_share`` of all coded bytes, which bounds it in the same way.
+gathers the documents of a frequent word. The bytes of the texts are counted with the bytes before them, and their
+probabilities are a distributed table too: those with at least ``context_share`` of all uses are sent to all
+tasks, the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from widen.llm.byte_trie import END, ByteTrie, count_contexts
+from widen.llm.byte_trie import END, ByteTrie, contexts, shorter_levels
 from widen.llm.staging import stored
 
 #: Texts whose words are held together while they are scored.
 _ROWS_AT_ONCE = 2000
+#: Distinct contexts that a task holds while it counts them.
+_CODES_AT_ONCE = 1 << 21
 SCORED = ("row long, id long, learnt boolean, n_tokens long, n_known long, log_counts double, score double, "
-          "rare array<struct<word:binary,n:long>>")
+          "rare array<struct<word:binary,n:long>>, rare_codes array<long>")
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -41,28 +44,84 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_byte_trie(counts: DataFrame, order: int = 6, context_share: float = 1e-6) -> ByteTrie:
-    """Learn a trie of up to ``order`` (1 to 6) context bytes from a table of word counts.
+def _normal(text: bytes | None, order: int) -> bytes:
+    """The words of a text in lower case, each after ``order`` blanks, and the end mark."""
+    return (b" " * order).join((text or b"").lower().split()) + END
 
-    All contexts are counted. The trie keeps what at least ``context_share`` of the bytes in distinct words agree on, and
-    the total of every kept context."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = count_contexts(batch.column(0).to_pylist(), batch.column(1).to_numpy(), order)
-            yield pa.RecordBatch.from_arrays([pa.array(r.astype(np.int64)) for r in rows], ["length", "code", "uses", "words"])
 
-    found = (counts.select("word", "n").mapInArrow(run, "length long, code long, uses long, words long")
-             .groupBy("length", "code").agg(F.sum("uses").alias("uses"), F.sum("words").alias("words")))
-    found = stored(found.select("length", "code", "words", F.when(F.col("length") == order, F.col("uses"))
-                                .otherwise(F.col("words")).alias("n")), "contexts")
-    least = max((found.where("length = 0").agg(F.sum("words")).first()[0] or 0) * context_share, 1)
-    entries = found.where(F.col("words") >= least).select("length", "code", "n").toArrow()
-    totals = (found.groupBy("length", F.shiftright("code", 8).alias("context"))
-              .agg(F.sum("n").alias("n"), F.max("words").alias("words")).where(F.col("words") >= least).drop("words").toArrow())
-    return ByteTrie(order, *(tuple(c.to_numpy() for c in table.columns) for table in (entries, totals)))
+def count_contexts(docs: DataFrame, order: int, learnt: str = "learnt", text_col: str = "text") -> DataFrame:
+    """``code`` (a byte of a text after ``order`` others), its ``uses`` in all texts and in the ``learnt`` ones."""
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        codes, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return np.stack([codes, np.bincount(place, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)])
 
+    def rows(part: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, part.shape[1], _CODES_AT_ONCE // 8):
+            code, uses = part[:, at:at + _CODES_AT_ONCE // 8]
+            yield pa.RecordBatch.from_arrays([pa.array(code >> 1), pa.array(uses), pa.array(uses * (code & 1))],
+                                             ["code", "uses", "learnt"])
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: float = 2e-6, context_share: float = 1e-6,
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            marks = np.array(batch.column(0).to_pylist(), np.int64)
+            for codes, text in contexts((_normal(t.as_py(), order) for t in batch.column(1)), order):
+                parts.append(np.stack(np.unique((codes << 1) | marks[text], return_counts=True)))
+                size += parts[-1].shape[1]
+                if size >= 2 * _CODES_AT_ONCE:
+                    parts = [merged(parts)]
+                    size = parts[0].shape[1]
+                    if size >= _CODES_AT_ONCE:
+                        yield from rows(parts[0])
+                        parts, size = [], 0
+        if parts:
+            yield from rows(merged(parts))
+
+    counted = docs.select(learnt, F.col(text_col).cast("binary")).mapInArrow(run, "code long, uses long, learnt long")
+    return counted.groupBy("code").agg(F.sum("uses").alias("uses"), F.sum("learnt").alias("learnt"))
+
+
+def code_contexts(counts: DataFrame, order: int) -> DataFrame:
+    """``code``, ``uses`` and ``log`` (log10 probability of the last byte after the others) for all rows of ``counts``.
+
+    Contexts that share their last bytes are coded together, by a trie of all that was learnt about them. Only the
+    counts of the shortest contexts, at most two bytes, are sent to all tasks."""
+    near = min(order, 3)
+    last = F.col("code").bitwiseAND(F.lit((1 << 8 * (near + 1)) - 1))
+    short = counts.where("learnt > 0").select(last.alias("code")).distinct()
+    short = short.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * near) - 1)).alias("code")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    codes, uses = (column.to_numpy() for column in short.columns)
+    by_code = np.argsort(codes)
+    top = (codes[by_code], uses[by_code])
+    sent = counts.sparkSession.sparkContext.broadcast([*shorter_levels(top[0], near - 1), top])
+
+    def coded(columns: np.ndarray) -> pa.RecordBatch:
+        code, uses, learnt = columns[:3]
+        known = np.flatnonzero(learnt)
+        known = known[np.argsort(code[known])]
+        levels = [*sent.value, *shorter_levels(code[known], order)[near:], (code[known], learnt[known])]
+        return pa.RecordBatch.from_arrays([pa.array(code), pa.array(uses), pa.array(ByteTrie(levels).log10(code))],
+                                          ["code", "uses", "log"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(np.stack([c.to_numpy() for c in batch.columns]))
+            size += len(batch)
+            if size >= _CODES_AT_ONCE // 2 and held[-1][3, 0] != held[-1][3, -1]:
+                cut = np.searchsorted(held[-1][3], held[-1][3, -1])
+                rest = held[-1][:, cut:]
+                yield coded(np.concatenate([*held[:-1], held[-1][:, :cut]], axis=1))
+                held, size = [rest], rest.shape[1]
+        if size:
+            yield coded(np.concatenate(held, axis=1))
+
+    group = F.shiftright(last, 8)
+    return (counts.select("code", "uses", "learnt", group.alias("near")).repartition("near").sortWithinPartitions("near")
+            .mapInArrow(run, "code long, uses long, log double"))
+
+
+def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: float = 2e-6, context_share: float = 5e-8,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text of ``docs`` by models of the rows for which ``learn`` is true.
 
@@ -78,17 +137,21 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
     frequent = counts.where(F.col("n") >= max(train_tokens * word_share, 1)).toArrow()
     known = {w: float(np.log10(n + 0.1)) for w, n in zip(frequent["word"].to_pylist(), frequent["n"].to_pylist())}
     context = docs.sparkSession.sparkContext
-    words_sent, trie_sent = context.broadcast(known), context.broadcast(fit_byte_trie(counts, order, context_share))
+    marked = docs.select(F.col(id_col).cast("long").alias("id"), learnt.alias("learnt"), F.col(text_col).alias("text"))
+    coded = stored(code_contexts(stored(count_contexts(marked, order), "contexts"), order), "coded-contexts")
+    least = max((coded.agg(F.sum("uses")).first()[0] or 0) * context_share, 1)
+    common = coded.where(F.col("uses") >= least).select("code", "log").toArrow().sort_by("code")
+    words_sent = context.broadcast(known)
+    codes_sent = context.broadcast(tuple(column.to_numpy() for column in common.columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs, trie = words_sent.value, trie_sent.value
+        logs, (common_codes, common_logs) = words_sent.value, codes_sent.value
         row = TaskContext.get().partitionId() << 40
         for batch in (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE)):
             place: dict[bytes, int] = {END: 0}
             texts = [np.fromiter((place.setdefault(w, len(place)) for w in [*(text or b"").lower().split(), END]), np.int64)
                      for text in batch.column(2).to_pylist()]
             words = list(place)
-            code = trie.log10(words)
             log = np.fromiter((logs.get(w, np.nan) for w in words), float, len(words))
             sums, rare, rare_counts, ends = [], [], [], [0]
             for ids in texts:
@@ -98,26 +161,41 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
                 rare.append(which)
                 rare_counts.append(often)
                 ends.append(ends[-1] + len(which))
-                sums.append((len(ids), len(ids) - int(unsure.sum()), float(own[~unsure].sum()), float(code[ids].sum())))
-            columns = list(zip(*sums)) or [[]] * 4
+                sums.append((len(ids), len(ids) - int(unsure.sum()), float(own[~unsure].sum())))
+            columns = list(zip(*sums)) or [[]] * 3
+            scores, missing = np.zeros(len(sums)), [np.zeros((2, 0), np.int64)]
+            for codes, text in contexts((_normal(t.as_py(), order) for t in batch.column(2)), order):
+                by_code = np.argsort(codes)
+                codes, text = codes[by_code], text[by_code]
+                at = np.searchsorted(common_codes, codes)
+                found = at < len(common_codes)
+                found[found] = common_codes[at[found]] == codes[found]
+                scores += np.bincount(text[found], common_logs[at[found]], len(sums))
+                missing.append(np.stack([text[~found], codes[~found]]))
+            text, codes = np.concatenate(missing, axis=1)
+            code_ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(sums)))])
             looked_up = pa.StructArray.from_arrays(
                 [pa.array(words, pa.binary()).take(pa.array(np.concatenate([*rare, np.zeros(0, np.int64)]).astype(np.int64))),
                  pa.array(np.concatenate([*rare_counts, np.zeros(0, np.int64)]).astype(np.int64))], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(sums))), batch.column(0), batch.column(1),
-                 *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), looked_up)],
+                 *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))), pa.array(scores),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), looked_up),
+                 pa.ListArray.from_arrays(pa.array(code_ends, pa.int32()), pa.array(codes[np.argsort(text, kind="stable")]))],
                 [c.split()[0] for c in SCORED.split(", ")])
             row += len(sums)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), learnt.alias("learnt"), F.col(text_col).cast("binary"))
-    scored = stored(texts.mapInArrow(run, SCORED), "scored")
-    rare = (scored.select("row", F.inline("rare")).join(counts.withColumnRenamed("n", "count"), "word", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-                                F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.1))).alias("rare_logs")))
+    scored = stored(marked.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, SCORED), "scored")
+    by_word = (scored.select("row", F.inline("rare")).join(counts.withColumnRenamed("n", "count"), "word", "left")
+               .select("row", F.when(F.col("count") > 0, F.col("n")).otherwise(0).alias("known"),
+                       (F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.1))).alias("logs"), F.lit(0.0).alias("log")))
+    by_code = (scored.select("row", F.explode("rare_codes").alias("code")).join(coded.where(F.col("uses") < least), "code")
+               .select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("logs"), "log"))
+    rare = by_word.unionByName(by_code).groupBy("row").agg(
+        F.sum("known").alias("rare_known"), F.sum("logs").alias("rare_logs"), F.sum("log").alias("rare_score"))
     smooth = float(np.log10(train_tokens + 0.1 * (kinds + 1)))
     return scored.join(rare, "row", "left").select(
         "id", "learnt", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(smooth)).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
