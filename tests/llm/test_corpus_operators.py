@@ -192,6 +192,13 @@ def test_scores_use_every_counted_context(docs):
     assert scores(0.01) == scores(0) == scores(1)
 
 
+def test_order_of_words_counts(spark):
+    texts = ["red fox blue owl " * 20, "red fox blue owl", "red owl blue fox"]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.id: r for r in language_model.score_texts(table, F.col("doc_id") == 0).collect()}
+    assert got[1].base_score == pytest.approx(got[2].base_score) and got[1].score > got[2].score + 1
+
+
 def test_word_scores_match_counting(docs, rows, empty):
     def tokens(text):
         return [*(text or "").encode().lower().split(), byte_trie.END]

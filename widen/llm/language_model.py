@@ -44,9 +44,9 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _normal(text: bytes | None, order: int) -> bytes:
-    """The words of a text in lower case, each after ``order`` blanks, and the end mark."""
-    return (b" " * order).join((text or b"").lower().split()) + END
+def _normal(text: bytes | None) -> bytes:
+    """The words of a text in lower case, one blank between them, and the end mark."""
+    return b" ".join((text or b"").lower().split()) + END
 
 
 def count_contexts(docs: DataFrame, order: int, learnt: str = "learnt", text_col: str = "text") -> DataFrame:
@@ -65,7 +65,7 @@ def count_contexts(docs: DataFrame, order: int, learnt: str = "learnt", text_col
         parts, size = [], 0
         for batch in batches:
             marks = np.array(batch.column(0).to_pylist(), np.int64)
-            for codes, text in contexts((_normal(t.as_py(), order) for t in batch.column(1)), order):
+            for codes, text in contexts((_normal(t.as_py()) for t in batch.column(1)), order):
                 parts.append(np.stack(np.unique((codes << 1) | marks[text], return_counts=True)))
                 size += parts[-1].shape[1]
                 if size >= 2 * _CODES_AT_ONCE:
@@ -164,7 +164,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
                 sums.append((len(ids), len(ids) - int(unsure.sum()), float(own[~unsure].sum())))
             columns = list(zip(*sums)) or [[]] * 3
             scores, missing = np.zeros(len(sums)), [np.zeros((2, 0), np.int64)]
-            for codes, text in contexts((_normal(t.as_py(), order) for t in batch.column(2)), order):
+            for codes, text in contexts((_normal(t.as_py()) for t in batch.column(2)), order):
                 by_code = np.argsort(codes)
                 codes, text = codes[by_code], text[by_code]
                 at = np.searchsorted(common_codes, codes)
