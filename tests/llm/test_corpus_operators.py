@@ -119,6 +119,16 @@ def test_contamination_matches_word_windows(docs, rows, spark):
             assert (r.n_words, r.n_hit, r["items"]) == (len(own), len(hit), sorted(found))
 
 
+def test_repeated_pairs_are_no_license(spark):
+    line = "Licensed under the Apache License, Version 2.0"
+    texts = ["4.0 " * 4, "2.0 " * 6, line + " 2.0" * 20, "2.0 " * 20 + line, line + " 2.0" * 20 + " " + line, line]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], DOCS)
+    got = {r.id: r for r in licenses.scan_licenses(table).collect()}
+    assert [got[i].labels for i in range(6)] == ["", "", *["apache-2.0"] * 4]
+    assert [len(got[i].spans) for i in range(6)] == [0, 0, 1, 1, 2, 1]
+    assert got[0].score == 0.2 and got[2].score == 1
+
+
 def test_licenses_found_with_small_changes(spark, docs):
     texts = ["CC-BY and cc by; all rights reserved", "Released, under the fine MIT License", "the license", None, ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -3,8 +3,9 @@
 Every pair of neighbouring words of a document is hashed and joined to the places where it stands in a
 license template. Place in the document minus place in the template is a diagonal; a copied
 passage puts all its pairs on one. Votes are counted per diagonal, diagonals next to each other
-are merged (a word added or left out moves a passage by one), and a passage counts if enough of
-the template is covered. Joined pairs are compared as text, so a hash collision cannot vote.
+are merged (a word added or left out moves a passage by one), and a passage counts if enough different
+pairs of the template are in it. A repeated pair can chain many diagonals; a chain longer than a passage can be
+is split around its strongest diagonals. Joined pairs are compared as text, so a hash collision cannot vote.
 All of it is Spark SQL expressions; one scan reads each text once.
 """
 
@@ -58,7 +59,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     """Label every row of ``docs`` with the licenses that its whole text names.
 
     ``phrases`` count wherever their words stand one after another; ``templates`` count if at
-    least ``least_cover`` of their word pairs lie on one group of neighbouring diagonals. Both are short
+    least ``least_cover`` of their word pairs, each counted once, lie on one group of neighbouring diagonals. Both are short
     lists given by the caller, so the table of their pairs is broadcast.
 
     Returns ``id``, ``n_words``, ``n_base`` (places of phrases), ``first_word`` and ``last_word`` (their
@@ -76,18 +77,28 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     same = (F.xxhash64("word", "next") == F.col("t_hash")) & (F.col("word") == F.col("t_word")) & (F.col("next") == F.col("t_next"))
     votes = (placed.join(F.broadcast(pairs), same, "left")
              .groupBy("row", "template", (F.col("place") - F.col("t_place")).alias("diagonal"))
-             .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.count("template").alias("votes"),
+             .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.collect_list("t_place").alias("found"),
                   F.min("place").alias("start"), F.max("place").alias("end"))
              .join(F.broadcast(kinds), "template", "left"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(along)
     apart = F.when(F.col("exact") | step.isNull() | (step > 2), 1).otherwise(0)
-    passages = (votes.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
-                .groupBy("row", "template", "passage")
+    chain = Window.partitionBy("row", "template", "passage")
+    near = chain.orderBy("diagonal").rangeBetween(-2, 2)
+    strength = F.struct(F.size("found"), -F.col("diagonal"))
+    too_long = F.max("end").over(chain) - F.min("start").over(chain) > 2 * F.col("t_pairs")
+    chained = (votes.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(along))
+               .withColumn("split", F.coalesce(too_long, F.lit(False)))
+               .withColumn("strongest", strength == F.max(strength).over(near))
+               .withColumns({"found": F.when(F.col("split"), F.flatten(F.collect_list("found").over(near))).otherwise(F.col("found")),
+                             "start": F.when(F.col("split"), F.min("start").over(near)).otherwise(F.col("start")),
+                             "end": F.when(F.col("split"), F.max("end").over(near)).otherwise(F.col("end"))})
+               .where(~F.col("split") | F.col("strongest")))
+    passages = (chained.groupBy("row", "template", "passage", F.when(F.col("split"), F.col("diagonal")).alias("centre"))
                 .agg(*[F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "t_pairs")],
-                     F.sum("votes").alias("votes"), F.min("start").alias("start"), (F.max("end") + 2).alias("end"))
-                .withColumn("cover", F.least(F.lit(1.0), F.col("votes") / F.col("t_pairs")))
-                .withColumn("cover", F.when(F.col("end") - F.col("start") <= 2 * F.col("t_pairs") + 2, F.col("cover"))))
+                     F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"),
+                     F.min("start").alias("start"), (F.max("end") + 2).alias("end"))
+                .withColumn("cover", F.col("votes") / F.col("t_pairs")))
     phrase = F.col("exact") & (F.col("votes") == F.col("t_pairs"))
     copied = ~F.col("exact") & (F.col("cover") >= least_cover)
     span = F.struct("start", "end", "label", "cover")
