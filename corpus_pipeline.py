@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from widen.llm import mixing, quality, repeats, simhash, wu_manber
 from widen.llm.queries import table
-from widen.llm.staging import split_join, stored
+from widen.llm.staging import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -22,15 +22,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Rows without an id are kept, as no group can name them. Of several rows with the id to be kept, one stays."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=2)
-    kept = groups.where("id = component").groupBy(F.col("id").alias("doc_id")).agg(F.count(F.lit(1)).alias("__rows"))
-    named = split_join(docs.where("doc_id is not null"), kept, ["doc_id"])
-    single, several = named.where("__rows = 1"), named.where("__rows > 1").dropDuplicates(["doc_id"])
-    return (single.unionByName(several).select(docs.columns)
-            .unionByName(docs.where("doc_id is null")))
+    """Keep one document of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be missing. Of several rows with the smallest id, a
+    hash of the text decides; a row without an id stays only if its whole group has none."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicate_groups(rows, shingle=3, max_bits=2, id_col="__row")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "__row")
+    kept = (groups.select(F.col("id").alias("__row"), "component").join(rows.select("__row", rank.alias("rank")), "__row")
+            .groupBy("component").agg(F.min("rank").alias("rank")).select("rank.__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from widen.llm import (boosted_trees, byte_trie, chat, chat_digest, language_model, licenses, mixing, pivot_index, quality,
                        repeats, simhash, suffix_array, warc, wu_manber, zstd_bundle)
 
@@ -51,6 +52,13 @@ def test_repeated_starts_match_counting(texts, length):
     assert [found.tolist() for found in suffix_array.repeated_starts(texts, length)] == expected if texts else True
 
 
+def test_one_of_each_near_duplicate_group_stays(spark):
+    one, other, third = (words(random.Random(seed), 80) for seed in (1, 2, 3))
+    rows = [(1, one, "a"), (1, other, "b"), (2, one, "c"), (3, other, "d"), (None, one, "e"), (None, third, "f"), (None, third, "f")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.source for r in kept.collect()) == ["a", "b", "f"]
+
+
 @pytest.mark.parametrize("length, key_bytes", [(64, 1 << 23), (64, 0), (75, 0), (75, 700)])
 def test_removed_repeats_match_counting(docs, rows, empty, length, key_bytes):
     texts = [(t or "").encode() for _, t, _ in rows]
