@@ -34,10 +34,26 @@ def key_slice(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1024))
 
 
-def left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Keep every left row, once per matching right row (NULL padded if none). A hot or NULL key is split."""
+def split_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str, how: str = "inner") -> DataFrame:
+    """Join on one key that may be hot in ``left``: adaptive execution can spread its rows over several tasks."""
     a, b = left[left_col], right[right_col]
-    return left.join(right, (a == b) & (key_slice(a) == key_slice(b)), "left")
+    return left.join(right, (a == b) & (key_slice(a) == key_slice(b)), how)
+
+
+def left_join(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
+    """Keep every left row, once per matching right row (NULL padded if none). A hot or NULL key is split.
+
+    ``right`` must not itself lie partitioned by :func:`key_slice` of the same key, or it is not shuffled again and
+    nothing is split: build it with :func:`entity_join`."""
+    return split_join(left, right, left_col, right_col, "left")
+
+
+def entity_join(entities: DataFrame, right: DataFrame, key: str, right_col: str, how: str = "left") -> DataFrame:
+    """Join to a table whose ``key`` is unique, where no left row can be hot.
+
+    The result stays partitioned by the key alone: further joins on it need no shuffle, and a later
+    :func:`left_join` from links shuffles it anew, which lets hot links be split."""
+    return entities.join(right, entities[key] == right[right_col], how)
 
 
 def enrich(root: DataFrame, sides: Sequence[Side]) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import norm_text
+from widen.operators.joins import split_join
 from widen.sources.tables import Sources
 
 TRAIN_PERCENT = 80
@@ -47,7 +48,7 @@ def gene_features(src: Sources) -> DataFrame:
     for the mouse gene, then highest support, then one-to-one) carry most of the
     signal; ``max_by`` picks it within the same partial aggregation."""
     o = src.raw("ortholog").where(F.col("mouse_gene_id").isNotNull())
-    links = o.join(human_constraint(src), o["human_gene_id"] == F.col("__h"))
+    links = split_join(o, human_constraint(src), "human_gene_id", "__h")
     rank = F.struct((F.col("is_max_mouse_to_human") == "max").alias("a"), F.col("support_count").alias("b"),
                     (F.col("category") == "one-to-one").alias("c"), F.col("human_gene_id").alias("d"))
     best = F.max_by(F.struct(*[F.col(c) for c in BEST_PARTNER]), rank)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.operators.columns import display
-from widen.operators.joins import Side, bridge_expand, enrich, left_join, outer_link_chain, unmatched
+from widen.operators.joins import Side, bridge_expand, enrich, entity_join, left_join, outer_link_chain, unmatched
 from widen.plans.profiles import human_annotations, human_gene_profile, mouse_gene_profile
 from widen.sources.tables import Sources
 
@@ -32,12 +32,12 @@ def ortholog_human_profile(src: Sources) -> DataFrame:
 
 def mouse_gene_mapping(src: Sources) -> DataFrame:
     """Mouse genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id")
+    return entity_join(src.pre("mouse_gene"), src.pre("mouse_mapping_filter"), "mg_id", "mmf_mouse_gene_id")
 
 
 def human_gene_mapping(src: Sources) -> DataFrame:
     """Human genes with their mapping-filter rows, matched by the filter's gene key."""
-    return left_join(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id")
+    return entity_join(src.pre("human_gene"), src.pre("human_mapping_filter"), "hg_id", "hmf_human_gene_id")
 
 
 def ortholog_mouse_mapping(src: Sources) -> DataFrame:
@@ -54,15 +54,19 @@ def ortholog_mapping(src: Sources, mouse_filter_key: str = "mmf_id", human_filte
     link's gene id. The default keys are the filters' own ids, as the published
     dataset has always been built; pass ``mmf_mouse_gene_id`` / ``hmf_human_gene_id``
     to match by gene key instead. A filter row is attached even when its gene is
-    missing. Joins sharing a key run back to back so one shuffle serves both.
+    missing, so genes and filters are combined by a full outer join first; the links are
+    then shuffled once for each species.
     """
     o = src.pre("ortholog")
     mg = src.pre("mouse_gene").select("mg_id", "mg_mgi_gene_acc_id", "mg_symbol")
     hg = src.pre("human_gene").select("hg_id", "hg_hgnc_acc_id", "hg_symbol")
     mmf = src.pre("mouse_mapping_filter")
     hmf = src.pre("human_mapping_filter")
-    out = enrich(o, [Side(mmf, "o_mouse_gene_id", mouse_filter_key), Side(mg, "o_mouse_gene_id", "mg_id"),
-                     Side(hmf, "o_human_gene_id", human_filter_key), Side(hg, "o_human_gene_id", "hg_id")])
+    mouse = entity_join(mg, mmf, "mg_id", mouse_filter_key, "full").withColumn(
+        "__m", F.coalesce("mg_id", mouse_filter_key))
+    human = entity_join(hg, hmf, "hg_id", human_filter_key, "full").withColumn(
+        "__h", F.coalesce("hg_id", human_filter_key))
+    out = left_join(left_join(o, mouse, "o_mouse_gene_id", "__m"), human, "o_human_gene_id", "__h")
     return out.select(*o.columns, "mg_mgi_gene_acc_id", "mg_symbol", *mmf.columns,
                       "hg_hgnc_acc_id", "hg_symbol", *hmf.columns)
 
@@ -214,10 +218,11 @@ def mapping_key_discrepancy(src: Sources) -> DataFrame:
         by_gene = (filt.join(genes, filt[fk] == genes["__gid"], "left_semi")
                    .groupBy(F.col(fk).alias("__k")).agg(F.array_sort(F.collect_list("id")).alias("__ids")))
         # Filter ids are unique, so matching by id attaches at most one row per link.
-        written = left_join(links, by_id, "__g", "__k").select(
-            "o_id", "__g", F.when(F.col("__fid").isNotNull(), F.array("__fid"))
-            .otherwise(F.array().cast("array<bigint>")).alias("written_filter_ids"))
-        both = left_join(written, by_gene, "__g", "__k")
+        none = F.array().cast("array<bigint>")
+        attached = by_id.join(by_gene.withColumnRenamed("__k", "__gk"), F.col("__k") == F.col("__gk"), "full").select(
+            F.coalesce("__k", "__gk").alias("__key"),
+            F.when(F.col("__fid").isNotNull(), F.array("__fid")).otherwise(none).alias("__written"), "__ids")
+        both = left_join(links, attached, "__g", "__key").withColumn("written_filter_ids", F.coalesce("__written", none))
         part = both.select("o_id", F.lit(side).alias("side"), "written_filter_ids",
                            F.coalesce("__ids", F.array().cast("array<bigint>")).alias("gene_key_filter_ids"))
         part = part.where(F.col("written_filter_ids") != F.col("gene_key_filter_ids"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, sorted_set
-from widen.operators.joins import Side, enrich, left_join
+from widen.operators.joins import Side, entity_join, left_join
 from widen.operators.rollup import attach_set, bridge_sets, dedupe
 from widen.sources.catalog import HUMAN_ANNOTATIONS
 from widen.sources.tables import Sources
@@ -86,9 +86,9 @@ def mouse_gene_profile(src: Sources, cav: DataFrame | None = None, genes: DataFr
     """
     mg = src.pre("mouse_gene") if genes is None else genes
     cav = src.raw("combined_adult_viability") if cav is None else cav
-    rows = left_join(mg, allele_rows(cav), "mg_id", "__gene")
+    rows = entity_join(mg, allele_rows(cav), "mg_id", "__gene")
     syn = mouse_synonym_set_table(src).withColumnRenamed("mg_id", "__sg")
-    out = left_join(rows, syn, "mg_id", "__sg")
+    out = entity_join(rows, syn, "mg_id", "__sg")
     return out.select(*mg.columns, empty_if_null("mgs_synonyms").alias("mgs_synonyms"),
                       "cav_allele_accession_id", "cav_allele_symbol",
                       empty_if_null("cav_category").alias("cav_category"))
@@ -102,9 +102,11 @@ def human_gene_profile(src: Sources, genes: DataFrame | None = None, annotations
     and multiplies the rows: a gene with 2 and 3 rows in two of them gives 6."""
     hg = src.pre("human_gene") if genes is None else genes
     gnp = src.pre("gnomad_plof")
-    rows = left_join(hg, gnp, "hg_id", "gnp_human_gene_id")
+    rows = entity_join(hg, gnp, "hg_id", "gnp_human_gene_id")
     syn = human_synonym_set_table(src).withColumnRenamed("hg_id", "__sg")
-    out = enrich(left_join(rows, syn, "hg_id", "__sg"), annotations)
+    out = entity_join(rows, syn, "hg_id", "__sg")
+    for side in annotations:
+        out = entity_join(out, side.df, side.root_col, side.side_col)
     return out.select(*gnp.columns, *hg.columns, empty_if_null("hgs_synonyms").alias("hgs_synonyms"),
                       *[c for a in annotations for c in a.df.columns])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import list_items, norm_term, sorted_set
-from widen.operators.joins import left_join
+from widen.operators.joins import left_join, split_join
 from widen.operators.rollup import attach_set
 from widen.plans.profiles import human_synonym_sets, mouse_synonym_sets
 from widen.sources.catalog import ID_TABLES, REFERENCES, TABLE_PREFIXES
@@ -145,7 +145,7 @@ def max_flag_inconsistency(src: Sources) -> DataFrame:
         links = o.where(F.col(key).isNotNull())
         best = links.groupBy(F.col(key).alias("__k")).agg(F.max("support_count").alias("best_support"))
         flagged = links.where(F.col(flag) == "max")
-        out = flagged.join(best, flagged[key] == best["__k"])
+        out = split_join(flagged, best, key, "__k")
         parts.append(out.where(F.col("support_count") < F.col("best_support")).select(
             F.col("id").alias("o_id"), F.lit(direction).alias("direction"), "support_count", "best_support"))
     return parts[0].unionByName(parts[1])

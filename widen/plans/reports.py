@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import empty_if_null, list_items, norm_term, norm_text, sorted_set
-from widen.operators.joins import left_join
+from widen.operators.joins import entity_join, left_join, split_join
 from widen.operators.matching import strongest_matching
 from widen.operators.rollup import attach_set
 from widen.operators.topk import top_k_per_group
@@ -42,8 +42,8 @@ def one_to_one_orthologs(src: Sources) -> DataFrame:
     pairs = o.groupBy("mouse_gene_id", "human_gene_id").agg(F.count(F.lit(1)).alias("link_count"))
     m_single = pairs.groupBy(F.col("mouse_gene_id").alias("__m")).count().where(F.col("count") == 1)
     h_single = pairs.groupBy(F.col("human_gene_id").alias("__h")).count().where(F.col("count") == 1)
-    out = pairs.join(m_single, pairs["mouse_gene_id"] == F.col("__m"), "left_semi")
-    out = out.join(h_single, out["human_gene_id"] == F.col("__h"), "left_semi")
+    out = split_join(pairs, m_single, "mouse_gene_id", "__m", "left_semi")
+    out = split_join(out, h_single, "human_gene_id", "__h", "left_semi")
     out = out.join(mg, out["mouse_gene_id"] == mg["__mid"]).join(hg, out["human_gene_id"] == hg["__hid"])
     return out.select("mouse_gene_id", "human_gene_id", "mouse_symbol", "human_symbol", "link_count")
 
@@ -71,9 +71,9 @@ def essential_ortholog_pairs(src: Sources, min_pli: float = 0.9) -> DataFrame:
     mg = src.raw("mouse_gene").select(F.col("id").alias("__mid"), F.col("symbol").alias("mouse_symbol"))
     hg = src.raw("human_gene").select(F.col("id").alias("__hid"), F.col("symbol").alias("human_symbol"))
     pli = max_pli(src).where(F.col("max_pli") >= min_pli)
-    out = o.join(lethal, o["mouse_gene_id"] == lethal["__m"], "left_semi")
-    out = out.join(mg, out["mouse_gene_id"] == mg["__mid"])
-    out = out.join(pli, out["human_gene_id"] == pli["__h"]).join(hg, out["human_gene_id"] == hg["__hid"])
+    mouse = entity_join(mg, lethal, "__mid", "__m", "left_semi")
+    human = entity_join(hg, pli, "__hid", "__h", "inner")
+    out = split_join(split_join(o, mouse, "mouse_gene_id", "__mid"), human, "human_gene_id", "__hid")
     return out.select(F.col("id").alias("o_id"), "mouse_gene_id", "human_gene_id", "mouse_symbol",
                       "human_symbol", "max_pli", "support_count")
 
@@ -84,8 +84,8 @@ def lethality_by_constraint_decile(src: Sources) -> DataFrame:
     o = src.raw("ortholog").where((F.col("is_max_mouse_to_human") == "max") & F.col("mouse_gene_id").isNotNull()
                                   & F.col("human_gene_id").isNotNull())
     pairs = o.select("mouse_gene_id", "human_gene_id").distinct()
-    pairs = pairs.join(max_pli(src), pairs["human_gene_id"] == F.col("__h"))
-    pairs = pairs.join(lethal_flags(src), pairs["mouse_gene_id"] == F.col("__m"))
+    pairs = split_join(pairs, max_pli(src), "human_gene_id", "__h")
+    pairs = split_join(pairs, lethal_flags(src), "mouse_gene_id", "__m")
     decile = F.least(F.lit(9), F.floor(F.col("max_pli") * 10)).cast("int")
     out = pairs.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("pairs"), F.sum(F.col("__lethal").cast("long")).alias("lethal_pairs"))
@@ -216,11 +216,11 @@ def wide_gene_links_fanout(src: Sources) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("fusil_rows"))
     alleles = (src.raw("combined_adult_viability").select("mouse_gene_id", "allele_accession_id", "allele_symbol")
                .distinct().groupBy(F.col("mouse_gene_id").alias("__a")).agg(F.count(F.lit(1)).alias("__n")))
-    mouse = left_join(src.raw("mouse_gene").select(F.col("id").alias("__m")), alleles, "__m", "__a") \
+    mouse = entity_join(src.raw("mouse_gene").select(F.col("id").alias("__m")), alleles, "__m", "__a") \
         .select("__m", F.coalesce("__n", F.lit(1)).alias("mouse_profile_rows"))
     transcripts = src.raw("gnomad_plof").groupBy(F.col("human_gene_id").alias("__t")).agg(
         F.count(F.lit(1)).alias("__n"))
-    human = left_join(src.raw("human_gene").select(F.col("id").alias("__h")), transcripts, "__h", "__t") \
+    human = entity_join(src.raw("human_gene").select(F.col("id").alias("__h")), transcripts, "__h", "__t") \
         .select("__h", F.coalesce("__n", F.lit(1)).alias("human_profile_rows"))
     out = left_join(left_join(left_join(o, fusil, "o_id", "__o"), mouse, "mouse_gene_id", "__m"),
                     human, "human_gene_id", "__h")
