@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from widen.llm import language_model, licenses, mixing, pivot_index, quality, repeats, simhash, warc, wu_manber
+from widen.llm import (alignment, language_model, lexical_search, licenses, mixing, pivot_index, quality, repeats, repetition,
+                       simhash, warc, wu_manber)
+from widen.llm.staging import stored
 from widen.session import work_dir
 
 
@@ -78,3 +82,31 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License labels of every document."""
     return licenses.scan_licenses(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document.
+
+    ``tokenizer_dir`` holds the tokenizers' files; it defaults to the environment variable ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_texts(table(spark, root, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups")
+    counted = alignment.with_corpus_counts(stored(aligned, "aligned"), alignment.piece_count(paths[1]))
+    return counted.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256",
+                          "n_overlaps")
+
+
+def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every document has words enough and does not repeat itself too much."""
+    found = repetition.apply_repetition_rules(table(spark, root, "documents"), also=(3,))
+    repeated = F.col("repeat_words")[0]
+    failed = (F.col("n_words") < 50) | (100 * repeated > 50 * F.col("n_words"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", repeated.alias("n_repeat_words"),
+                        failed.alias("base_failed"), (~failed & (F.size("broken_rules") == 0)).alias("kept"), "broken_rules")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark text best."""
+    found = lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+    return found.withColumnRenamed("item", "item_id")
