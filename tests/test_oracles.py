@@ -14,7 +14,7 @@ from widen.session import work_dir
 SQL_DIR = Path(__file__).resolve().parent.parent / "widen" / "plans" / "sql"
 MODULES = ["widen.plans.profiles", "widen.plans.links", "widen.plans.reports", "widen.plans.quality",
            "widen.plans.viability", "widen.plans.spec", "widen.plans.build", "widen.plans.analytics",
-           "widen.plans.evidence"]
+           "widen.plans.evidence", "widen.plans.neighbours", "widen.plans.suggestions"]
 
 
 def find_query(name: str):
