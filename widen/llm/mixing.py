@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from widen.llm.staging import stored
 
 
+#: Larger rates are drawn as the sum of several draws with means up to this one, which has the same distribution.
+LARGEST_MEAN = 32
+
+
 def _uniform(*values: Column) -> Column:
     """A number in (0, 1) from a hash of ``values``."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
@@ -27,8 +31,8 @@ def _source_key(source: str) -> Column:
 
 def _poisson_steps(mean: Column) -> Column:
     """The distribution function of Poisson(``mean``) at 0, 1, 2, ... until it passes all
-    numbers that :func:`_uniform` can give. Terms are kept as logarithms, so a large mean
-    does not underflow."""
+    numbers that :func:`_uniform` can give. Terms are kept as logarithms, so no mean underflows.
+    The work grows with the square of ``mean``; :func:`mix_sources` keeps it at :data:`LARGEST_MEAN` or below."""
     last = F.ceil(mean + 12 * F.sqrt(mean) + 40).cast("int")
     start = F.struct((-mean).alias("log_term"), F.exp(-mean).alias("sum"), F.array(F.exp(-mean)).alias("steps"))
 
@@ -76,13 +80,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     The rates are a stored table with one row per source. Spark broadcasts it if its files
     are small enough for that; beyond, the join shuffles and splits a hot source."""
     rates = repetition_rates(docs, weights, smoothing, epochs, source_col, text_col)
-    rates = stored(rates.select(_source_key("source").alias("__source"), _poisson_steps(F.col("rate")).alias("__steps")),
-                   "rates")
-    draw = _uniform(F.lit(seed), F.col(id_col), F.col(text_col))
+    draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
+    rates = stored(rates.select(_source_key("source").alias("__source"), draws.alias("__draws"),
+                                _poisson_steps(F.col("rate") / draws).alias("__steps")), "rates")
+
+    def copies(row_hash: Column) -> Column:
+        """All draws of a row added up; a draw is how many steps of the distribution lie below its number."""
+        return F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), lambda total, number: total + F.transform(
+            F.array(_uniform(row_hash, number)), lambda u: F.size(F.filter("__steps", lambda s: s <= u)))[0])
+
+    # The transform over one element makes Spark hash each text once, not once for each draw.
+    drawn = F.transform(F.array(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))), copies)[0]
     repeated = (docs.drop("mix_copy").withColumn("__source", _source_key(source_col)).join(rates, "__source")
-                .withColumn("__copies", F.size(F.filter("__steps", lambda s: s <= draw))).where("__copies > 0")
+                .withColumn("__copies", drawn).where("__copies > 0")
                 .withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
-                .drop("__source", "__steps", "__copies"))
+                .drop("__source", "__draws", "__steps", "__copies"))
     order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(text_col), F.col("mix_copy"))
     return (repeated.withColumn("__order", order).repartition("__order").sortWithinPartitions("__order")
             .drop("__order"))
