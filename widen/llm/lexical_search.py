@@ -55,7 +55,7 @@ def _shard(ids: list, terms: dict[bytes, int], found: list[np.ndarray], impacts:
         **{name: getattr(tree, name).astype(kind).tobytes() for name, kind in _TREE.items()}}], _ARROW)
 
 
-def build_index(docs: DataFrame, texts: int, terms: int, points: int = 1 << 21, id_col: str = "doc_id",
+def build_index(docs: DataFrame, texts: int, terms: int, points: int = 1 << 19, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Index every text of ``docs``; ``texts`` and ``terms`` are its :func:`corpus_size`.
 
@@ -163,7 +163,7 @@ def _search_block(index: DataFrame, block, k: int, item_type: str) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(item, block.value.schema.field("item").type), pa.array(doc_id, pa.int64()),
                                           pa.array(score, pa.int64())], ["item", "doc_id", "score"])
 
-    return index.mapInArrow(run, f"item {item_type}, doc_id long, score long")
+    return index.drop("frequencies").mapInArrow(run, f"item {item_type}, doc_id long, score long")
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
