@@ -13,8 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from widen.llm import alignment, lexical_search, repetition
+from widen.llm import alignment, lexical_search, mixing, repetition
 from widen.llm.k2_treap import K2Treap
 from widen.llm.sparse import Rows
 from widen.llm.staging import stored
@@ -144,9 +145,11 @@ def test_alignment_matches_byte_offsets(spark, docs, rows, share):
     paths = [f"{os.environ['TOKENIZER_DIR']}/{name}" for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     pair = alignment.TokenizerPair(*paths)
     width = len(pair.bytes_b)
+    byte_level = Tokenizer.from_file(paths[0])
+    byte_level.encode_special_tokens = True
     texts, linked = [], Counter()
     for doc_id, text, _ in rows:
-        a, b = pair.a.encode(" " + (text or ""), add_special_tokens=False).ids, pair.b.encode(text or "")
+        a, b = byte_level.encode(" " + (text or ""), add_special_tokens=False).ids, pair.b.encode(text or "")
         whole = (" " + text).encode() if text else None
         if whole != b"".join(pair.bytes_a[t] for t in a) or whole != b"".join(pair.bytes_b[t] for t in b):
             a, b = [], []
@@ -176,3 +179,22 @@ def test_alignment_matches_byte_offsets(spark, docs, rows, share):
     found = alignment.with_corpus_counts(aligned, width, share)
     assert Counter((r.id, r.n_a, r.n_b, r.n_groups, r.groups, r.n_links, r.n_best, r.count_sum) for r in found.collect()) == expected
     assert alignment.with_corpus_counts(alignment.align_texts(docs.limit(0), *paths), width).count() == 0
+
+
+@pytest.mark.parametrize("rate", [0.7, 40.0, 5000.0])
+def test_copies_follow_the_poisson_distribution(spark, rate):
+    texts = 2000 if rate < 100 else 60
+    rows = [(i, "ab", "asked") for i in range(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    counts = docs.select("doc_id").join(mixing.mix_sources(docs, {"asked": 1}, epochs=rate).groupBy("doc_id").count(), "doc_id", "left")
+    found = np.array([r["count"] or 0 for r in counts.collect()])
+    assert abs(found.mean() - rate) < 5 * (rate / texts) ** 0.5
+    assert 0.3 * rate < found.var() < 2 * rate if texts < 100 else 0.85 * rate < found.var() < 1.15 * rate
+    if rate < 1:
+        exact = [math.exp(-rate) * rate ** k / math.factorial(k) for k in range(4)]
+        assert all(abs((found == k).mean() - p) < 0.05 for k, p in enumerate(exact))
+
+
+def test_one_text_a_million_times(spark):
+    docs = spark.createDataFrame([(1, "ab", "small")], "doc_id long, text string, source string")
+    assert abs(mixing.mix_sources(docs, {"small": 1}, epochs=1e6).count() - 1e6) < 6000

@@ -11,7 +11,7 @@ tasks, at most ``1 / share`` of them by arithmetic; the others are looked up by
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from widen.llm.sparse import Rows
 from widen.llm.staging import split_join, stored
 
+#: How byte-level BPE files of this kind cut a text before merging: word endings, letters, numbers, marks, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are aligned together.
 _BYTES_AT_ONCE = 1 << 19
 ALIGNED = ("row long, id long, n_a long, n_b long, n_groups long, n_overlaps long, n_links long, groups string, "
@@ -37,21 +39,27 @@ def _byte_level_table() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """Tokenizer A, a byte-level BPE file, and B, a sentence-piece model, with the bytes of all their tokens."""
+    """Tokenizer A, a byte-level BPE file, and B, a sentence-piece model, with the bytes of all their tokens.
+
+    A is run by ranks: a token's rank is its place among the merges of the file, after the single bytes. Special tokens
+    are left out, so their names in a text are ordinary text."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_level_path)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=piece_path)
+        with open(byte_level_path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
         table = _byte_level_table()
-        vocabulary = self.a.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_a[number] = bytes(table[c] for c in token) if all(c in table for c in token) else token.encode()
+        merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+        tokens = list(dict.fromkeys([*table, *merged]))
+        self.ids_a = np.array([model["vocab"][t] for t in tokens])
+        self.bytes_a = [b""] * (max(model["vocab"].values()) + 1)
+        for token, number in zip(tokens, self.ids_a):
+            self.bytes_a[number] = bytes(table[c] for c in token)
+        self.a = Encoding("byte-level", pat_str=SPLIT, special_tokens={},
+                          mergeable_ranks={self.bytes_a[number]: rank for rank, number in enumerate(self.ids_a)})
+        self.b = SentencePieceProcessor(model_file=piece_path)
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
 
@@ -60,11 +68,13 @@ class TokenizerPair:
         space and the text."""
         asked = [t or "" for t in texts]
         found = []
-        for text, a, b in zip(asked, self.a.encode_batch([" " + t for t in asked], add_special_tokens=False),
-                              self.b.encode(asked, num_threads=1)):
+        for text, b in zip(asked, self.b.encode(asked, num_threads=1)):
             whole = b" " + text.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, a.ids)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-            found.append((a.ids, b) if same else ([], []))
+            if not text or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
+                found.append(([], []))
+                continue
+            a = self.ids_a[self.a.encode_ordinary(" " + text)].tolist()
+            found.append((a, b) if b"".join(map(self.bytes_a.__getitem__, a)) == whole else ([], []))
         return found
 
 
