@@ -120,7 +120,9 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             value = F.when(F.col("choice") == choice, spread).otherwise(value)
         return value
 
-    index = (prints.select("fingerprint").distinct().select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    # Fingerprints are small, but each becomes many entries: share them out before they do.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = (prints.select("fingerprint").distinct().repartition(tasks, "fingerprint").select(F.explode(F.array(*entries)).alias("e")).select("e.*")
              .groupBy("choice", "shared").agg(F.collect_list("rest").alias("rests")).where(F.size("rests") > 1))
     links = index.mapInArrow(_entry_links(_near_masks(max_bits), max_bits),
                              "choice int, shared long, rest_a long, rest_b long")

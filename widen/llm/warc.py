@@ -126,13 +126,16 @@ def write_archive(pages: DataFrame, folder: str, frame_bytes: int = 1 << 20, lea
     return pages.sparkSession.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
 
 
-def read_archive(spark: SparkSession, folder: str, index: DataFrame | None = None) -> DataFrame:
+def read_archive(spark: SparkSession, folder: str, index: DataFrame | None = None, frames_per_task: int = 16) -> DataFrame:
     """The records that ``index`` names, or all of the archive under ``folder``.
 
     Tasks share out frames, not files: each opens a bundle, finds the frame through the seek table and
     decompresses that frame only. Revisit records have an empty payload and the length and digest of the full one."""
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index") if index is None else index
     frames = index.groupBy("bundle", "bundle_bytes", "frame").agg(F.array_sort(F.collect_list("offset")).alias("offsets"))
+    # The index rows are small, but each stands for a whole frame.
+    tasks = -(-index.select("bundle", "frame").distinct().count() // frames_per_task) or 1
+    frames = frames.repartition(tasks, "bundle", "frame")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _file_system(folder)
