@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from widen.llm.byte_trie import END, ByteTrie, contexts, shorter_levels
 from widen.llm.staging import stored
 
-#: Texts whose words are held together while they are scored.
-_ROWS_AT_ONCE = 2000
+#: Texts that are scored together. Their numbers are packed into one byte beside the contexts, so that both are sorted at once.
+_ROWS_AT_ONCE = 256
 #: Distinct contexts that a task holds while it counts them.
 _CODES_AT_ONCE = 1 << 21
 SCORED = ("row long, id long, learnt boolean, n_tokens long, n_known long, log_counts double, score double, "
@@ -52,8 +53,11 @@ def _normal(text: bytes | None) -> bytes:
 def count_contexts(docs: DataFrame, order: int, learnt: str = "learnt", text_col: str = "text") -> DataFrame:
     """``code`` (a byte of a text after ``order`` others), its ``uses`` in all texts and in the ``learnt`` ones."""
     def merged(parts: list[np.ndarray]) -> np.ndarray:
-        codes, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return np.stack([codes, np.bincount(place, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)])
+        codes, uses = np.concatenate(parts, axis=1)
+        order = np.argsort(codes, kind="stable")  # merges the sorted parts
+        codes = codes[order]
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        return np.stack([codes[first], np.add.reduceat(uses[order], first)])
 
     def rows(part: np.ndarray) -> Iterator[pa.RecordBatch]:
         for at in range(0, part.shape[1], _CODES_AT_ONCE // 8):
@@ -148,35 +152,31 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 6, word_share: floa
         logs, (common_codes, common_logs) = words_sent.value, codes_sent.value
         row = TaskContext.get().partitionId() << 40
         for batch in (b.slice(at, _ROWS_AT_ONCE) for b in batches for at in range(0, len(b), _ROWS_AT_ONCE)):
-            place: dict[bytes, int] = {END: 0}
-            texts = [np.fromiter((place.setdefault(w, len(place)) for w in [*(text or b"").lower().split(), END]), np.int64)
-                     for text in batch.column(2).to_pylist()]
-            words = list(place)
-            log = np.fromiter((logs.get(w, np.nan) for w in words), float, len(words))
-            sums, rare, rare_counts, ends = [], [], [], [0]
-            for ids in texts:
-                own = log[ids]
+            sums, rare = [], []
+            for text in batch.column(2).to_pylist():
+                words = [*(text or b"").lower().split(), END]
+                own = np.fromiter(map(logs.get, words, repeat(np.nan)), float, len(words))
                 unsure = np.isnan(own)
-                which, often = np.unique(ids[unsure], return_counts=True)
-                rare.append(which)
-                rare_counts.append(often)
-                ends.append(ends[-1] + len(which))
-                sums.append((len(ids), len(ids) - int(unsure.sum()), float(own[~unsure].sum())))
+                rare.append(Counter(compress(words, unsure.tolist())))
+                sums.append((len(words), len(words) - int(unsure.sum()), float(own[~unsure].sum())))
+            ends = np.concatenate([[0], np.cumsum([len(r) for r in rare])])
             columns = list(zip(*sums)) or [[]] * 3
             scores, missing = np.zeros(len(sums)), [np.zeros((2, 0), np.int64)]
             for codes, text in contexts((_normal(t.as_py()) for t in batch.column(2)), order):
-                by_code = np.argsort(codes)
-                codes, text = codes[by_code], text[by_code]
-                at = np.searchsorted(common_codes, codes)
-                found = at < len(common_codes)
-                found[found] = common_codes[at[found]] == codes[found]
-                scores += np.bincount(text[found], common_logs[at[found]], len(sums))
+                packed = np.sort((codes.astype(np.uint64) << np.uint64(8)) | text.astype(np.uint64))
+                codes, text = (packed >> np.uint64(8)).view(np.int64), (packed & np.uint64(255)).view(np.int64)
+                first = np.flatnonzero(np.diff(codes, prepend=-1))
+                uses = np.diff(first, append=len(codes))
+                at = np.minimum(np.searchsorted(common_codes, codes[first]), max(len(common_codes) - 1, 0))
+                hit = common_codes[at] == codes[first] if len(common_codes) else np.zeros(len(first), bool)
+                found = np.repeat(hit, uses)
+                log = np.repeat(np.where(hit, common_logs[at], 0.0) if len(common_codes) else np.zeros(len(first)), uses)
+                scores += np.bincount(text, log, len(sums))
                 missing.append(np.stack([text[~found], codes[~found]]))
             text, codes = np.concatenate(missing, axis=1)
             code_ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(sums)))])
-            looked_up = pa.StructArray.from_arrays(
-                [pa.array(words, pa.binary()).take(pa.array(np.concatenate([*rare, np.zeros(0, np.int64)]).astype(np.int64))),
-                 pa.array(np.concatenate([*rare_counts, np.zeros(0, np.int64)]).astype(np.int64))], ["word", "n"])
+            looked_up = pa.StructArray.from_arrays([pa.array([w for r in rare for w in r], pa.binary()),
+                                                    pa.array([n for r in rare for n in r.values()], pa.int64())], ["word", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(sums))), batch.column(0), batch.column(1),
                  *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))), pa.array(scores),
