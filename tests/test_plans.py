@@ -11,7 +11,8 @@ from widen.plans import analytics, reports, viability
 from widen.sources.tables import Sources
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
-EXTRA = ["approx_distinct_genes_per_category", "approx_constraint_quantiles", "frequent_synonym_terms"]
+EXTRA = ["approx_distinct_genes_per_category", "approx_constraint_quantiles", "frequent_synonym_terms", "human_gene_profile",
+         "ortholog_human_profile", "human_synonym_sets", "mouse_synonym_sets", "gene_search_documents"]
 WRITES = {"build_gene_link_datasets", "build_gene_link_datasets_capped", "merge_viability_updates",
           "quarantine_viability_rows", "load_prefixed_sources", "export_search_feed"}
 

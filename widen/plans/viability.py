@@ -12,7 +12,7 @@ from widen.functions.sets import norm_term, norm_text, utc_month
 from widen.operators.joins import left_join
 from widen.operators.ordered import previous_value
 from widen.plans.profiles import mouse_gene_profile
-from widen.session import work_dir
+from widen.session import checkpoint_dir, work_dir
 from widen.sources.sinks import complete_parts
 from widen.sources.tables import Sources
 
@@ -134,6 +134,8 @@ def quarantine_viability_rows(src: Sources, table_dir: str) -> DataFrame:
     genes = src.raw("mouse_gene").select(F.col("id").alias("__known"))
     judged = cav.join(genes, cav["mouse_gene_id"] == genes["__known"], "left") \
         .withColumn("reason", quarantine_reason()).drop("__known")
+    checkpoint_dir(spark)
+    judged = judged.checkpoint()  # both tables are written from one join
     judged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{table_dir}/clean")
     judged.where(F.col("reason").isNotNull()).select("id", "mouse_gene_id", "category", "reason") \
         .write.mode("overwrite").parquet(f"{table_dir}/quarantine")
