@@ -111,6 +111,28 @@ def test_top_inner_products_are_exact(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_top_inner_products_skip_distant_annuli(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(12, 16))
+    vectors = centres[rng.integers(0, 12, 1200)] + rng.normal(scale=0.03, size=(1200, 16))
+    vectors = np.floor(vectors / np.linalg.norm(vectors, axis=1)[:, None] * 256).astype(int)
+    rows = spark.createDataFrame([(i, v.tolist(), i % 50 == 0) for i, v in enumerate(vectors)],
+                                 "id long, vector array<long>, query boolean")
+    compared = spark.sparkContext.accumulator(0)
+    got = pivot_index.top_inner_products(rows, pivots=24, annulus_rows=32, compared=compared).collect()
+    expected = set()
+    for q in range(0, 1200, 50):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(1200), -scores)) if i != q][:5]
+        expected |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(best)}
+    assert {tuple(r) for r in got} == expected
+    assert 0 < compared.value < 24 * 1200 / 4
+
+
+def test_top_inner_products_of_an_empty_table(spark):
+    assert pivot_index.top_inner_products(spark.createDataFrame([], "id long, vector array<long>, query boolean")).count() == 0
+
+
 def test_contamination_matches_word_windows(docs, rows, spark):
     items = [(1, " ".join(rows[6][1].split()[:20])), (2, "is is"), (3, None), (None, rows[8][1]), (4, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
