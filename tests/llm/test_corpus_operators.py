@@ -136,7 +136,7 @@ def test_top_inner_products_of_an_empty_table(spark):
 def test_contamination_matches_word_windows(docs, rows, spark):
     items = [(1, " ".join(rows[6][1].split()[:20])), (2, "is is"), (3, None), (None, rows[8][1]), (4, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
-    for block_bytes in (16 << 20, 40):
+    for block_bytes in (16 << 20, 20):
         for r in wu_manber.find_contamination(docs, bench, window=5, block_bytes=block_bytes).collect():
             own, hit, found = wu_manber.words_of((r.text or "").encode()), set(), set()
             for item, text in items:

@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widen.llm.staging import extended
+from widen.llm.staging import extended, stored
+
+#: Blocks of the benchmark that one stage searches for.
+_BLOCKS_AT_ONCE = 4
 
 _LETTERS = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
 #: Lower-cases A-Z and turns every byte that is no part of a word into a space.
@@ -35,12 +38,14 @@ class PatternSet:
 
     def __init__(self, items: list[tuple[object, bytes | None]], window: int = 13, block: int = 3):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
+        owners: dict[int, dict[tuple, tuple]] = defaultdict(dict)
         for item, text in items:
             ids = tuple(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text))
-            size = min(window, len(ids))
+            size, own = min(window, len(ids)), (item,)  # one tuple for all windows that no other item has
             for start in range(len(ids) - size + 1 if size else 0):
-                owners[size][ids[start:start + size]].add(item)
+                before = owners[size].setdefault(ids[start:start + size], own)
+                if item not in before:
+                    owners[size][ids[start:start + size]] = before + own
         self.tables = []
         for size, patterns in sorted(owners.items()):
             b = min(block, size)
@@ -50,7 +55,7 @@ class PatternSet:
                 for end in range(b, size + 1):
                     key = pattern[end - b:end]
                     shifts[key] = min(shifts.get(key, size), size - end)
-                buckets[pattern[-b:]].append((pattern, frozenset(own)))
+                buckets[pattern[-b:]].append((pattern, own))
             self.tables.append((size, b, shifts, dict(buckets)))
 
     def search(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set]:
@@ -70,7 +75,7 @@ class PatternSet:
                 for pattern, own in buckets[key]:
                     if pattern == here:
                         ranges.append((end - size, end))
-                        found |= own
+                        found.update(own)
                 end += 1
         merged: list[tuple[int, int]] = []
         for start, end in sorted(ranges):
@@ -81,8 +86,6 @@ class PatternSet:
         return len(words), merged, found
 
 
-
-
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list]:
     """The benchmark in lists of about ``block_bytes`` of text."""
     items = benchmark.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -95,7 +98,7 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_bytes: int)
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20,
                        id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-                       item_text_col: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
+                       item_text_col: str = "text", block_bytes: int = 2 << 20) -> DataFrame:
     """Mark the words of every document that lie inside a benchmark window.
 
     Returns the columns of ``docs`` and ``n_words``, ``n_hit``, ``hits`` (word ranges, end
@@ -104,8 +107,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     ``docs`` with these names are replaced. NULL and empty texts have no words. An item without
     an id counts for the hits but is not listed. Repeated rows are judged alike.
 
-    The search tables are sent to all tasks in blocks of ``block_bytes`` of benchmark text; each
-    document passes all blocks in one scan, so a large benchmark needs more time but no more room."""
+    The search tables are sent to all tasks in blocks of ``block_bytes`` of benchmark text, and take up to a hundred
+    times that room. One scan of the documents searches for four blocks; its result is stored before the next
+    scan, so a larger benchmark needs more time but no more memory."""
     added = {"n_words": "long", "hits": "array<struct<start:bigint,end:bigint>>", "items": "array<string>"}
     docs = docs.drop(*added, "n_hit", "items_sha256", "contaminated")
     schema = extended(docs, ", ".join(f"{name} {kind}" for name, kind in added.items()))
@@ -126,13 +130,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                     [*batch.columns[:width], *(pa.array(r, t) for r, t in zip(rows, types))], batch.schema.names)
         return run
 
-    passes = 0
+    context, sent = docs.sparkSession.sparkContext, []
     for block in _blocks(benchmark, item_id_col, item_text_col, block_bytes):
-        tables = docs.sparkSession.sparkContext.broadcast(PatternSet(block, window))
-        result = result.mapInArrow(scan(tables), schema)
-        passes += 1
-    if not passes:
-        result = result.mapInArrow(scan(docs.sparkSession.sparkContext.broadcast(PatternSet([], window))), schema)
+        if len(sent) == _BLOCKS_AT_ONCE:
+            result = stored(result, "searched")
+            while sent:
+                sent.pop().unpersist()
+        sent.append(context.broadcast(PatternSet(block, window)))
+        result = result.mapInArrow(scan(sent[-1]), schema)
+    if not sent:
+        result = result.mapInArrow(scan(context.broadcast(PatternSet([], window))), schema)
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("last"))
     n_hit = F.aggregate(F.array_sort("hits"), start, lambda acc, r: F.struct(
         (acc["n"] + F.greatest(F.lit(0).cast("long"), r["end"] - F.greatest(acc["last"], r["start"]))).alias("n"),
