@@ -23,7 +23,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from widen.operators.joins import left_join
+from widen.operators.joins import left_join, split_join
 from widen.session import checkpoint_dir
 
 
@@ -61,3 +61,41 @@ def component_sizes(nodes: DataFrame) -> DataFrame:
     is an aggregate joined back by label, in a join that splits one huge component over many tasks."""
     sizes = nodes.groupBy(F.col("label").alias("__l")).agg(F.count(F.lit(1)).alias("cluster_size"))
     return left_join(nodes, sizes, "label", "__l").drop("__l")
+
+
+def updated_components(nodes: DataFrame, before: DataFrame, after: DataFrame, left: str, right: str) -> DataFrame:
+    """The components of the links ``after``, from the labelled ``nodes`` of the links ``before``.
+
+    The result equals :func:`bipartite_components` of ``after``, but only what changed is labelled again. A component
+    that lost a link may fall apart, so its remaining links are followed anew. Any other component stays whole: it
+    takes part as a single node, named by its label, and only if a new link reaches it. NULL ends are ignored."""
+    checkpoint_dir(after.sparkSession)
+
+    def ends(links: DataFrame, stood: bool) -> DataFrame:
+        return links.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(
+            F.col(left).alias("l"), F.col(right).alias("r"), F.lit(stood).alias("was"), F.lit(not stood).alias("now"))
+
+    links = ends(before, True).unionByName(ends(after, False)).groupBy("l", "r").agg(
+        F.max("was").alias("was"), F.max("now").alias("now")).checkpoint()
+
+    def labelled(rows: DataFrame, side: str, end: str) -> DataFrame:
+        known = nodes.where(F.col("side") == side).select(F.col("node").alias("__n"), "label")
+        return left_join(rows, known, end, "__n").drop("__n")
+
+    broken = labelled(links.where("not now"), "left", "l").select(F.col("label").alias("__b")).distinct().checkpoint()
+
+    def whole(rows: DataFrame, how: str = "left_anti") -> DataFrame:
+        return split_join(rows, broken, "label", "__b", how)
+
+    added = labelled(links.where("now and not was"), "left", "l").checkpoint()
+    reached = labelled(added.select("r").distinct(), "right", "r")
+    parts = [whole(labelled(links.where("now and was"), "left", "l"), "left_semi").select("l", "r"),
+             whole(added, "left").select(F.when(F.col("__b").isNull(), F.coalesce("label", "l")).otherwise(F.col("l")).alias("l"), "r"),
+             whole(reached.where("label is not null")).select(F.col("label").alias("l"), "r")]
+    again = bipartite_components(parts[0].unionByName(parts[1]).unionByName(parts[2]), "l", "r")
+    kept = whole(nodes).select("side", "node", "label")
+    merged = again.where("side = 'left'").select(F.col("node").alias("__l"), F.col("label").alias("__new"))
+    same = kept.select(F.col("side").alias("__side"), F.col("node").alias("__node"))
+    rest = again.join(same, (F.col("side") == F.col("__side")) & (F.col("node") == F.col("__node")), "left_anti")
+    return left_join(kept, merged, "label", "__l").select(
+        "side", "node", F.coalesce("__new", "label").alias("label")).unionByName(rest.select("side", "node", "label"))

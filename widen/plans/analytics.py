@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from widen.functions.sets import norm_text
-from widen.operators.graph import bipartite_components, component_sizes
+from widen.operators.graph import bipartite_components, component_sizes, updated_components
 from widen.operators.sketches import approx_distinct, approx_quantiles, top_terms
 from widen.sources.tables import Sources
 
@@ -25,6 +25,23 @@ def ortholog_gene_clusters(src: Sources) -> DataFrame:
                       "cluster_size")
 
 
+def gene_cluster_changes(src: Sources, before: DataFrame, clusters: DataFrame | None = None) -> DataFrame:
+    """Every gene whose cluster differs from that of the last build, to update an index of clusters in place.
+
+    ``before`` is the link table of the last build and ``clusters`` its labelled nodes, worked out here if not stored.
+    Today's clusters are derived from them: only those that lost a link or gained one are followed again. A gene without
+    links has no cluster (NULL)."""
+    ends = ("mouse_gene_id", "human_gene_id")
+    old = bipartite_components(before, *ends) if clusters is None else clusters
+    new = updated_components(old, before, src.raw("ortholog"), *ends)
+    both = old.select("side", "node", F.col("label").alias("was"), F.lit(None).cast("long").alias("now")).unionByName(
+        new.select("side", "node", F.lit(None).cast("long").alias("was"), F.col("label").alias("now")))
+    species = F.when(F.col("side") == "left", "mouse").otherwise("human")
+    return both.groupBy(species.alias("species"), F.col("node").alias("gene_id")).agg(
+        F.max("was").alias("previous_cluster_id"), F.max("now").alias("cluster_id")).where(
+        ~F.col("previous_cluster_id").eqNullSafe(F.col("cluster_id")))
+
+
 def cluster_size_histogram(src: Sources) -> DataFrame:
     """Components per size with their mouse and human gene counts."""
     nodes = bipartite_components(src.raw("ortholog"), "mouse_gene_id", "human_gene_id")
@@ -61,6 +78,11 @@ def ortholog_gene_clusters_query(spark: SparkSession, root: str) -> DataFrame:
     return ortholog_gene_clusters(Sources(spark, root))
 
 
+def gene_cluster_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return gene_cluster_changes(src, src.raw("ortholog_previous"))
+
+
 def cluster_size_histogram_query(spark: SparkSession, root: str) -> DataFrame:
     return cluster_size_histogram(Sources(spark, root))
 
