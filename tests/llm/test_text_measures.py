@@ -9,6 +9,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 from widen.llm import alignment, lexical_search, mixing, repetition
 from widen.llm.k2_treap import K2Treap
 from widen.llm.sparse import Rows
-from widen.llm.staging import stored
+from widen.llm.staging import single_row_batches, stored
 
 DOCS = "doc_id long, text string, terms string"
 
@@ -116,6 +118,23 @@ def test_search_matches_scoring_every_document(spark, docs, rows, points, block_
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_index_shards_are_held_one_at_a_time(spark, docs):
+    """A shard takes megabytes, so files and batches give a task one of them, not all that it searches."""
+    index = lexical_search.stored_index(docs.coalesce(1), *lexical_search.corpus_size(docs), points=8)
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    sizes = [g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)]
+    assert len(sizes) > 2 and set(sizes) == {1}
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with single_row_batches(spark):
+        assert {r.n for r in index.select("height").coalesce(1).mapInArrow(rows, "n long").collect()} == {1}
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_search_without_documents_or_items(spark, docs):
     items = spark.createDataFrame([(1, "river")], "item_id long, text string")
     assert lexical_search.rank_documents(docs.limit(0), items).count() == 0
