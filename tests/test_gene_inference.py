@@ -38,6 +38,15 @@ def test_overlaps_match_comparing_all(spark):
     assert overlapping_pairs(df.limit(0), "id", "c", "s", "e").count() == 0
 
 
+def test_overlaps_keep_columns_of_both_rows(spark):
+    """What is known of a row comes with its pairs, which are then not joined to anything."""
+    df = spark.createDataFrame([(1, "X", 0, 9, "a"), (2, "X", 5, 7000, None), (3, "X", 8, 8, "c")], "id long, c string, s long, e long, note string")
+    notes = {1: "a", 2: None, 3: "c"}
+    got = [(r.a, r.b, r.a_note, r.b_note) for r in overlapping_pairs(df, "id", "c", "s", "e", keep=["note"]).collect()]
+    assert {frozenset(r[:2]) for r in got} == {frozenset(p) for p in ((1, 2), (1, 3), (2, 3))}
+    assert got == [(a, b, notes[a], notes[b]) for a, b, _, _ in got]
+
+
 @pytest.mark.parametrize("frequent", [0, 3, 1000])
 def test_similar_sets_match_comparing_all(spark, frequent):
     rng = random.Random(6)

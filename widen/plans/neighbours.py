@@ -18,12 +18,14 @@ def overlapping_gene_lethality(src: Sources) -> DataFrame:
     ``main_neighbour_id`` is the lethal neighbour that shares most positions (``shared_positions``), ties to the smaller
     id. The pairs of a gene are added up in the tasks that find them, before any shuffle by gene."""
     genes = src.raw("mouse_gene")
-    pairs = overlapping_pairs(genes, "id", "mgi_chromosome", "mgi_start", "mgi_stop")
-    both = pairs.select(F.inline(F.array(*[F.struct(F.col(x).alias("gene"), F.col(y).alias("other"), "shared")
-                                           for x, y in (("a", "b"), ("b", "a"))])))
     flags = lethal_flags(src)
-    lethal = flags.where("__lethal").select(F.col("__m").alias("lethal_id"))
-    found = both.join(lethal, both["other"] == lethal["lethal_id"], "left").groupBy("gene").agg(
+    placed = entity_join(genes.select("id", "mgi_chromosome", "mgi_start", "mgi_stop"), flags, "id", "__m")
+    pairs = overlapping_pairs(placed.withColumn("lethal", F.coalesce("__lethal", F.lit(False))), "id", "mgi_chromosome", "mgi_start",
+                              "mgi_stop", keep=["lethal"])
+    both = pairs.select(F.inline(F.array(*[
+        F.struct(F.col(x).alias("gene"), F.when(F.col(f"{y}_lethal"), F.col(y)).alias("lethal_id"), "shared")
+        for x, y in ("ab", "ba")])))
+    found = both.groupBy("gene").agg(
         F.count(F.lit(1)).alias("overlapping_genes"), F.count("lethal_id").alias("lethal_neighbours"),
         F.min(F.when(F.col("lethal_id").isNotNull(), F.struct((-F.col("shared")).alias("order"), "lethal_id"))).alias("main"))
     named = genes.select(F.col("id").alias("mouse_gene_id"), "symbol")
