@@ -164,6 +164,14 @@ def test_components_converge_fast_on_long_chains(spark):
     assert got == {(("left" if s == "mouse" else "right"), n): lab for (s, n), (lab, _) in expected.items()}
 
 
+def test_links_of_a_hub_are_gone_after_one_round(spark):
+    """A round drops the links it has merged, so later rounds do not move them again."""
+    edges = [(m, 1) for m in range(50)] + [(m, 100 + m) for m in range(50)]
+    df = spark.createDataFrame(edges, "m long, h long")
+    got = bipartite_components(df, "m", "h", max_iterations=1).collect()
+    assert {(r.side, r.node, r.label) for r in got} == {("left", m, 0) for m, _ in edges} | {("right", h, 0) for _, h in edges}
+
+
 def test_description_builds_any_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     desc = spec.DatasetSpec(
