@@ -13,7 +13,7 @@ from widen.operators.columns import DuplicateColumnError, prefix
 from widen.plans import build, links, profiles, viability
 from widen.sources.jdbc import Connection, read_jdbc, write_jdbc
 from widen.sources.sinks import (IncompleteDatasetError, OverlappingPathError, SeparatorInValueError, export_feed,
-                                 read_dataset)
+                                 read_dataset, read_feed)
 from widen.sources.tables import Sources
 from widen.streaming.changelog import compact
 from widen.streaming.links import link_enrichment_result, start_link_enrichment, store_profile
@@ -90,6 +90,16 @@ def test_feed_round_trip_and_separator_check(spark, data_dir, tmp_path):
     assert not os.path.exists(target)
 
 
+def test_feed_files_are_compressed_unless_asked_otherwise(spark, tmp_path):
+    rows = spark.createDataFrame([(n, ["same text"] * 20) for n in range(2000)], "id long, s array<string>").coalesce(1)
+    sizes = {}
+    for name, options in (("packed", {}), ("plain", {"compression": "none"})):
+        path = export_feed(rows, str(tmp_path / name), **options)
+        assert read_feed(spark, path, rows.columns).count() == 2000
+        sizes[name] = sum(f.stat().st_size for f in (tmp_path / name).glob("part-*"))
+    assert sizes["packed"] * 5 < sizes["plain"]
+
+
 def test_preview_cells_rebuild_rows(spark, data_dir, tmp_path):
     out = str(tmp_path / "preview")
     build.build_gene_link_datasets(spark, f"{data_dir}/sf0.001", out)
