@@ -13,7 +13,7 @@ from widen.operators.columns import DuplicateColumnError, prefix
 from widen.plans import build, links, profiles, viability
 from widen.sources.jdbc import Connection, read_jdbc, write_jdbc
 from widen.sources.sinks import (IncompleteDatasetError, OverlappingPathError, SeparatorInValueError, export_feed,
-                                 read_dataset, read_feed)
+                                 read_dataset, read_feed, write_dataset)
 from widen.sources.tables import Sources
 from widen.streaming.changelog import compact
 from widen.streaming.links import link_enrichment_result, start_link_enrichment, store_profile
@@ -100,6 +100,20 @@ def test_feed_files_are_compressed_unless_asked_otherwise(spark, tmp_path):
     assert sizes["packed"] * 5 < sizes["plain"]
 
 
+def test_writes_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString("\n").splitlines() if "/shuffle_" in name}
+
+    before = shuffle_files()
+    df = spark.range(1000).repartition(7, "id").withColumn("s", F.array(F.col("id").cast("string")))
+    write_dataset(df, str(tmp_path / "dataset"))
+    export_feed(df, str(tmp_path / "feed"))
+    assert shuffle_files() <= before
+    df.write.parquet(str(tmp_path / "other"))  # the session's own setting holds again
+    assert not shuffle_files() <= before
+
+
 def test_preview_cells_rebuild_rows(spark, data_dir, tmp_path):
     out = str(tmp_path / "preview")
     build.build_gene_link_datasets(spark, f"{data_dir}/sf0.001", out)
