@@ -68,3 +68,11 @@ def split_keys(df) -> set[str]:
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_hot_gene_is_split(spark, hot_root, build, keys):
     assert keys <= split_keys(build(Sources(spark, hot_root)))
+
+
+def test_links_of_a_hot_gene_are_checked_by_several_tasks(spark, hot_root):
+    df = reports.one_to_one_orthologs(Sources(spark, hot_root))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    checks = [line for line in final.splitlines() if "SortMergeJoin" in line and "__hid#" in line and "LeftSemi" in line]
+    assert checks and all("skew=true" in line for line in checks)

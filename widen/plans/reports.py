@@ -37,8 +37,8 @@ def one_to_one_orthologs(src: Sources) -> DataFrame:
     o = src.raw("ortholog").where(F.col("mouse_gene_id").isNotNull() & F.col("human_gene_id").isNotNull())
     mg = src.raw("mouse_gene").select(F.col("id").alias("__mid"), F.col("symbol").alias("mouse_symbol"))
     hg = src.raw("human_gene").select(F.col("id").alias("__hid"), F.col("symbol").alias("human_symbol"))
-    o = o.join(mg.select("__mid"), o["mouse_gene_id"] == F.col("__mid"), "left_semi")
-    o = o.join(hg.select("__hid"), o["human_gene_id"] == F.col("__hid"), "left_semi")
+    o = split_join(o, mg.select("__mid"), "mouse_gene_id", "__mid", "left_semi")
+    o = split_join(o, hg.select("__hid"), "human_gene_id", "__hid", "left_semi")
     pairs = o.groupBy("mouse_gene_id", "human_gene_id").agg(F.count(F.lit(1)).alias("link_count"))
     m_single = pairs.groupBy(F.col("mouse_gene_id").alias("__m")).count().where(F.col("count") == 1)
     h_single = pairs.groupBy(F.col("human_gene_id").alias("__h")).count().where(F.col("count") == 1)
