@@ -131,6 +131,11 @@ def test_description_rejects_duplicate_columns(spark, data_dir):
         spec.build_from_root(spark, f"{data_dir}/sf0.001", bad)
 
 
+def test_classifier_reads_its_sources_once(spark, data_dir):
+    scored = classifier.lethality_classifier(Sources(spark, f"{data_dir}/sf0.001"))
+    assert "FileScan" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_classifier_shape_and_quality(spark, data_dir):
     src = Sources(spark, f"{data_dir}/sf0.01")
     scored = classifier.lethality_classifier(src)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from widen.functions.sets import norm_text
 from widen.operators.joins import split_join
+from widen.session import checkpoint_dir
 from widen.sources.tables import Sources
 
 TRAIN_PERCENT = 80
@@ -98,6 +99,8 @@ def lethality_classifier(src: Sources, seed: int = 7) -> DataFrame:
                                              for c in FEATURES])
     data = filled.join(labels(src), filled["mouse_gene_id"] == F.col("__g"), "left").drop("__g") \
         .withColumn("in_test", in_test())
+    checkpoint_dir(src.spark)
+    data = data.checkpoint()  # read to see the labels, to train and to score
     train = data.where(~F.col("in_test") & F.col("label").isNotNull())
     if train.select("label").distinct().limit(2).count() < 2:
         # nothing to separate: every training gene has the same label (or there are none)
