@@ -76,3 +76,19 @@ def test_links_of_a_hot_gene_are_checked_by_several_tasks(spark, hot_root):
     final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
     checks = [line for line in final.splitlines() if "SortMergeJoin" in line and "__hid#" in line and "LeftSemi" in line]
     assert checks and all("skew=true" in line for line in checks)
+
+
+def test_rows_with_unique_ids_are_validated_in_place(spark, hot_root, data_dir):
+    """Whole rows are compared without a shuffle, and the report is the same if the repeated ids are too many for that."""
+    df = quality.validate_source_tables(Sources(spark, hot_root))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
+    assert not [line for line in final.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    # Made up for the test: some links appear twice, some ids are NULL or name two different links.
+    o = src.raw("ortholog")
+    src._raw["ortholog"] = o.unionByName(o.where("id % 7 = 0")).unionByName(o.where("id % 5 = 0").withColumn("category", F.lit("other"))) \
+        .withColumn("id", F.when(F.col("id") % 11 != 0, F.col("id")))
+    found = [{tuple(r) for r in quality.validate_source_tables(src, n).collect()} for n in (0, 500_000)]
+    rows = src.raw("ortholog").collect()
+    assert found[0] == found[1] and ("ortholog", "repeated_row", "*", len(rows) - len({tuple(r) for r in rows})) in found[0]

@@ -3,6 +3,8 @@ names and values that break their own bounds."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from widen.functions.sets import list_items, norm_term, sorted_set
 from widen.operators.joins import left_join, split_join
 from widen.operators.rollup import attach_set
 from widen.plans.profiles import human_synonym_sets, mouse_synonym_sets
+from widen.session import checkpoint_dir
 from widen.sources.catalog import ID_TABLES, REFERENCES, TABLE_PREFIXES
 from widen.sources.tables import Sources
 
@@ -208,13 +211,14 @@ def _report(table: str, check: str, column: str, value) -> "F.Column":
                     F.lit(column).alias("column_name"), F.coalesce(value, F.lit(0)).cast("bigint").alias("bad_rows"))
 
 
-def validate_source_tables(src: Sources) -> DataFrame:
+def validate_source_tables(src: Sources, sent_ids: int = 500_000) -> DataFrame:
     """One row per (table, check, column): NULL foreign keys, dangling foreign keys,
     rows whose id repeats, and repeated whole rows. Zero counts are reported too.
 
     Per table, one pass counts the NULL keys (a global partial aggregate over the key
-    columns only). Identical rows share their id, so ids are counted first and whole
-    rows compared only where an id repeats; a table without ids is narrow and compared whole. Dangling keys are found per
+    columns only). Identical rows share their id, so the ids of all tables are counted first and whole
+    rows compared only where an id repeats. As few ids should, they are sent to the rows, which then need no shuffle;
+    more than ``sent_ids`` of them are joined instead. A table without ids is narrow and compared whole. Dangling keys are found per
     target: the keys of every column that points at one target are tagged with their
     table and column, unioned, and anti-joined once against the target's keys, so
     each target key column is read once. Nothing is collected."""
@@ -224,6 +228,10 @@ def validate_source_tables(src: Sources) -> DataFrame:
     for ref in REFERENCES:
         by_table.setdefault(ref.table, []).append(ref)
         by_target.setdefault((ref.target, ref.target_column), []).append(ref)
+    checkpoint_dir(src.spark)
+    ids = reduce(DataFrame.unionByName, [src.raw(t).select(F.lit(t).alias("__table"), F.col("id").alias("__id")) for t in ID_TABLES])
+    repeats = ids.groupBy("__table", "__id").agg(F.count(F.lit(1)).alias("__m")).where(F.col("__m") > 1).checkpoint()
+    few = repeats.count() <= sent_ids
     for table in TABLE_PREFIXES:
         t = src.raw(table)
         refs = by_table.get(table, [])
@@ -233,9 +241,9 @@ def validate_source_tables(src: Sources) -> DataFrame:
                                                           for r in refs])).alias("r")))
         suspects = t
         if table in ID_TABLES:
-            ids = t.groupBy(F.col("id").alias("__id")).agg(F.count(F.lit(1)).alias("__m")).where(F.col("__m") > 1)
+            ids = repeats.where(F.col("__table") == table)
             parts.append(ids.agg(F.sum("__m").alias("v")).select(_report(table, "duplicate_id", "id", F.col("v")).alias("r")))
-            suspects = t.join(ids, t["id"].eqNullSafe(ids["__id"]), "left_semi")
+            suspects = t.join(F.broadcast(ids) if few else ids, t["id"].eqNullSafe(ids["__id"]), "left_semi")
         rows = suspects.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("__n"))
         repeated = rows.agg(F.sum(F.col("__n") - 1).alias("v"))
         parts.append(repeated.select(_report(table, "repeated_row", "*", F.col("v")).alias("r")))
