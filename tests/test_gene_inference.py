@@ -60,6 +60,15 @@ def test_similar_sets_match_comparing_all(spark, frequent):
     assert {(r.id, r.rank, r.other, tuple(r.shared), round(r.similarity, 9)) for r in found} == expected and len(found) == len(expected)
 
 
+def test_a_huge_set_of_frequent_elements_is_not_paired_up(spark):
+    """Small sets of two elements each, and one set that holds them all: listing its pairs of elements would take billions of rows."""
+    n = 40_000
+    small = spark.range(n).select("id", F.transform(F.array(F.col("id") * 2, F.col("id") * 2 + 1), lambda x: x.cast("string")).alias("items"))
+    huge = small.select(F.explode("items").alias("item")).agg(F.lit(-1).cast("long").alias("id"), F.collect_list("item").alias("items"))
+    found = most_similar_sets(small, small.unionByName(huge), k=1, frequent=1)
+    assert found.where("id = other AND rank = 1 AND similarity = 1 AND size(shared) = 2").count() == n == found.count()
+
+
 def test_confidence_matches_plain_iteration(spark, data_dir, tmp_path):
     src = Sources(spark, f"{data_dir}/odd")
     rows = {r.id: sorted({x.strip().lower() for x in (r.support or "").split(",")} - {""}) for r in src.raw("ortholog").collect()}

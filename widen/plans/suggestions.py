@@ -14,24 +14,26 @@ from widen.plans.reports import resolve_gene_terms
 from widen.sources.tables import Sources
 
 
-def gene_terms(src: Sources, species: str) -> DataFrame:
-    """``id`` and ``items``: the distinct normalised symbol, name and bridged synonyms of each gene that has any."""
-    genes, synonyms, bridge = (src.raw(f"{species}_gene{t}") for t in ("", "_synonym", "_synonym_relation"))
+def gene_terms(src: Sources, species: str, genes: DataFrame | None = None) -> DataFrame:
+    """``id`` and ``items``: the distinct normalised symbol, name and bridged synonyms of each gene that has any.
+
+    ``genes`` defaults to the whole table."""
+    genes = src.raw(f"{species}_gene") if genes is None else genes
+    synonyms, bridge = (src.raw(f"{species}_gene_synonym{t}") for t in ("", "_relation"))
     named = genes.select("id", F.explode(F.array("symbol", "name")).alias("term"))
-    held = bridge.join(synonyms, bridge[f"{species}_gene_synonym_id"] == synonyms["id"]).select(
+    held = bridge.join(genes.select(F.col("id").alias("__g")), F.col(f"{species}_gene_id") == F.col("__g"), "left_semi")
+    held = held.join(synonyms, held[f"{species}_gene_synonym_id"] == synonyms["id"]).select(
         F.col(f"{species}_gene_id").alias("id"), F.col("synonym").alias("term"))
-    held = held.join(genes.select(F.col("id").alias("__g")), F.col("id") == F.col("__g"), "left_semi")
     terms = named.unionByName(held).select("id", norm_term("term").alias("term"))
     return terms.where(F.col("term").isNotNull()).groupBy("id").agg(F.collect_set("term").alias("items"))
 
 
 def suggest_missing_links(src: Sources, k: int = 5) -> DataFrame:
     """For each gene that no link names, the ``k`` genes of the other species whose symbols, names and synonyms are most alike."""
-    terms = {species: gene_terms(src, species) for species in ("mouse", "human")}
     parts = []
     for species, other in (("mouse", "human"), ("human", "mouse")):
-        unlinked = unmatched(terms[species], "id", src.raw("ortholog"), f"{species}_gene_id")
-        found = most_similar_sets(unlinked, terms[other], k)
+        unlinked = unmatched(src.raw(f"{species}_gene"), "id", src.raw("ortholog"), f"{species}_gene_id")
+        found = most_similar_sets(gene_terms(src, species, unlinked), gene_terms(src, other), k)
         parts.append(found.select(F.lit(species).alias("species"), F.col("id").alias("gene_id"), "rank",
                                   F.col("other").alias("candidate_id"), F.col("shared").alias("shared_terms"), "similarity"))
     return parts[0].unionByName(parts[1])
