@@ -4,8 +4,9 @@ local mode, an error on a cluster without one."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from widen.session import MissingCheckpointDirError, checkpoint_dir
+from widen.session import MissingCheckpointDirError, checkpoint_dir, partitions_kept
 
 
 class _Conf:
@@ -54,3 +55,13 @@ def test_local_mode_gets_private_folder():
     s = _Session("local[4]")
     path = checkpoint_dir(s)
     assert path and s.sparkContext.getCheckpointDir() == path
+
+
+def test_stored_tables_are_not_shuffled_again_on_their_key(spark):
+    checkpoint_dir(spark)
+    with partitions_kept(spark):
+        links = spark.range(1000).select(F.col("id").alias("link"), (F.col("id") % 7).alias("gene")).repartition("gene").checkpoint()
+        sizes = links.groupBy("gene").count()
+        plan = sizes._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and {r["count"] for r in sizes.collect()} == {142, 143}
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
